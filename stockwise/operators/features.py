@@ -141,8 +141,8 @@ def feature_array(mode_col: F.Column) -> F.Column:
 
 def next_step_features(series: DataFrame) -> DataFrame:
     """Features of the first unknown period after each series (one row per product)."""
-    last = F.lead("ds").over(in_order()).isNull()
-    steps = next_step_columns(series).where(last)
+    is_last = F.lead("ds").over(in_order()).isNull()
+    steps = next_step_columns(series).withColumn("_last", is_last).where(F.col("_last"))
     return steps.select("product", "mode", F.col("next_ds").alias("ds"),
                         feature_array(F.col("mode")).alias("features"))
 

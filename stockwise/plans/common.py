@@ -65,3 +65,45 @@ class Context:
     def valid(self) -> DataFrame:
         from stockwise.sources.shipments import valid_shipments
         return self._get("valid", lambda: valid_shipments(self.t.shipment_rows))
+
+
+def models_of(ctx: Context, learner: str, products: DataFrame | None = None) -> DataFrame:
+    """Current models of one learner for products in their mode (default: assigned products)."""
+    from pyspark.sql import functions as F
+    products = ctx.assigned if products is None else products
+    m = ctx.current_models.where(F.col("learner") == learner).withColumnRenamed("barcode", "product")
+    return m.join(products.select("product", "mode"), ["product", "mode"], "left_semi")
+
+
+def uses_customer_features(models: DataFrame) -> bool:
+    """Whether any model names a customer feature (a check on the small model table)."""
+    from pyspark.sql import functions as F
+    from stockwise.feature_sets import CUSTOMER_FEATURES
+    named = F.exists("feature_cols", lambda n: n.isin(*CUSTOMER_FEATURES))
+    return models.where(named).limit(1).count() > 0
+
+
+def forecasts(ctx: Context, products: DataFrame | None = None, months: int = 6) -> DataFrame:
+    """Per-step forecasts of ridge and trend models for products in their mode."""
+    from stockwise.operators import customers
+    from stockwise.operators import forecast as fc
+    products = ctx.assigned if products is None else products
+    ridge = models_of(ctx, "ridge", products)
+    trend = models_of(ctx, "trend", products)
+    s = ctx.series.join(products.select("product", "mode"), ["product", "mode"], "left_semi")
+    cust = None
+    if uses_customer_features(ridge):
+        stats = customers.customer_period_stats(ctx.t.shipment_rows, ctx.lists)
+        cust = customers.customer_features(s, stats)
+    linear = fc.linear_forecast(fc.forecast_inputs(s, ridge, months, cust))
+    lines = fc.trend_forecast(s, trend, months).drop("period_index")
+    return linear.unionByName(lines)
+
+
+def consumption(ctx: Context, products: DataFrame | None = None, months: int = 6) -> DataFrame:
+    """c1 and c(months) per product; no current model means zero."""
+    from stockwise.operators import forecast as fc
+    products = ctx.assigned if products is None else products
+    models = ctx.current_models.withColumnRenamed("barcode", "product").join(
+        products.select("product", "mode"), ["product", "mode"], "left_semi")
+    return fc.consumption(products, forecasts(ctx, products, months), models, months)
