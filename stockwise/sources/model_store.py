@@ -69,6 +69,10 @@ def models_due(models: DataFrame, as_of: str, age_days: int = 30) -> DataFrame:
     return models.where(due).select("barcode", "mode", "trained_at")
 
 
+# Extra columns of models fitted here: boosting settings, base score and trees.
+FITTED_COLUMNS = ("params", "base", "trees")
+
+
 def upsert_models(store: DataFrame, new_models: DataFrame) -> DataFrame:
     """Append newly trained models to the store.
 
@@ -80,5 +84,5 @@ def upsert_models(store: DataFrame, new_models: DataFrame) -> DataFrame:
     max_id = store.agg(F.max("model_id")).first()[0] or 0
     numbered = new_models.withColumn(
         "model_id", F.lit(max_id + 1) + F.monotonically_increasing_id())
-    cols = list(MODEL_COLUMNS)
-    return store.select(*cols).unionByName(numbered.select(*cols))
+    cols = list(MODEL_COLUMNS) + [c for c in FITTED_COLUMNS if c in numbered.columns]
+    return store.unionByName(numbered.select(*cols), allowMissingColumns=True)
