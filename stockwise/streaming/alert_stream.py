@@ -54,7 +54,7 @@ def start_alert_stream(spark: SparkSession, data_dir: str, root: str, trigger: d
         if state_table.committed(batch_id):
             return
         batch.write.mode("overwrite").parquet(f"{counts_root}/batch_{batch_id:012d}")
-        seen = spark.read.schema(schema).parquet(counts_root)
+        seen = spark.read.schema(schema).parquet(f"{counts_root}/batch_*")
         if not path_exists(spark, f"{cons_path}/_SUCCESS"):
             consumption(Context(spark, data_dir)).write.mode("overwrite").parquet(cons_path)
         cons = spark.read.parquet(cons_path)
