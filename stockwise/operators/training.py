@@ -169,7 +169,8 @@ def train_early_stopping(rows: DataFrame) -> DataFrame:
 TUNE_SCHEMA = ("product string, mode string, n_folds int, n_trees int, max_depth int, learning_rate double, "
                "subsample double, colsample double, min_child_weight double, reg_alpha double, "
                "reg_lambda double, gamma double, cv_rmse double, n_periods int, use_log1p boolean, "
-               f"base double, trees {TREES_TYPE}, error string")
+               f"base double, trees {TREES_TYPE}, n_holdout int, diag_rmse double, diag_mae double, "
+               "diag_smape double, error string")
 TUNE_COLUMNS = [c.split()[0] for c in TUNE_SCHEMA.replace(f"trees {TREES_TYPE}", "trees array").split(", ")]
 
 
@@ -193,6 +194,18 @@ def search_one(X: np.ndarray, target: np.ndarray, mode: str, budget: int, seed:
     return best, best_score, len(folds)
 
 
+def tail_accuracy(model: L.Ensemble, X: np.ndarray, y: np.ndarray, mode: str, use_log: bool):
+    """In-sample accuracy on the last h rows, h = min(n, max(8 weekly or 6 monthly, n // 5))."""
+    n = len(y)
+    h = min(n, max(8 if mode == "weekly" else 6, n // 5))
+    p = _inverse(model.predict(X[n - h:]), use_log)
+    a = y[n - h:]
+    err = p - a
+    keep = ~((a == 0) & (p == 0))
+    smape = float(np.mean(2 * np.abs(err[keep]) / (np.abs(a[keep]) + np.abs(p[keep])))) * 100 if keep.any() else 0.0
+    return h, float(np.sqrt(np.mean(err ** 2))), float(np.mean(np.abs(err))), smape
+
+
 def _tuner(budget: int, seed: int):
     def fit(rec):
         X, y = _matrix(rec["x"]), np.asarray(rec["y"], dtype=float)
@@ -200,12 +213,15 @@ def _tuner(budget: int, seed: int):
         try:
             best, score, k = search_one(X, target, rec["mode"], budget, seed)
             model, _ = L.boost_fit(X, target, best, seed=seed)
+            diag = tail_accuracy(model, X, y, rec["mode"], bool(rec["use_log1p"]))
             return (rec["product"], rec["mode"], k, best.n_trees, best.max_depth, best.learning_rate,
                     best.subsample, best.colsample, best.min_child_weight, best.reg_alpha, best.reg_lambda,
-                    best.gamma, score, len(y), bool(rec["use_log1p"]), model.base, trees_to_rows(model), None)
+                    best.gamma, score, len(y), bool(rec["use_log1p"]), model.base, trees_to_rows(model),
+                    *diag, None)
         except Exception as exc:
             return (rec["product"], rec["mode"], None, None, None, None, None, None, None, None, None, None,
-                    None, len(y), bool(rec["use_log1p"]), None, None, f"{type(exc).__name__}: {exc}")
+                    None, len(y), bool(rec["use_log1p"]), None, None, None, None, None, None,
+                    f"{type(exc).__name__}: {exc}")
     return fit
 
 

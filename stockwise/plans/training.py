@@ -104,24 +104,27 @@ def backtest_split(spark: SparkSession, data_dir: str, requested: int = 12) -> D
 STATUS_COLUMNS = ("product", "mode", "learner", "n_periods", "use_log1p", "status", "error")
 
 
-def train_products(ctx: Context, products: DataFrame, budget: int, seed: int = 42) -> tuple[DataFrame, DataFrame]:
+def _status(df: DataFrame, learner: str) -> DataFrame:
+    return df.select("product", "mode", F.lit(learner).alias("learner"),
+                     F.col("n_periods").cast("int").alias("n_periods"), "use_log1p",
+                     F.when(F.col("error").isNull(), F.lit("ok")).otherwise(F.lit("error")).alias("status"),
+                     "error")
+
+
+def train_products(ctx: Context, products: DataFrame, budget: int, run_dir: str, seed: int = 42):
     """Train each product as the daily batch does: ridge for short series, else the search.
 
-    Returns (status rows, new model rows).
+    Every fit output is written once under ``run_dir`` (``ridge_fits``,
+    ``boosted_fits``) and the status and model rows are derived from those
+    written tables, so no fit runs twice.  Returns (status rows, new model rows).
     """
-    rows = training_input(ctx, products)
+    rows = write_parquet(training_input(ctx, products), f"{run_dir}/training_rows")
     threshold = F.when(F.col("mode") == "weekly", F.lit(tr.RIDGE_BELOW["weekly"])).otherwise(
         F.lit(tr.RIDGE_BELOW["monthly"]))
     short = F.size("y") < threshold
-    ridge = tr.train_ridge(rows.where(short))
-    tuned = tr.tune_models(rows.where(~short), budget, seed)
-
-    def status(df, learner):
-        return df.select("product", "mode", F.lit(learner).alias("learner"),
-                         F.col("n_periods").cast("int").alias("n_periods"), "use_log1p",
-                         F.when(F.col("error").isNull(), F.lit("ok")).otherwise(F.lit("error")).alias("status"),
-                         "error")
-    statuses = status(ridge, "ridge").unionByName(status(tuned, "boosted"))
+    ridge = write_parquet(tr.train_ridge(rows.where(short)), f"{run_dir}/ridge_fits")
+    tuned = write_parquet(tr.tune_models(rows.where(~short), budget, seed), f"{run_dir}/boosted_fits")
+    statuses = _status(ridge, "ridge").unionByName(_status(tuned, "boosted"))
     new_models = _model_rows(ridge, "ridge", ctx.as_of).unionByName(
         _model_rows(tuned, "boosted", ctx.as_of), allowMissingColumns=True)
     return statuses, new_models
@@ -155,8 +158,7 @@ def training_summary_of(ctx: Context, statuses: DataFrame) -> DataFrame:
 
 def _run_training(spark, ctx, products, budget, output_path):
     run_dir = output_path or new_output_path(spark, "training_runs")
-    statuses, new_models = train_products(ctx, products, budget)
-    new_models = write_parquet(new_models, f"{run_dir}/new_models")
+    statuses, new_models = train_products(ctx, products, budget, run_dir)
     statuses = write_parquet(statuses.select(*STATUS_COLUMNS), f"{run_dir}/status")
     model_store.upsert_models(ctx.t.saved_models, new_models).write.parquet(f"{run_dir}/model_store")
     return run_dir, statuses
@@ -179,6 +181,16 @@ def training_summary(spark: SparkSession, data_dir: str, as_of: str = AS_OF_DEFA
     return training_summary_of(ctx, statuses)
 
 
+def training_diagnostics(spark: SparkSession, data_dir: str, as_of: str = AS_OF_DEFAULT,
+                         budget: int = 100) -> DataFrame:
+    """In-sample accuracy of the daily batch's boosted models on the tail of their training rows."""
+    ctx = Context(spark, data_dir, as_of)
+    run_dir, _ = _run_training(spark, ctx, ctx.assigned, budget, None)
+    fits = spark.read.parquet(f"{run_dir}/boosted_fits").where(F.col("error").isNull())
+    return fits.select("product", "mode", "n_holdout", F.col("diag_rmse").alias("rmse"),
+                       F.col("diag_mae").alias("mae"), F.col("diag_smape").alias("smape"))
+
+
 def retrain_due_models(spark: SparkSession, data_dir: str, as_of: str = AS_OF_DEFAULT, budget: int = 100,
                        output_path: str | None = None) -> DataFrame:
     """Retrain only products whose current model in their mode is 30 days old or more."""

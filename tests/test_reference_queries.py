@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from stockwise.plans import catalog, catalog_sql, demand, demand_sql, sources, sources_sql
+from stockwise.plans import (catalog, catalog_sql, demand, demand_sql, forecasting, forecasting_sql, sources,
+                             sources_sql, training, training_sql)
 from tests.conftest import assert_same_rows, duck, sf_dir
 
 CASES = [
@@ -45,9 +46,15 @@ CASES = [
     ("customer_period_stats", demand.customer_period_stats, demand_sql.CUSTOMER_PERIOD_STATS),
     ("customer_features", demand.customer_features, demand_sql.CUSTOMER_FEATURES),
     ("forecast_calendar", demand.forecast_calendar, demand_sql.FORECAST_CALENDAR),
+    ("resolve_bom", forecasting.resolve_bom, forecasting_sql.RESOLVE_BOM),
+    ("route_bom", forecasting.route_bom, forecasting_sql.ROUTE_BOM),
+    ("products_without_bom", forecasting.products_without_bom, forecasting_sql.PRODUCTS_WITHOUT_BOM),
+    ("cv_folds", training.cv_folds, training_sql.CV_FOLDS),
+    ("backtest_split", training.backtest_split, training_sql.BACKTEST_SPLIT),
 ]
 
 
+
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 def test_job_matches_reference_query(spark, name, job, sql, sf):
