@@ -1,10 +1,10 @@
 """Reference queries (DuckDB) for the source jobs in ``sources.py``."""
 
-from stockwise.plans.sql_common import STOCK, blank, known_customer, positive, utrim, with_ctes
+from stockwise.plans.sql_common import STOCK, blank, is_nan, known_customer, positive, utrim, with_ctes
 
 CLEAN_SHIPMENTS = f"""
 SELECT barcode, shipped_at,
-       CASE WHEN quantity IS NULL OR isnan(quantity) OR quantity < 0 THEN 0.0 ELSE quantity END AS quantity,
+       CASE WHEN quantity IS NULL OR {is_nan('quantity')} OR quantity < 0 THEN 0.0 ELSE quantity END AS quantity,
        {known_customer('customer_id')} AS customer_id
 FROM shipment_rows
 WHERE shipped_at IS NOT NULL AND NOT {blank('barcode')}
@@ -18,7 +18,7 @@ WHERE shipped_at IS NOT NULL AND {positive('quantity')}
 LOAD_SHIPMENT_EXPORT = f"""
 SELECT CAST(try_strptime({utrim('shipped_on')}, ['%Y-%m-%d %H:%M:%S', '%Y-%m-%d', '%Y/%m/%d']) AS TIMESTAMP) AS shipped_at,
        barcode,
-       CASE WHEN q IS NULL OR isnan(q) OR q < 0 THEN 0.0 ELSE q END AS quantity,
+       CASE WHEN q IS NULL OR {is_nan('q')} OR q < 0 THEN 0.0 ELSE q END AS quantity,
        {known_customer('customer')} AS customer_id
 FROM (SELECT *, TRY_CAST({utrim('qty')} AS DOUBLE) AS q FROM shipment_export)
 WHERE try_strptime({utrim('shipped_on')}, ['%Y-%m-%d %H:%M:%S', '%Y-%m-%d', '%Y/%m/%d']) IS NOT NULL
@@ -32,8 +32,8 @@ SELECT * FROM (VALUES ('shipment_date', 'shipped_on', 'position'), ('barcode', '
 
 CURRENT_STOCK = with_ctes(STOCK) + "SELECT barcode, counted_at, count_id, on_hand FROM cur_stock"
 
-LOAD_BOM_PARTS = """
+LOAD_BOM_PARTS = f"""
 SELECT barcode, part_name,
-       CASE WHEN stock IS NULL OR isnan(stock) OR stock < 0 THEN 0.0 ELSE stock END AS stock
+       CASE WHEN stock IS NULL OR {is_nan('stock')} OR stock < 0 THEN 0.0 ELSE stock END AS stock
 FROM bom_parts
 """

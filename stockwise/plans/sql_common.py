@@ -17,8 +17,13 @@ def blank(expr: str) -> str:
     return f"({expr} IS NULL OR regexp_matches({expr}, '^{WS}*$'))"
 
 
+def is_nan(expr: str) -> str:
+    """NaN test written without ``isnan``, which misreports some NaN values under filters."""
+    return f"(NOT isfinite({expr}) AND NOT isinf({expr}))"
+
+
 def positive(expr: str) -> str:
-    return f"({expr} IS NOT NULL AND NOT isnan({expr}) AND {expr} > 0)"
+    return f"({expr} IS NOT NULL AND NOT {is_nan(expr)} AND {expr} > 0)"
 
 
 def known_customer(expr: str) -> str:
@@ -104,14 +109,14 @@ series AS (
   FROM grid g LEFT JOIN totals t ON g.product = t.product AND g.ds = t.ds
 )"""
 
-STOCK = """
+STOCK = f"""
 stock AS (
   SELECT barcode, arg_max(struct_pack(counted_at, count_id, on_hand), struct_pack(counted_at, neg := -count_id)) AS s
   FROM stock_counts WHERE counted_at <= TIMESTAMP '2026-01-01 00:00:00' GROUP BY barcode
 ),
 cur_stock AS (
   SELECT barcode, s.counted_at AS counted_at, s.count_id AS count_id,
-         CASE WHEN s.on_hand IS NULL OR isnan(s.on_hand) THEN 0.0 ELSE s.on_hand END AS on_hand
+         CASE WHEN s.on_hand IS NULL OR {is_nan('s.on_hand')} THEN 0.0 ELSE s.on_hand END AS on_hand
   FROM stock
 )"""
 
