@@ -21,9 +21,16 @@ class Context:
         self.as_of = as_of
         self._memo: dict[str, DataFrame] = {}
 
-    def _get(self, key, build):
+    def _get(self, key, build, materialize: bool = False):
+        """Define a derived table once; ``materialize`` checkpoints it to the shared folder.
+
+        Tables derived from a full pass over the shipment log (the catalogue,
+        the series) are reused by several branches of a job; checkpointing
+        them means the log is scanned once per job and the lineage is cut.
+        """
         if key not in self._memo:
-            self._memo[key] = build()
+            df = build()
+            self._memo[key] = df.checkpoint(eager=True) if materialize else df
         return self._memo[key]
 
     @property
@@ -32,7 +39,7 @@ class Context:
 
     @property
     def catalog(self) -> DataFrame:
-        return self._get("catalog", lambda: catalog.product_catalog(self.t.shipment_rows))
+        return self._get("catalog", lambda: catalog.product_catalog(self.t.shipment_rows), materialize=True)
 
     @property
     def active(self) -> DataFrame:
@@ -44,7 +51,8 @@ class Context:
 
     @property
     def series(self) -> DataFrame:
-        return self._get("series", lambda: series.demand_series(self.t.shipment_rows, self.lists))
+        return self._get("series", lambda: series.demand_series(self.t.shipment_rows, self.lists),
+                         materialize=True)
 
     @property
     def active_series(self) -> DataFrame:
@@ -59,7 +67,7 @@ class Context:
     @property
     def current_models(self) -> DataFrame:
         return self._get("models", lambda: model_store.model_defaults(
-            model_store.current_models(self.t.saved_models)))
+            model_store.current_models(self.t.saved_models)), materialize=True)
 
     @property
     def valid(self) -> DataFrame:
