@@ -84,29 +84,69 @@ def sample_skewness_flag(y: np.ndarray) -> bool:
     return bool(g * np.sqrt(n * (n - 1)) / (n - 2) > 1)
 
 
-def _fit_predict(rec):
-    mode, t = rec["mode"], int(rec["n_test"])
+def _prepare(rec):
+    t = int(rec["n_test"])
     y = np.asarray(rec["y"], dtype=float)
-    n = len(y)
-    train_end = n - t
-    Xt, Xp = _matrix(rec["xt"]), _matrix(rec["xp"])
+    train_end = len(y) - t
     learner = rec["learner"] or "boosted"
-    use_log = bool(rec["m_log"]) if rec["learner"] is not None and rec["m_log"] is not None else (
-        False if rec["learner"] is not None else sample_skewness_flag(y[:train_end]))
-    target = _target(y[:train_end], use_log)
-    if learner == "ridge":
-        intercept, coef = L.ridge_fit(Xt[:train_end], target)
-        raw = intercept + Xp[train_end:] @ coef
-    elif learner == "trend":
-        A = np.column_stack([np.ones(train_end), Xt[:train_end]])
-        sol = np.linalg.lstsq(A, target, rcond=None)[0]
-        raw = sol[0] + Xp[train_end:] @ sol[1:]
+    if rec["learner"] is not None:
+        use_log = bool(rec["m_log"]) if rec["m_log"] is not None else False
     else:
-        model, _ = L.boost_fit(Xt[:train_end], target, L.default_params(mode), seed=42)
-        raw = model.predict(Xp[train_end:])
-    yhat = _inverse(raw, use_log)
-    return [(rec["product"], mode, ds, float(a), float(p), use_log, None)
-            for ds, a, p in zip(rec["ds"][train_end:], y[train_end:], yhat)]
+        use_log = sample_skewness_flag(y[:train_end])
+    return {"rec": rec, "y": y, "train_end": train_end, "learner": learner, "use_log": use_log,
+            "Xt": _matrix(rec["xt"]), "Xp": _matrix(rec["xp"]), "target": _target(y[:train_end], use_log)}
+
+
+def _linear_raw(job):
+    Xt, Xp, e, target = job["Xt"], job["Xp"], job["train_end"], job["target"]
+    if job["learner"] == "ridge":
+        intercept, coef = L.ridge_fit(Xt[:e], target)
+        return intercept + Xp[e:] @ coef
+    A = np.column_stack([np.ones(e), Xt[:e]])
+    sol = np.linalg.lstsq(A, target, rcond=None)[0]
+    return sol[0] + Xp[e:] @ sol[1:]
+
+
+def _rows_of(job, raw):
+    rec, e = job["rec"], job["train_end"]
+    yhat = _inverse(raw, job["use_log"])
+    return [(rec["product"], rec["mode"], ds, float(a), float(p), job["use_log"], None)
+            for ds, a, p in zip(rec["ds"][e:], job["y"][e:], yhat)]
+
+
+def _error_row(rec, exc):
+    return [(rec["product"], rec["mode"], None, None, None, None, f"{type(exc).__name__}: {exc}")]
+
+
+def _backtest_records(records):
+    """Fit and score every record; boosted fits of a mode are grown together."""
+    out, boosted = [], []
+    for rec in records:
+        try:
+            job = _prepare(rec)
+            if job["learner"] in ("ridge", "trend"):
+                out += _rows_of(job, _linear_raw(job))
+            else:
+                boosted.append(job)
+        except Exception as exc:
+            out += _error_row(rec, exc)
+    for mode in ("weekly", "monthly"):
+        jobs = [j for j in boosted if j["rec"]["mode"] == mode]
+        if not jobs:
+            continue
+        try:
+            _, _, preds = L.boost_fit_many([j["Xt"][: j["train_end"]] for j in jobs], [j["target"] for j in jobs],
+                                           L.default_params(mode), seed=42,
+                                           evals=[j["Xp"][j["train_end"]:] for j in jobs], keep_models=False)
+            pos = 0
+            for j in jobs:
+                n_test = len(j["y"]) - j["train_end"]
+                out += _rows_of(j, preds[pos:pos + n_test])
+                pos += n_test
+        except Exception as exc:
+            for j in jobs:
+                out += _error_row(j["rec"], exc)
+    return out
 
 
 BACKTEST_SCHEMA = ("product string, mode string, ds date, actual double, yhat double, "
@@ -116,14 +156,8 @@ BACKTEST_SCHEMA = ("product string, mode string, ds date, actual double, yhat do
 def _backtest_batches(batches):
     with np.errstate(all="ignore"):
         for pdf in batches:
-            out = []
-            for rec in pdf.to_dict("records"):
-                try:
-                    out.extend(_fit_predict(rec))
-                except Exception as exc:
-                    out.append((rec["product"], rec["mode"], None, None, None, None,
-                                f"{type(exc).__name__}: {exc}"))
-            yield pd.DataFrame(out, columns=["product", "mode", "ds", "actual", "yhat", "use_log1p", "error"])
+            yield pd.DataFrame(_backtest_records(pdf.to_dict("records")),
+                               columns=["product", "mode", "ds", "actual", "yhat", "use_log1p", "error"])
 
 
 def run_backtests(inputs: DataFrame) -> DataFrame:

@@ -267,3 +267,194 @@ def expanding_folds(n: int, mode: str) -> list[tuple[int, int]]:
     if s == 0:
         return []
     return [(n - (k - j) * s, n - (k - j) * s + s) for j in range(k)]
+
+
+def _compact(feature: np.ndarray, threshold: np.ndarray, value: np.ndarray) -> Tree:
+    """A heap-layout tree (children of i at 2i+1, 2i+2) renumbered to its reachable nodes."""
+    m = len(feature)
+    reachable = np.zeros(m, dtype=bool)
+    reachable[0] = True
+    for i in range(m):
+        if reachable[i] and feature[i] >= 0 and 2 * i + 2 < m:
+            reachable[2 * i + 1] = reachable[2 * i + 2] = True
+    ids = np.nonzero(reachable)[0]
+    new_id = np.full(m, -1)
+    new_id[ids] = np.arange(len(ids))
+    inner = feature[ids] >= 0
+    left = np.where(inner, new_id[np.minimum(2 * ids + 1, m - 1)], -1)
+    right = np.where(inner, new_id[np.minimum(2 * ids + 2, m - 1)], -1)
+    return Tree(feature[ids].astype(np.int64), np.where(inner, threshold[ids], 0.0), left.astype(np.int64),
+                right.astype(np.int64), np.where(inner, 0.0, value[ids]))
+
+
+GROUP_SIZE = 16  # datasets grown together; bounds the per-level histogram memory
+
+
+def boost_fit_many(Xs: list[np.ndarray], ys: list[np.ndarray], p: BoostParams, seed: int = 42,
+                   evals: list[np.ndarray] | None = None, eval_ys: list[np.ndarray] | None = None,
+                   patience: int | None = None, keep_models: bool = True):
+    """Fit one ensemble per dataset, growing the trees of all datasets together.
+
+    All datasets share the settings ``p`` and the feature count.  Each
+    dataset draws from its own generator seeded with ``seed``, so its model
+    is the same as fitting it alone.  With ``evals`` the predictions on
+    those rows are tracked; with ``patience`` as well, each dataset keeps
+    its trees up to its best evaluation round.  Returns
+    ``(models or None, kept_rounds, eval_predictions or None)``.
+    """
+    if len(Xs) > GROUP_SIZE:
+        models, kept, preds = [], [], []
+        for lo in range(0, len(Xs), GROUP_SIZE):
+            hi = lo + GROUP_SIZE
+            m, k, e = boost_fit_many(Xs[lo:hi], ys[lo:hi], p, seed,
+                                     evals[lo:hi] if evals is not None else None,
+                                     eval_ys[lo:hi] if eval_ys is not None else None, patience, keep_models)
+            models += m or []
+            kept.append(k)
+            if e is not None:
+                preds.append(e)
+        return (models if keep_models else None, np.concatenate(kept),
+                np.concatenate(preds) if evals is not None else None)
+    D = len(Xs)
+    F = Xs[0].shape[1]
+    sizes = np.array([len(y) for y in ys])
+    X = np.vstack(Xs)
+    y = np.concatenate(ys)
+    row_ds = np.repeat(np.arange(D), sizes)
+    n_unique = np.zeros((D, F), dtype=np.int64)
+    binned = [_Binned(Xd) for Xd in Xs]
+    B = max(b.n_bins for b in binned)
+    bins = np.vstack([b.bins for b in binned])
+    thresholds = np.full((D, F, B), np.inf)
+    for d, b in enumerate(binned):
+        n_unique[d] = b.n_unique
+        thresholds[d, :, : b.n_bins] = b.thresholds
+    base = np.array([float(yd.mean()) if len(yd) else 0.0 for yd in ys])
+    pred = base[row_ds]
+    M = 2 ** (p.max_depth + 1) - 1
+    rngs = [np.random.default_rng(seed) for _ in range(D)]
+    n_cols = max(1, int(round(p.colsample * F)))
+    starts = np.concatenate([[0], np.cumsum(sizes)[:-1]])
+    tracking = evals is not None
+    if tracking:
+        E = np.vstack(evals)
+        eval_ds = np.repeat(np.arange(D), [len(e) for e in evals])
+        epred = base[eval_ds]
+        ey = np.concatenate(eval_ys) if eval_ys is not None else None
+        best_rmse = np.full(D, np.inf)
+        best_round = np.zeros(D, dtype=np.int64)
+        best_epred = epred.copy()
+        since = np.zeros(D, dtype=np.int64)
+        stopped = np.zeros(D, dtype=bool)
+    trees: list[list[Tree]] = [[] for _ in range(D)]
+    lam, alpha = p.reg_lambda, p.reg_alpha
+    arange_b = np.arange(B)
+    for t in range(p.n_trees):
+        grad = pred - y
+        sampled = np.ones(len(y), dtype=bool)
+        feat_ok = np.zeros((D, F), dtype=bool)
+        for d in range(D):
+            lo, n = starts[d], sizes[d]
+            if p.subsample < 1.0:
+                sd = rngs[d].random(n) < p.subsample
+                if not sd.any():
+                    sd[rngs[d].integers(n)] = True
+                sampled[lo:lo + n] = sd
+            feat_ok[d, np.sort(rngs[d].choice(F, size=n_cols, replace=False))] = True
+        if tracking and patience is not None:
+            sampled &= ~stopped[row_ds]
+        feature = np.full(D * M, -1, dtype=np.int64)
+        threshold = np.zeros(D * M)
+        value = np.zeros(D * M)
+        node_of_row = np.where(sampled, row_ds * M, -1)
+        for depth in range(p.max_depth + 1):
+            rows = np.nonzero(node_of_row >= 0)[0]
+            if len(rows) == 0:
+                break
+            nodes, s = np.unique(node_of_row[rows], return_inverse=True)
+            k = len(nodes)
+            G = np.bincount(s, weights=grad[rows], minlength=k)
+            H = np.bincount(s, minlength=k).astype(float)
+            value[nodes] = -_l1(G, alpha) / (H + lam)
+            if depth == p.max_depth:
+                break
+            node_ds = nodes // M
+            idx = (s[:, None] * F + np.arange(F)[None, :]) * B + bins[rows]
+            size = k * F * B
+            flat_idx = idx.ravel()
+            GL = np.bincount(flat_idx, weights=np.repeat(grad[rows], F), minlength=size).reshape(k, F, B)
+            HL = np.bincount(flat_idx, minlength=size).reshape(k, F, B)
+            np.cumsum(GL, axis=2, out=GL)
+            HL = np.cumsum(HL, axis=2).astype(float)
+            HR = H[:, None, None] - HL
+            split_ok = feat_ok[node_ds][:, :, None] & (arange_b[None, None, :] < (n_unique[node_ds] - 1)[:, :, None])
+            valid = split_ok & (HL >= p.min_child_weight) & (HR >= p.min_child_weight)
+            if not valid.any():
+                break
+            GR = G[:, None, None] - GL
+            TL, TR = _l1(GL, alpha), _l1(GR, alpha)
+            gain = TL * TL / (HL + lam) + TR * TR / (HR + lam)
+            gain -= (_l1(G, alpha) ** 2 / (H + lam))[:, None, None]
+            gain *= 0.5
+            gain -= p.gamma
+            gain[~valid] = -np.inf
+            flat = gain.reshape(k, -1)
+            best = flat.argmax(axis=1)
+            best_gain = flat[np.arange(k), best]
+            splits = np.isfinite(best_gain) & (best_gain > 0.0)
+            f_best, b_best = np.divmod(best, B)
+            thr_best = thresholds[node_ds, f_best, np.minimum(b_best, B - 1)]
+            split_nodes = nodes[splits]
+            feature[split_nodes] = f_best[splits]
+            threshold[split_nodes] = thr_best[splits]
+            moving = splits[s]
+            mrows, ms = rows[moving], s[moving]
+            go_right = X[mrows, f_best[ms]] > thr_best[ms]
+            local = nodes[ms] % M
+            node_of_row[mrows] = node_ds[ms] * M + 2 * local + 1 + go_right
+            node_of_row[rows[~moving]] = -1
+        value *= p.learning_rate
+
+        def traverse(Z, z_ds):
+            node = z_ds * M
+            for _ in range(p.max_depth + 1):
+                f = feature[node]
+                inner = np.nonzero(f >= 0)[0]
+                if len(inner) == 0:
+                    break
+                nd = node[inner]
+                right = Z[inner, f[inner]] > threshold[nd]
+                node[inner] = (nd // M) * M + 2 * (nd % M) + 1 + right
+            return value[node]
+
+        pred += traverse(X, row_ds)
+        if keep_models:
+            for d in range(D):
+                sl = slice(d * M, (d + 1) * M)
+                trees[d].append(_compact(feature[sl], threshold[sl], value[sl]))
+        if tracking:
+            epred += traverse(E, eval_ds)
+            if patience is not None and ey is not None:
+                err = np.bincount(eval_ds, weights=(epred - ey) ** 2, minlength=D)
+                cnt = np.bincount(eval_ds, minlength=D)
+                rmse_d = np.sqrt(err / np.maximum(cnt, 1))
+                improved = (rmse_d < best_rmse - 1e-12) & ~stopped
+                best_rmse[improved] = rmse_d[improved]
+                best_round[improved] = t + 1
+                since[improved] = 0
+                since[~improved & ~stopped] += 1
+                keep_rows = improved[eval_ds]
+                best_epred[keep_rows] = epred[keep_rows]
+                stopped |= since >= patience
+                if stopped.all():
+                    break
+    if tracking and patience is not None:
+        kept = best_round
+        final_eval = best_epred
+    else:
+        kept = np.full(D, len(trees[0]) if keep_models else p.n_trees)
+        final_eval = epred if tracking else None
+    models = None
+    if keep_models:
+        models = [Ensemble(float(base[d]), trees[d][: int(kept[d])]) for d in range(D)]
+    return models, kept, final_eval
