@@ -27,6 +27,8 @@ CALENDAR_NAMES = ("week", "year", "week_sin", "week_cos", "month", "month_sin",
                   "holiday_days", "work_days", "is_may", "is_june", "is_nov", "is_dec")
 
 FORECAST_SCHEMA = "product string, mode string, step int, ds date, yhat double"
+TREES_TYPE = ("array<struct<feature:array<int>,threshold:array<double>,left:array<int>,"
+              "right:array<int>,value:array<double>>>")
 
 
 def steps_for(mode: Column, months: int) -> Column:
@@ -89,12 +91,15 @@ def forecast_inputs(series: DataFrame, models: DataFrame, months: int = 6,
             hist = hist.withColumn(c, F.lit(None).cast("array<double>"))
     joined = hist.drop("_h").join(models, ["product", "mode"])
     fut_ds, fut_cal = _future_calendar(F.col("last_ds"), F.col("mode"), steps_for(F.col("mode"), months))
+    # Tree ensembles (models fitted by this package) travel with their rows when present.
+    tree_cols = [F.col("base"), F.col("trees")] if "trees" in models.columns else [
+        F.lit(None).cast("double").alias("base"), F.lit(None).cast(TREES_TYPE).alias("trees")]
     return joined.select(
         "product", "mode", F.col("n").cast("long").alias("n"), "hist",
         fut_ds.alias("fut_ds"), fut_cal.alias("fut_cal"),
         F.col("intercept").cast("double").alias("intercept"), "coef", "feature_cols",
         F.coalesce("use_log1p", F.lit(False)).alias("use_log1p"),
-        *CUSTOMER_FEATURES,
+        *CUSTOMER_FEATURES, *tree_cols,
     )
 
 
@@ -109,9 +114,15 @@ def recursive_forecast(row) -> list[tuple]:
     windows = WEEKLY_WINDOWS if weekly else MONTHLY_WINDOWS
     ext = [float(v) for v in row["hist"]]
     names = list(row["feature_cols"])
-    coef = np.asarray(row["coef"], dtype=float)
-    k = min(len(names), len(coef))
-    names, coef = names[:k], coef[:k]
+    ensemble = None
+    if row.get("trees") is not None:
+        from stockwise.operators.training import trees_from_rows
+        ensemble = trees_from_rows(row["base"], row["trees"])
+        coef = np.zeros(len(names))
+    else:
+        coef = np.asarray(row["coef"], dtype=float)
+        k = min(len(names), len(coef))
+        names, coef = names[:k], coef[:k]
     cust = {c: [float(v) for v in (row[c] if row[c] is not None else [])] for c in CUSTOMER_FEATURES}
     out = []
     for i, (ds, cal_values) in enumerate(zip(row["fut_ds"], row["fut_cal"])):
@@ -132,7 +143,10 @@ def recursive_forecast(row) -> list[tuple]:
             f[c] = v
             hist.append(v)
         x = np.array([_finite(f.get(n, 0.0)) for n in names])
-        r = float(row["intercept"]) + float(coef @ x)
+        if ensemble is not None:
+            r = float(ensemble.predict(x[None, :])[0])
+        else:
+            r = float(row["intercept"]) + float(coef @ x)
         p = float(np.expm1(r)) if row["use_log1p"] else r
         p = 0.0 if math.isnan(p) else max(p, 0.0)
         ext.append(p)

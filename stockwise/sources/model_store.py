@@ -26,6 +26,7 @@ def current_models(saved_models: DataFrame) -> DataFrame:
     the stored model of its key.  ``max_by`` reduces map-side.
     """
     others = [c for c in MODEL_COLUMNS if c not in ("barcode", "mode")]
+    others += [c for c in FITTED_COLUMNS if c in saved_models.columns]
     latest = F.max_by(F.struct(*others), F.struct("trained_at", "model_id")).alias("m")
     return (
         saved_models.groupBy("barcode", "mode").agg(latest)
