@@ -66,6 +66,8 @@ def _close(a, b, tol=1e-6):
         fa, fb = float(a), float(b)
         if math.isnan(fa) or math.isnan(fb):
             return math.isnan(fa) and math.isnan(fb)
+        if math.isinf(fa) or math.isinf(fb):
+            return fa == fb
         return abs(fa - fb) <= tol * max(1.0, abs(fa), abs(fb))
     if isinstance(a, (list, tuple)) and isinstance(b, (list, tuple)):
         return len(a) == len(b) and all(_close(x, y, tol) for x, y in zip(a, b))

@@ -51,6 +51,14 @@ CASES = [
     ("products_without_bom", forecasting.products_without_bom, forecasting_sql.PRODUCTS_WITHOUT_BOM),
     ("cv_folds", training.cv_folds, training_sql.CV_FOLDS),
     ("backtest_split", training.backtest_split, training_sql.BACKTEST_SPLIT),
+    ("future_forecast", forecasting.future_forecast, forecasting_sql.FUTURE_FORECAST),
+    ("trend_forecast", forecasting.trend_forecast, forecasting_sql.TREND_FORECAST),
+    ("consumption_forecast", forecasting.consumption_forecast, forecasting_sql.CONSUMPTION_FORECAST),
+    ("product_cover", forecasting.product_cover, forecasting_sql.PRODUCT_COVER),
+    ("low_stock_products", forecasting.low_stock_products, forecasting_sql.LOW_STOCK_PRODUCTS),
+    ("parts_depletion", forecasting.parts_depletion, forecasting_sql.PARTS_DEPLETION),
+    ("parts_alerts", forecasting.parts_alerts, forecasting_sql.PARTS_ALERTS),
+    ("stock_status_report", forecasting.stock_status_report, forecasting_sql.STOCK_STATUS_REPORT),
 ]
 
 
