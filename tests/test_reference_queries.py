@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from stockwise.plans import (catalog, catalog_sql, demand, demand_sql, forecasting, forecasting_sql, sources,
-                             sources_sql, training, training_sql)
+from stockwise.plans import (alerting, alerting_sql, catalog, catalog_sql, demand, demand_sql, forecasting,
+                             forecasting_sql, sources, sources_sql, training, training_sql)
 from tests.conftest import assert_same_rows, duck, sf_dir
 
 CASES = [
@@ -59,6 +59,11 @@ CASES = [
     ("parts_depletion", forecasting.parts_depletion, forecasting_sql.PARTS_DEPLETION),
     ("parts_alerts", forecasting.parts_alerts, forecasting_sql.PARTS_ALERTS),
     ("stock_status_report", forecasting.stock_status_report, forecasting_sql.STOCK_STATUS_REPORT),
+    ("alert_level", forecasting.alert_level, alerting_sql.ALERT_LEVEL),
+    ("alert_transition", alerting.alert_transition, alerting_sql.ALERT_TRANSITION),
+    ("alert_acknowledge", alerting.alert_acknowledge, alerting_sql.ALERT_ACKNOWLEDGE),
+    ("alert_outbox", alerting.alert_outbox, alerting_sql.ALERT_OUTBOX),
+    ("parts_alert_run", alerting.parts_alert_run, alerting_sql.PARTS_ALERT_RUN),
 ]
 
 
