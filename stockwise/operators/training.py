@@ -11,16 +11,15 @@ becomes a row with an error instead of failing the job.
 from __future__ import annotations
 
 import math
-import traceback
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockwise.feature_sets import MONTHLY_FEATURES, WEEKLY_FEATURES, features_for
 from stockwise.operators import learners as L
-from stockwise.operators.features import feature_array, feature_table
+from stockwise.operators.features import feature_table
 
 # Series shorter than this are fitted with ridge instead of the boosted search.
 RIDGE_BELOW = {"weekly": 20, "monthly": 12}

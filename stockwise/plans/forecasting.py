@@ -9,7 +9,7 @@ from stockwise import AS_OF_DEFAULT
 from stockwise.operators import bom, customers, depletion, features
 from stockwise.operators import forecast as fc
 from stockwise.operators.catalog import with_mode
-from stockwise.plans.common import Context, consumption, forecasts, models_of
+from stockwise.plans.common import Context, consumption, models_of
 from stockwise.session import new_output_path
 from stockwise.sources.stock import load_bom_parts
 
