@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from stockwise.feature_sets import CUSTOMER_FEATURES, MONTHLY_FEATURES, WEEKLY_FEATURES
 from stockwise.functions.metrics import accuracy_aggregates
 from stockwise.operators import learners as L
-from stockwise.operators.features import all_features, named_feature_vector, next_step_columns
+from stockwise.operators.features import all_features, next_step_columns, with_named_vector
 from stockwise.operators.training import _inverse, _matrix, _target, spread
 
 _NAMES = list(dict.fromkeys(list(WEEKLY_FEATURES) + list(MONTHLY_FEATURES) + list(CUSTOMER_FEATURES)
@@ -58,12 +58,12 @@ def backtest_inputs(series: DataFrame, split: DataFrame, models: DataFrame,
         .join(m, ["product", "mode"], "left")
         .withColumn("feature_cols", F.coalesce("m_features", _standard_list(F.col("mode"))))
     )
-    x_train = named_feature_vector(F.col("feature_cols"), {n: F.col(n) for n in _NAMES})
-    x_pred = named_feature_vector(
-        F.col("feature_cols"),
-        {**{n: F.col(f"p_{n}") for n in pred_cols}, "period_index": F.col("period_index")})
+    rows = with_named_vector(rows, "feature_cols", {n: F.col(n) for n in _NAMES}, "xt")
+    rows = with_named_vector(
+        rows, "feature_cols",
+        {**{n: F.col(f"p_{n}") for n in pred_cols}, "period_index": F.col("period_index")}, "xp")
     per_row = rows.select("product", "mode", "n_test", "learner", "feature_cols", "m_log",
-                          F.struct("ds", "y", x_train.alias("xt"), x_pred.alias("xp")).alias("r"))
+                          F.struct("ds", "y", "xt", "xp").alias("r"))
     return per_row.groupBy("product", "mode").agg(
         F.any_value("n_test").alias("n_test"), F.any_value("learner").alias("learner"),
         F.any_value("feature_cols").alias("feature_cols"), F.any_value("m_log").alias("m_log"),

@@ -147,11 +147,22 @@ def next_step_features(series: DataFrame) -> DataFrame:
                         feature_array(F.col("mode")).alias("features"))
 
 
-def named_feature_vector(names: F.Column, values: dict[str, F.Column]) -> F.Column:
-    """Pick features by name: unknown names give 0, non-finite values give 0."""
-    m = F.map_from_arrays(F.array(*[F.lit(k) for k in values]),
-                          F.array(*[finite_or_zero(v.cast("double")) for v in values.values()]))
-    return F.transform(names, lambda n: F.coalesce(F.try_element_at(m, n), F.lit(0.0)))
+def with_named_vector(df: DataFrame, names: str, values: dict[str, F.Column], out: str) -> DataFrame:
+    """Add ``out``: the values picked by the names in column ``names``, in that order.
+
+    Unknown names give 0 and non-finite values give 0.  All candidate values
+    are first gathered into one array column (plain generated code), each
+    name is turned into its position in that array, and the vector is read by
+    position, so no per-row map is built.
+    """
+    keys = F.array(*[F.lit(k) for k in values])
+    return (
+        df.withColumn("_vals", F.array(*[finite_or_zero(v.cast("double")) for v in values.values()]))
+        .withColumn("_pos", F.transform(names, lambda n: F.array_position(keys, n).cast("int")))
+        .withColumn(out, F.transform("_pos", lambda i: F.when(i > 0, F.element_at(F.col("_vals"), i))
+                                     .otherwise(F.lit(0.0))))
+        .drop("_vals", "_pos")
+    )
 
 
 def model_inputs(series: DataFrame, customer: DataFrame, models: DataFrame) -> DataFrame:
@@ -170,8 +181,8 @@ def model_inputs(series: DataFrame, customer: DataFrame, models: DataFrame) -> D
     names = list(dict.fromkeys(list(WEEKLY_FEATURES) + list(MONTHLY_FEATURES)
                                + list(CUSTOMER_FEATURES) + ["period_index"]))
     values = {n: F.col(n) for n in names}
-    return joined.select("product", "mode", "ds", "y",
-                         named_feature_vector(F.col("feature_cols"), values).alias("features"))
+    return with_named_vector(joined, "feature_cols", values, "features").select(
+        "product", "mode", "ds", "y", "features")
 
 
 def forecast_calendar(series: DataFrame) -> DataFrame:

@@ -287,7 +287,25 @@ def _compact(feature: np.ndarray, threshold: np.ndarray, value: np.ndarray) -> T
                 right.astype(np.int64), np.where(inner, 0.0, value[ids]))
 
 
-GROUP_SIZE = 16  # datasets grown together; bounds the per-level histogram memory
+# Datasets grown together: at most GROUP_SIZE, and at most GROUP_ROWS rows once every member is
+# padded to the longest one, which bounds per-level histogram memory and padding waste.
+GROUP_SIZE = 32
+GROUP_ROWS = 1200
+
+
+def _groups(sizes: np.ndarray) -> list[np.ndarray]:
+    """Indices of datasets grouped by similar length (shortest first)."""
+    order = np.argsort(sizes, kind="stable")
+    groups, current = [], []
+    for i in order:
+        longest = max([sizes[j] for j in current] + [sizes[i]])
+        if current and (len(current) >= GROUP_SIZE or (len(current) + 1) * longest > GROUP_ROWS):
+            groups.append(np.array(current))
+            current = []
+        current.append(i)
+    if current:
+        groups.append(np.array(current))
+    return groups
 
 
 def boost_fit_many(Xs: list[np.ndarray], ys: list[np.ndarray], p: BoostParams, seed: int = 42,
@@ -302,19 +320,31 @@ def boost_fit_many(Xs: list[np.ndarray], ys: list[np.ndarray], p: BoostParams, s
     its trees up to its best evaluation round.  Returns
     ``(models or None, kept_rounds, eval_predictions or None)``.
     """
-    if len(Xs) > GROUP_SIZE:
-        models, kept, preds = [], [], []
-        for lo in range(0, len(Xs), GROUP_SIZE):
-            hi = lo + GROUP_SIZE
-            m, k, e = boost_fit_many(Xs[lo:hi], ys[lo:hi], p, seed,
-                                     evals[lo:hi] if evals is not None else None,
-                                     eval_ys[lo:hi] if eval_ys is not None else None, patience, keep_models)
-            models += m or []
-            kept.append(k)
-            if e is not None:
-                preds.append(e)
-        return (models if keep_models else None, np.concatenate(kept),
-                np.concatenate(preds) if evals is not None else None)
+    sizes_all = np.array([len(y) for y in ys])
+    groups = _groups(sizes_all)
+    if len(groups) > 1:
+        models = [None] * len(Xs)
+        kept = np.zeros(len(Xs), dtype=np.int64)
+        eval_parts = [None] * len(Xs)
+        for g in groups:
+            m, k, e = _fit_group([Xs[i] for i in g], [ys[i] for i in g], p, seed,
+                                 [evals[i] for i in g] if evals is not None else None,
+                                 [eval_ys[i] for i in g] if eval_ys is not None else None, patience, keep_models)
+            kept[g] = k
+            pos = 0
+            for j, i in enumerate(g):
+                if m is not None:
+                    models[i] = m[j]
+                if e is not None:
+                    n_e = len(evals[i])
+                    eval_parts[i] = e[pos:pos + n_e]
+                    pos += n_e
+        preds = np.concatenate(eval_parts) if evals is not None else None
+        return (models if keep_models else None), kept, preds
+    return _fit_group(Xs, ys, p, seed, evals, eval_ys, patience, keep_models)
+
+
+def _fit_group(Xs, ys, p, seed, evals, eval_ys, patience, keep_models):
     D = len(Xs)
     F = Xs[0].shape[1]
     sizes = np.array([len(y) for y in ys])
