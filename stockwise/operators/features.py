@@ -165,19 +165,22 @@ def with_named_vector(df: DataFrame, names: str, values: dict[str, F.Column], ou
     )
 
 
-def model_inputs(series: DataFrame, customer: DataFrame, models: DataFrame) -> DataFrame:
+def model_inputs(series: DataFrame, customer: DataFrame | None, models: DataFrame) -> DataFrame:
     """Score-ready vectors for every history period, in each model's feature order.
 
     ``models`` holds one row per (product, mode) with ``feature_cols``; the
-    series is uncapped; ``period_index`` is the 0-based row index.
+    series is uncapped; ``period_index`` is the 0-based row index.  Pass
+    ``customer`` only when some model names a customer feature; otherwise
+    those features are 0 and the customer statistics are not computed.
     """
     feats = all_features(series).withColumn(
         "period_index", (F.row_number().over(in_order()) - 1).cast("double"))
-    joined = (
-        feats.join(customer.drop("mode"), ["product", "ds"], "left")
-        .join(models.select(F.col("barcode").alias("product"), "mode", "feature_cols"),
-              ["product", "mode"])
-    )
+    if customer is not None:
+        feats = feats.join(customer.drop("mode"), ["product", "ds"], "left")
+    else:
+        feats = feats.withColumns({c: F.lit(0.0) for c in CUSTOMER_FEATURES})
+    joined = feats.join(models.select(F.col("barcode").alias("product"), "mode", "feature_cols"),
+                        ["product", "mode"])
     names = list(dict.fromkeys(list(WEEKLY_FEATURES) + list(MONTHLY_FEATURES)
                                + list(CUSTOMER_FEATURES) + ["period_index"]))
     values = {n: F.col(n) for n in names}

@@ -9,7 +9,7 @@ from stockwise import AS_OF_DEFAULT
 from stockwise.operators import bom, customers, depletion, features
 from stockwise.operators import forecast as fc
 from stockwise.operators.catalog import with_mode
-from stockwise.plans.common import Context, consumption, models_of
+from stockwise.plans.common import Context, consumption, models_of, uses_customer_features
 from stockwise.session import new_output_path
 from stockwise.sources.stock import load_bom_parts
 
@@ -40,8 +40,10 @@ def fitted_history(spark: SparkSession, data_dir: str) -> DataFrame:
     ctx = Context(spark, data_dir)
     ridge = models_of(ctx, "ridge")
     s = ctx.series.join(ridge.select("product", "mode"), ["product", "mode"], "left_semi")
-    stats = customers.customer_period_stats(ctx.t.shipment_rows, ctx.lists)
-    cust = customers.customer_features(s, stats)
+    cust = None
+    if uses_customer_features(ridge):
+        stats = customers.customer_period_stats(ctx.t.shipment_rows, ctx.lists)
+        cust = customers.customer_features(s, stats)
     inputs = features.model_inputs(s, cust, ridge.withColumnRenamed("product", "barcode"))
     return fc.fitted_history(inputs, ridge)
 
