@@ -115,12 +115,16 @@ def next_step_columns(series: DataFrame) -> DataFrame:
         lag = F.col("y") if k == 1 else F.lag("y", k - 1, 0.0).over(in_order())
         cols[f"lag_{k}"] = lag if k in MONTHLY_LAGS else F.when(weekly, lag)
     for k in ROLLING:
+        # The frame's k-1 most recent values, merged with the stand-in value y
+        # by the pairwise variance update (stable, unlike E[x^2] - mean^2).
         frame = in_order().rowsBetween(-(k - 2), 0)
-        s = F.sum("y").over(frame) + F.col("y")
-        q = F.sum(F.col("y") * F.col("y")).over(frame) + F.col("y") * F.col("y")
-        c = F.count(F.lit(1)).over(frame) + 1
-        mean = s / c
-        std = F.sqrt(F.greatest(q / c - mean * mean, F.lit(0.0)))
+        c1 = F.count(F.lit(1)).over(frame)
+        mean1 = F.avg("y").over(frame)
+        m2 = F.var_pop("y").over(frame) * c1
+        c = c1 + 1
+        mean = (mean1 * c1 + F.col("y")) / c
+        delta = F.col("y") - mean1
+        std = F.sqrt((m2 + delta * delta * c1 / c) / c)
         use = ~weekly if k == 3 else weekly
         cols[f"rolling_mean_{k}"] = F.when(use, mean)
         cols[f"rolling_std_{k}"] = F.when(use, std)

@@ -191,3 +191,20 @@ SELECT product, part_name, round(days_6m, 1) AS days_6m_1dp, round(days_1m, 1) A
        CASE WHEN days_1m IS NULL THEN 'unknown' WHEN days_1m <= 30 THEN 'at risk' ELSE 'OK' END AS status_1m
 FROM depletion
 """
+
+_STANDARD = f"CASE WHEN mode = 'weekly' THEN {_WEEKLY} ELSE {_MONTHLY} END"
+
+NEXT_STEP_FEATURES = with_ctes(*_SERIES_CTES) + f"""
+, hist AS (
+  SELECT product, any_value(mode) AS mode, count(*) AS n, max(ds) AS last_ds, list(y ORDER BY ds) AS ext
+  FROM series GROUP BY product
+), nxt AS (
+  SELECT *, 1 AS step,
+         CASE WHEN mode = 'weekly' THEN CAST(last_ds + 7 AS DATE)
+              ELSE last_day(CAST(date_trunc('month', last_ds) + INTERVAL 1 MONTH AS DATE)) END AS ds
+  FROM hist
+)
+SELECT product, mode, ds,
+       list_transform({_STANDARD}, lambda nm: CAST({_FEATURE_VALUE} AS DOUBLE)) AS features
+FROM (SELECT *, {_HOL} AS hol FROM nxt)
+"""

@@ -59,6 +59,7 @@ CASES = [
     ("parts_depletion", forecasting.parts_depletion, forecasting_sql.PARTS_DEPLETION),
     ("parts_alerts", forecasting.parts_alerts, forecasting_sql.PARTS_ALERTS),
     ("stock_status_report", forecasting.stock_status_report, forecasting_sql.STOCK_STATUS_REPORT),
+    ("next_step_features", demand.next_step_features, forecasting_sql.NEXT_STEP_FEATURES),
     ("alert_level", forecasting.alert_level, alerting_sql.ALERT_LEVEL),
     ("alert_transition", alerting.alert_transition, alerting_sql.ALERT_TRANSITION),
     ("alert_acknowledge", alerting.alert_acknowledge, alerting_sql.ALERT_ACKNOWLEDGE),
