@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,9 @@ from stockwise.operators import bom, customers, depletion, features
 from stockwise.operators import forecast as fc
 from stockwise.operators.catalog import with_mode
 from stockwise.plans.common import Context, consumption, models_of, uses_customer_features
-from stockwise.session import new_output_path
+from stockwise.session import new_output_path, write_parquet
+
+log = logging.getLogger(__name__)
 from stockwise.sources.stock import load_bom_parts
 
 
@@ -132,12 +136,12 @@ def default_requests(ctx: Context) -> DataFrame:
 
 
 def batch_outlook(spark: SparkSession, data_dir: str, requested: list[str] | DataFrame | None = None,
-                  months: int = 6, as_of: str = AS_OF_DEFAULT) -> DataFrame:
+                  months: int = 6, as_of: str = AS_OF_DEFAULT, output_path: str | None = None) -> DataFrame:
     """n-month consumption, stock and horizons of cover for requested products.
 
     Known keys are shipped products, excluded or not; unknown keys become
-    error rows.  The counts of successful and failed requests are
-    available from ``outlook_counts``.
+    error rows.  The outlook is written once and the counts of successful
+    and failed requests are reported from the written table.
     """
     ctx = Context(spark, data_dir, as_of)
     if requested is None:
@@ -160,7 +164,10 @@ def batch_outlook(spark: SparkSession, data_dir: str, requested: list[str] | Dat
         F.lit(None).cast("double").alias("consumption"), F.lit(None).cast("double").alias("stock"),
         F.lit(None).cast("double").alias("horizons_left"),
         F.concat(F.lit("unknown product: "), F.col("product")).alias("error"))
-    return ok.unionByName(bad)
+    written = write_parquet(ok.unionByName(bad), output_path or new_output_path(spark, "batch_outlook"))
+    counts = outlook_counts(written).first()
+    log.info("batch outlook: %d succeeded, %d failed", counts["succeeded"], counts["failed"])
+    return written
 
 
 def outlook_counts(outlook: DataFrame) -> DataFrame:
