@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 from stockwise.feature_sets import CUSTOMER_FEATURES, MONTHLY_FEATURES, WEEKLY_FEATURES
 from stockwise.functions.metrics import accuracy_aggregates
 from stockwise.operators import learners as L
-from stockwise.operators.features import all_features, next_step_columns, with_named_vector
+from stockwise.operators.features import (VECTOR_NAMES, all_features, constant_positions, feature_positions,
+                                          list_kind, next_step_columns, with_named_vector)
 from stockwise.operators.training import _inverse, _matrix, _target, spread
 
-_NAMES = list(dict.fromkeys(list(WEEKLY_FEATURES) + list(MONTHLY_FEATURES) + list(CUSTOMER_FEATURES)
-                            + ["period_index"]))
+_NAMES = VECTOR_NAMES
 
 
 def _standard_list(mode: F.Column) -> F.Column:
@@ -50,18 +50,24 @@ def backtest_inputs(series: DataFrame, split: DataFrame, models: DataFrame,
     pred_cols = [c for c in _NAMES if c != "period_index"]
     nxt = nxt.select("product", F.col("next_ds").alias("ds"), *[F.col(c).alias(f"p_{c}") for c in pred_cols])
     m = models.select("product", "mode", "learner", F.col("feature_cols").alias("m_features"),
-                      F.col("use_log1p").alias("m_log"))
+                      F.col("use_log1p").alias("m_log"),
+                      feature_positions(F.col("feature_cols"), _NAMES).alias("m_pos"),
+                      list_kind(F.col("feature_cols")).alias("m_kind"))
     ok_split = split.where(F.col("error").isNull()).select("product", "n_test")
+    standard_pos = F.when(F.col("mode") == "weekly", constant_positions(WEEKLY_FEATURES, _NAMES)).otherwise(
+        constant_positions(MONTHLY_FEATURES, _NAMES))
     rows = (
         feats.join(ok_split, "product")
         .join(nxt, ["product", "ds"], "left")
         .join(m, ["product", "mode"], "left")
         .withColumn("feature_cols", F.coalesce("m_features", _standard_list(F.col("mode"))))
+        .withColumn("_pos", F.coalesce("m_pos", standard_pos))
+        .withColumn("_kind", F.coalesce("m_kind", F.when(F.col("mode") == "weekly", F.lit(0)).otherwise(F.lit(1))))
     )
-    rows = with_named_vector(rows, "feature_cols", {n: F.col(n) for n in _NAMES}, "xt")
+    rows = with_named_vector(rows, "_pos", {n: F.col(n) for n in _NAMES}, "xt", kind="_kind")
     rows = with_named_vector(
-        rows, "feature_cols",
-        {**{n: F.col(f"p_{n}") for n in pred_cols}, "period_index": F.col("period_index")}, "xp")
+        rows, "_pos", {n: (F.col("period_index") if n == "period_index" else F.col(f"p_{n}")) for n in _NAMES},
+        "xp", kind="_kind")
     per_row = rows.select("product", "mode", "n_test", "learner", "feature_cols", "m_log",
                           F.struct("ds", "y", "xt", "xp").alias("r"))
     return per_row.groupBy("product", "mode").agg(

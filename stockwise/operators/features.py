@@ -151,24 +151,61 @@ def next_step_features(series: DataFrame) -> DataFrame:
                         feature_array(F.col("mode")).alias("features"))
 
 
-def with_named_vector(df: DataFrame, names: str, values: dict[str, F.Column], out: str) -> DataFrame:
-    """Add ``out``: the values picked by the names in column ``names``, in that order.
+def feature_positions(names: F.Column, value_names: list[str]) -> F.Column:
+    """1-based positions of ``names`` among ``value_names`` (0 when unknown).
 
-    Unknown names give 0 and non-finite values give 0.  All candidate values
-    are first gathered into one array column (plain generated code), each
-    name is turned into its position in that array, and the vector is read by
-    position, so no per-row map is built.
+    Computed once per model on the small model table, not once per row.
     """
-    keys = F.array(*[F.lit(k) for k in values])
+    keys = F.array(*[F.lit(k) for k in value_names])
+    return F.transform(names, lambda n: F.array_position(keys, n).cast("int"))
+
+
+def constant_positions(names: tuple[str, ...], value_names: list[str]) -> F.Column:
+    """Positions of a fixed feature list, as a literal array."""
+    return F.array(*[F.lit(value_names.index(n) + 1 if n in value_names else 0) for n in names])
+
+
+STANDARD_LISTS = (WEEKLY_FEATURES, MONTHLY_FEATURES,
+                  tuple(n for n in MONTHLY_FEATURES if n not in ("holiday_days", "work_days")))
+
+
+def list_kind(names: F.Column) -> F.Column:
+    """Index of ``names`` among the standard feature lists, or -1 (computed per model)."""
+    kind = F.lit(-1)
+    for i, lst in reversed(list(enumerate(STANDARD_LISTS))):
+        kind = F.when(names == F.array(*[F.lit(n) for n in lst]), F.lit(i)).otherwise(kind)
+    return kind
+
+
+def with_named_vector(df: DataFrame, positions: str, values: dict[str, F.Column], out: str,
+                      kind: str | None = None) -> DataFrame:
+    """Add ``out``: the values at the 1-based ``positions`` (0 gives 0.0), non-finite values as 0.
+
+    Rows whose model uses a standard feature list (``kind`` >= 0) get a plain
+    array of columns, which compiles into the stage's generated code; other
+    lists read the gathered values by position.  No per-row name lookup or
+    map is built.
+    """
+    clean = {n: finite_or_zero(v.cast("double")) for n, v in values.items()}
+    general = F.transform(positions, lambda i: F.when(i > 0, F.element_at(F.col("_vals"), i))
+                          .otherwise(F.lit(0.0)))
+    vector = general
+    if kind is not None:
+        for i, lst in reversed(list(enumerate(STANDARD_LISTS))):
+            if all(n in clean for n in lst):
+                vector = F.when(F.col(kind) == i, F.array(*[clean[n] for n in lst])).otherwise(vector)
     return (
-        df.withColumn("_vals", F.array(*[finite_or_zero(v.cast("double")) for v in values.values()]))
-        .withColumn("_pos", F.transform(names, lambda n: F.array_position(keys, n).cast("int")))
-        .withColumn(out, F.transform("_pos", lambda i: F.when(i > 0, F.element_at(F.col("_vals"), i))
-                                     .otherwise(F.lit(0.0))))
-        .drop("_vals", "_pos")
+        df.withColumn("_vals", F.when(F.col(kind) < 0, F.array(*clean.values())) if kind is not None
+                      else F.array(*clean.values()))
+        .withColumn(out, vector)
+        .drop("_vals")
     )
 
 
+VECTOR_NAMES = list(dict.fromkeys(list(WEEKLY_FEATURES) + list(MONTHLY_FEATURES)
+                                  + list(CUSTOMER_FEATURES) + ["period_index"]))
+
+
 def model_inputs(series: DataFrame, customer: DataFrame | None, models: DataFrame) -> DataFrame:
     """Score-ready vectors for every history period, in each model's feature order.
 
@@ -183,12 +220,12 @@ def model_inputs(series: DataFrame, customer: DataFrame | None, models: DataFram
         feats = feats.join(customer.drop("mode"), ["product", "ds"], "left")
     else:
         feats = feats.withColumns({c: F.lit(0.0) for c in CUSTOMER_FEATURES})
-    joined = feats.join(models.select(F.col("barcode").alias("product"), "mode", "feature_cols"),
-                        ["product", "mode"])
-    names = list(dict.fromkeys(list(WEEKLY_FEATURES) + list(MONTHLY_FEATURES)
-                               + list(CUSTOMER_FEATURES) + ["period_index"]))
-    values = {n: F.col(n) for n in names}
-    return with_named_vector(joined, "feature_cols", values, "features").select(
+    positioned = models.select(F.col("barcode").alias("product"), "mode",
+                               feature_positions(F.col("feature_cols"), VECTOR_NAMES).alias("_pos"),
+                               list_kind(F.col("feature_cols")).alias("_kind"))
+    joined = feats.join(positioned, ["product", "mode"])
+    values = {n: F.col(n) for n in VECTOR_NAMES}
+    return with_named_vector(joined, "_pos", values, "features", kind="_kind").select(
         "product", "mode", "ds", "y", "features")
 
 
