@@ -12,7 +12,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockwise.llm.common import bounded_sample, corpus_table, fold_of
@@ -129,6 +129,17 @@ def identify_languages(docs: DataFrame, languages: list[str], table: np.ndarray)
         score, "doc_id long, lang_pred string, score double, languages array<string>")
 
 
+def language_of(text: Column, languages: list[str], table: np.ndarray) -> Column:
+    """The main language of a text column, ``und`` where there is none to tell."""
+    @F.pandas_udf("string")
+    def main_language(texts: pd.Series) -> pd.Series:
+        chosen = (language_mixture(text, table)[1] for text in texts)
+        return pd.Series([languages[own[0]] if own else UNDETERMINED for own in chosen], dtype=object)
+
+    # Marked so that a filter on the result does not evaluate it a second time.
+    return main_language.asNondeterministic()(text)
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, learned from the documents outside the held-out fold."""
     docs = corpus_table(spark, data_dir)

@@ -127,6 +127,23 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, seed: int =
     return mixed.unionByName(settled).withColumn("taken", F.col("taken").cast("long"))
 
 
+def take_documents(docs: DataFrame, mix: DataFrame) -> DataFrame:
+    """The mix itself: a row of ``docs`` for each copy taken, with the same columns.
+
+    A copy taken in part keeps its first words.  Rows that share a doc_id count as one document,
+    which is taken as often as all of them together.
+    """
+    amounts = mix.groupBy("doc_id").agg(F.sum("taken").alias("taken"), F.max("size").alias("size")).where("taken > 0")
+    rest = F.col("taken") % F.col("size")
+    copies = F.concat(F.array_repeat("size", F.expr("int(taken div size)")), F.when(rest > 0, F.array(rest)).otherwise(F.array()))
+    amounts = amounts.select(F.col("doc_id").alias("taken_id"), F.explode(copies).alias("words"), "size")
+    own = F.struct(*(docs[c] for c in docs.columns)).alias("own")
+    words = F.slice(F.split("own.text", r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])"), 1, F.col("words").cast("int"))
+    text = F.when(F.col("words") < F.col("size"), F.array_join(words, "")).otherwise(F.col("own.text"))
+    return (docs.dropDuplicates(["doc_id"]).select(own).join(amounts, F.col("own.doc_id") == F.col("taken_id"))
+            .select(*(text.alias(c) if c == "text" else F.col("own")[c].alias(c) for c in docs.columns)))
+
+
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document goes into the mix of all sources."""
     return mix_sources(corpus_table(spark, data_dir))
