@@ -55,6 +55,9 @@ class CachedEncoder:
         """The same ids, by way of the remembered words."""
         if MARK in text:
             return self.direct(text)
+        # Fewer words to remember; the tokenizer lowers letters too, but this one regardless of its place.
+        if "Σ" not in text:
+            text = text.lower()
         words = text.encode().split()
         new = list(set(words).difference(self.words))
         if new:
