@@ -29,13 +29,11 @@ WIDTHS = (16, 1)
 
 # Windows of one anchor: it lies `low` to `high` bytes after their starts.  `core` is the rank of what
 # equal windows must share, `whole` that of all their text together.
-NODE = "struct<anchor: int, low: int, high: int, core: bigint, whole: bigint>"
+NODES = "doc_id long, anchor int, low int, high int, core long, whole long"
 
 
 def anchored_windows(hasher: RangeHasher, size: int) -> tuple[np.ndarray, ...]:
-    """anchor, low and high of each run of windows with one anchor, in a text of ``size`` bytes."""
-    if size < LENGTH:
-        return (np.empty(0, np.int64),) * 3
+    """anchor, low and high of each run of windows with one anchor, in a text of ``size`` bytes (LENGTH at least)."""
     starts = np.arange(size - ANCHOR + 1)
     # Least hash first, then leftmost.
     order = hasher(starts, starts + ANCHOR) >> np.uint64(32) << np.uint64(32) | starts.astype(np.uint64)
@@ -49,7 +47,7 @@ def anchored_windows(hasher: RangeHasher, size: int) -> tuple[np.ndarray, ...]:
     return anchor[first], anchor[first] - last, anchor[first] - first
 
 
-def _ranked(hasher: RangeHasher, anchor: np.ndarray, low: np.ndarray, high: np.ndarray, width: int) -> list[dict]:
+def _ranked(hasher: RangeHasher, anchor: np.ndarray, low: np.ndarray, high: np.ndarray, width: int) -> list[np.ndarray]:
     """Split runs of windows at multiples of ``width`` and rank each part."""
     parts = high // width - low // width + 1
     turn = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
@@ -59,28 +57,38 @@ def _ranked(hasher: RangeHasher, anchor: np.ndarray, low: np.ndarray, high: np.n
     core = hasher(anchor - least, anchor - most + LENGTH)
     low, high = np.maximum(low, least), np.minimum(high, most)
     whole = hasher(anchor - high, anchor - low + LENGTH)
-    return pd.DataFrame({"anchor": anchor, "low": low, "high": high, "core": core.view(np.int64),
-                         "whole": whole.view(np.int64)}).to_dict("records")
+    return [anchor, low, high, core.view(np.int64), whole.view(np.int64)]
+
+
+def _node_rows(doc_ids: pd.Series, ranked: list[list[np.ndarray]]) -> pd.DataFrame:
+    """One table of the ranked runs of many documents."""
+    counts = [len(own[0]) for own in ranked]
+    columns = [np.concatenate(parts) for parts in zip(*ranked, strict=True)] if ranked else [[]] * 5
+    return pd.DataFrame(dict(zip(("doc_id", "anchor", "low", "high", "core", "whole"),
+                                 (np.repeat(doc_ids.to_numpy(), counts), *columns), strict=True)))
 
 
 def _scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        for doc_id, text in zip(batch["doc_id"].array, batch["text"], strict=True):
+        ranked = []
+        for text in batch["text"]:
             data = (text or "").encode()
-            hasher = RangeHasher(data)
-            nodes = _ranked(hasher, *anchored_windows(hasher, len(data)), width=LENGTH)
-            yield pd.DataFrame({"doc_id": [doc_id], "n_bytes": len(data), "kept_sha256": hashlib.sha256(data).hexdigest(),
-                                "nodes": [nodes]})
+            if len(data) >= LENGTH:
+                hasher = RangeHasher(data)
+                ranked.append(_ranked(hasher, *anchored_windows(hasher, len(data)), width=LENGTH))
+            else:
+                ranked.append([np.empty(0, np.int64)] * 5)
+        yield _node_rows(batch["doc_id"], ranked)
 
 
 def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         rows = []
-        for doc_id, text, spans in zip(batch["doc_id"].array, batch["text"], batch["spans"], strict=True):
+        for doc_id, text, first, end in zip(*(batch[c] for c in ("doc_id", "text", "first", "end")), strict=True):
             data = np.frombuffer(text.encode(), np.uint8)
             edges = np.zeros(len(data) + 1, np.int64)
-            np.add.at(edges, [s["first"] for s in spans], 1)
-            np.add.at(edges, [s["end"] for s in spans], -1)
+            np.add.at(edges, first, 1)
+            np.add.at(edges, end, -1)
             removed = np.cumsum(edges[:-1]) > 0
             kept = data[~removed].tobytes()
             rows.append((doc_id, len(data), int(removed.sum()), int((np.diff(removed.astype(int), prepend=0) == 1).sum()),
@@ -97,9 +105,7 @@ def remove_repeats(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     as empty.  Repeated rows are copies of each other.  Other columns are ignored.
     """
     save = lambda table, kind: write_parquet(table, new_output_path(docs.sparkSession, kind))
-    scanned = save(docs.select("doc_id", "text").mapInPandas(
-        _scan, f"doc_id long, n_bytes long, kept_sha256 string, nodes array<{NODE}>"), "anchors")
-    nodes = scanned.select("doc_id", F.inline("nodes"))
+    nodes = save(docs.select("doc_id", "text").mapInPandas(_scan, NODES), "anchors")
     texts, spans = None, []
     for width in (*WIDTHS, None):
         again = nodes.groupBy("core").agg(F.count("*").alias("n")).where("n > 1").select("core")
@@ -119,24 +125,27 @@ def remove_repeats(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
         # What is settled stays in the comparison by one copy, where it may match something unsettled.
         settled = copied.select("first.*").join(unsure.select("core").distinct(), "core", "left_semi")
         runs = (unsure.unionByName(settled).groupBy("doc_id")
-                .agg(F.collect_list(F.struct("anchor", "low", "high")).alias("runs")))
+                .agg(F.collect_list(F.struct("anchor", "low", "high")).alias("runs"))
+                .select("doc_id", "runs.anchor", "runs.low", "runs.high"))
 
         def rank_again(batches: Iterator[pd.DataFrame], width: int = width) -> Iterator[pd.DataFrame]:
             for batch in batches:
-                for doc_id, text, runs in zip(batch["doc_id"].array, batch["text"], batch["runs"], strict=True):
-                    run = [np.array([r[name] for r in runs], np.int64) for name in ("anchor", "low", "high")]
-                    yield pd.DataFrame({"doc_id": [doc_id], "nodes": [_ranked(RangeHasher(text.encode()), *run, width=width)]})
+                yield _node_rows(batch["doc_id"], [
+                    _ranked(RangeHasher(text.encode()), *(run.astype(np.int64) for run in runs), width=width)
+                    for text, *runs in zip(*(batch[c] for c in ("text", "anchor", "low", "high")), strict=True)])
 
-        nodes = save(texts.join(runs, "doc_id").select("doc_id", "text", "runs")
-                     .mapInPandas(rank_again, f"doc_id long, nodes array<{NODE}>"), "nodes").select("doc_id", F.inline("nodes"))
+        nodes = save(texts.join(runs, "doc_id").select("doc_id", "text", "anchor", "low", "high")
+                     .mapInPandas(rank_again, NODES), "nodes")
     all_spans = spans[0].unionByName(spans[1]).unionByName(spans[2])
     cut = save(texts.join(all_spans.groupBy("doc_id").agg(F.collect_list("span").alias("spans")), "doc_id")
-               .select("doc_id", "text", "spans")
+               .select("doc_id", "text", "spans.first", "spans.end")
                .mapInPandas(_cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept string"),
                "cut-texts")
-    whole = (scanned.join(cut.select("doc_id").distinct(), "doc_id", "left_anti")
-             .select("doc_id", "n_bytes", F.lit(0).cast("long").alias("n_removed"), F.lit(0).cast("long").alias("n_spans"),
-                     "kept_sha256"))
+    data = F.encode(F.coalesce("text", F.lit("")), "UTF-8")
+    none = F.lit(0).cast("long")
+    whole = (docs.select("doc_id", F.octet_length(data).cast("long").alias("n_bytes"), none.alias("n_removed"),
+                         none.alias("n_spans"), F.sha2(data, 256).alias("kept_sha256"))
+             .join(cut.select("doc_id").distinct(), "doc_id", "left_anti"))
     return whole.unionByName(cut.drop("kept")), cut.select("doc_id", "kept")
 
 
