@@ -23,8 +23,8 @@ from stockwise.session import new_output_path, write_parquet
 SHINGLE_WORDS, SIMILARITY = 5, 0.8
 # A pair of similarity 0.8 shares a band with a probability of 0.9999.
 BANDS, BAND_ROWS = 24, 5
-# Rounds in which each bucket compares its members with a leader, before the rest is compared in pairs.
-LEADER_ROUNDS = 3
+# Members of a bucket that all others are compared with, before the rest is compared in pairs.
+LEADERS = 3
 
 
 def shingles(text: str | None) -> np.ndarray:
@@ -147,17 +147,23 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     distinct = save(signed.where("content is not null").groupBy("content")
                     .agg(F.min(F.struct("doc_id", "bands")).alias("first")).select("content", "first.*"), "distinct-texts")
     buckets = distinct.select("doc_id", F.explode("bands").alias("band"))
-    shared = buckets.groupBy("band").agg(F.count("*").alias("n"), *(
-        F.min_by("doc_id", F.xxhash64("doc_id", F.lit(k))).alias(f"leader{k}") for k in range(LEADER_ROUNDS))).where("n > 1")
-    members = save(buckets.join(shared, "band"), "buckets")
-    led = (members.select(F.col("doc_id").alias("b"), F.explode(F.array(*(f"leader{k}" for k in range(LEADER_ROUNDS)))).alias("a"))
+    shared = buckets.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    met = save(buckets.join(shared, "band"), "buckets")
+    # The first leader of a bucket is its member that meets the most others: in a group of altered copies, their original.
+    central = met.groupBy("doc_id").agg(F.sum("n").alias("meets"))
+    leaders = met.join(central, "doc_id").groupBy("band").agg(
+        F.max_by("doc_id", F.struct("meets", "doc_id")).alias("leader0"),
+        *(F.min_by("doc_id", F.xxhash64("doc_id", F.lit(k))).alias(f"leader{k}") for k in range(1, LEADERS)))
+    members = save(met.join(leaders, "band"), "led-buckets")
+    led = (members.select(F.col("doc_id").alias("b"), F.explode(F.array(*(f"leader{k}" for k in range(LEADERS)))).alias("a"))
            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a < b").distinct())
 
     @F.pandas_udf("binary")
     def shingle_bytes(texts: pd.Series) -> pd.Series:
         return texts.map(lambda text: shingles(text).tobytes())
 
-    texts = save(docs.select("doc_id", "text").join(members.select("doc_id").distinct(), "doc_id")
+    # These ids grow with the corpus, so they are merged in and never broadcast.
+    texts = save(docs.select("doc_id", "text").join(central.select("doc_id").hint("merge"), "doc_id")
                  .select("doc_id", shingle_bytes("text").alias("own")).dropDuplicates(["doc_id"]), "shingles")
     links = save(_linked(led, texts), "links")
     groups = connected_groups(links)
