@@ -31,7 +31,7 @@ CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 LOGIN = re.compile(r"://([^\s/@:]{1,256}:[^\s/@]{1,256})@")
 ACCOUNT_CUES = ("account", "acct", "iban", "passport", "ssn")
-ACCOUNT = re.compile(r"(?: (?:no|number|nr)\b\.?)?[ :#=]{1,3}([A-Za-z]{0,4}[0-9](?:[ -]?[A-Za-z0-9]){5,33})\b", re.I)
+ACCOUNT = re.compile(r"(?: (?:no|No|number|nr|Nr)\b\.?)?[ :#=]{1,3}([A-Z]{0,4}[0-9]++(?:[ -]?(?:[A-Z]{4} ?)?[0-9]++)*)\b")
 
 
 @lru_cache(maxsize=1)

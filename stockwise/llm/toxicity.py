@@ -139,7 +139,8 @@ def fit_lexicon(docs: DataFrame, labels: DataFrame, max_rows: int = 10_000, max_
     best = int(right.argmax())
     below = density[best - 1] if best else 0.0
     above = density[best] if np.isfinite(density[best]) else 2 * below + 1
-    return lexicon._replace(threshold=max(float(below + above) / 2, 1e-6))
+    # Clean texts mostly hold no entry at all, so the cut lies near their side of the gap.
+    return lexicon._replace(threshold=max(float(below + (above - below) / 4), 1e-6))
 
 
 def score_toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
