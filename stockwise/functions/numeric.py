@@ -46,6 +46,11 @@ def finite_or_zero(col: Column | str) -> Column:
     return F.when(is_finite(c), c).otherwise(F.lit(0.0)).cast("double")
 
 
+def number_from_text(text: Column) -> Column:
+    """Trimmed text as a number; anything but plain or scientific decimal notation is null."""
+    return F.when(text.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"), text.try_cast("double"))
+
+
 def round_half_away(col: Column | str, scale: int = 1) -> Column:
     """Round to ``scale`` decimals with halves away from zero (Spark's ``round``)."""
     c = F.col(col) if isinstance(col, str) else col

@@ -90,7 +90,7 @@ def sample_products(valid: DataFrame, n: int = 20, seed: int = 42) -> DataFrame:
 
 def shipped_inventory(stock: DataFrame, shipment_rows: DataFrame) -> DataFrame:
     """Stock rows of products that have at least one shipment with quantity > 0."""
-    shipped = shipment_rows.where(positive("quantity")).select("barcode")
+    shipped = shipment_rows.where(positive("quantity")).select("barcode").distinct()
     return stock.join(shipped, "barcode", "left_semi").select("barcode", "on_hand")
 
 

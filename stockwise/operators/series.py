@@ -34,15 +34,16 @@ def in_order():
 
 def demand_with_mode(shipment_rows: DataFrame, key_lists: DataFrame,
                      keep: tuple[str, ...] = ()) -> DataFrame:
-    """Valid shipments with their product's mode and period label ``ds``.
+    """Valid quantities per product and day (and ``keep`` columns), with mode and period label ``ds``.
 
-    Every product with valid shipments is included, excluded or not.  The
-    weekly list is small and is joined to the rows (adaptive execution
-    broadcasts it once measured).
+    Every product with valid shipments is included, excluded or not.  Rows
+    are summed per day before the weekly list is joined, so whatever the
+    join's plan, only daily totals cross the network.
     """
     valid = valid_shipments(shipment_rows, keep)
+    daily = valid.groupBy(*(c for c in valid.columns if c != "qty")).agg(F.sum("qty").alias("qty"))
     return (
-        with_mode(valid, key_lists)
+        with_mode(daily, key_lists)
         .withColumn("ds", period_label(F.col("day"), F.col("mode")))
     )
 

@@ -58,7 +58,8 @@ def alert_outbox(spark: SparkSession, data_dir: str, as_of: str = AS_OF_DEFAULT,
     outbox.write.partitionBy("run_at").mode("append").parquet(path)
     written = spark.read.parquet(path).where(F.col("run_at") == F.lit(as_of).cast("timestamp_ntz"))
     report_outbox(written)
-    return written.select(*outbox.columns)
+    # Folder names carry no type.
+    return written.withColumn("run_at", F.col("run_at").cast("timestamp_ntz")).select(*outbox.columns)
 
 
 def run_alerts(ctx: Context, state: DataFrame, run_dir: str, cons: DataFrame | None = None) -> DataFrame:

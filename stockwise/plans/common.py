@@ -91,9 +91,16 @@ def uses_customer_features(models: DataFrame) -> bool:
     return models.where(named).limit(1).count() > 0
 
 
+def customer_inputs(ctx: Context, models: DataFrame, series: DataFrame) -> DataFrame | None:
+    """Customer features of the series where some model names them, else None."""
+    from stockwise.operators import customers
+    if not uses_customer_features(models):
+        return None
+    return customers.customer_features(series, customers.customer_period_stats(ctx.t.shipment_rows, ctx.lists))
+
+
 def forecasts(ctx: Context, products: DataFrame | None = None, months: int = 6) -> DataFrame:
     """Per-step forecasts of ridge and trend models for products in their mode."""
-    from stockwise.operators import customers
     from stockwise.operators import forecast as fc
     products = ctx.assigned if products is None else products
     ridge = models_of(ctx, "ridge", products)
@@ -101,11 +108,7 @@ def forecasts(ctx: Context, products: DataFrame | None = None, months: int = 6)
         ridge = ridge.unionByName(models_of(ctx, "boosted", products))
     trend = models_of(ctx, "trend", products)
     s = ctx.series.join(products.select("product", "mode"), ["product", "mode"], "left_semi")
-    cust = None
-    if uses_customer_features(ridge):
-        stats = customers.customer_period_stats(ctx.t.shipment_rows, ctx.lists)
-        cust = customers.customer_features(s, stats)
-    linear = fc.linear_forecast(fc.forecast_inputs(s, ridge, months, cust))
+    linear = fc.linear_forecast(fc.forecast_inputs(s, ridge, months, customer_inputs(ctx, ridge, s)))
     lines = fc.trend_forecast(s, trend, months).drop("period_index")
     return linear.unionByName(lines)
 

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockwise import AS_OF_DEFAULT
-from stockwise.operators import bom, customers, depletion, features
+from stockwise.operators import bom, depletion, features
 from stockwise.operators import forecast as fc
 from stockwise.operators.catalog import with_mode
-from stockwise.plans.common import Context, consumption, models_of, uses_customer_features
+from stockwise.plans.common import Context, consumption, customer_inputs, models_of
 from stockwise.session import new_output_path, write_parquet
 
 log = logging.getLogger(__name__)
@@ -23,7 +23,7 @@ def future_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     ctx = Context(spark, data_dir)
     ridge = models_of(ctx, "ridge")
     s = ctx.series.join(ridge.select("product", "mode"), ["product", "mode"], "left_semi")
-    return fc.linear_forecast(fc.forecast_inputs(s, ridge, 6))
+    return fc.linear_forecast(fc.forecast_inputs(s, ridge, 6, customer_inputs(ctx, ridge, s)))
 
 
 def trend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,11 +44,7 @@ def fitted_history(spark: SparkSession, data_dir: str) -> DataFrame:
     ctx = Context(spark, data_dir)
     ridge = models_of(ctx, "ridge")
     s = ctx.series.join(ridge.select("product", "mode"), ["product", "mode"], "left_semi")
-    cust = None
-    if uses_customer_features(ridge):
-        stats = customers.customer_period_stats(ctx.t.shipment_rows, ctx.lists)
-        cust = customers.customer_features(s, stats)
-    inputs = features.model_inputs(s, cust, ridge.withColumnRenamed("product", "barcode"))
+    inputs = features.model_inputs(s, customer_inputs(ctx, ridge, s), ridge.withColumnRenamed("product", "barcode"))
     return fc.fitted_history(inputs, ridge)
 
 

@@ -98,7 +98,8 @@ def cv_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 def backtest_split(spark: SparkSession, data_dir: str, requested: int = 12) -> DataFrame:
     """Test periods of a walk-forward backtest per active product, or why it cannot run."""
     ctx = Context(spark, data_dir)
-    return tr.backtest_split(ctx.series.join(ctx.assigned, ["product", "mode"], "left_semi"), requested)
+    # Products without any dated shipment have no series, and an error row.
+    return tr.backtest_split(ctx.assigned.join(ctx.series, ["product", "mode"], "left"), requested)
 
 
 STATUS_COLUMNS = ("product", "mode", "learner", "n_periods", "use_log1p", "status", "error")

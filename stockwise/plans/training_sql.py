@@ -28,10 +28,10 @@ WHERE f.sz > 0
 
 BACKTEST_SPLIT = _ACTIVE_SERIES + """
 , p AS (
-  SELECT product, any_value(mode) AS mode, any_value(n) AS n,
-         CASE WHEN any_value(mode) = 'weekly' THEN 16 ELSE 12 END AS min_train,
-         CASE WHEN any_value(mode) = 'weekly' THEN 8 ELSE 6 END AS min_eval
-  FROM s GROUP BY product
+  SELECT a.product, any_value(a.mode) AS mode, coalesce(any_value(s.n), 0) AS n,
+         CASE WHEN any_value(a.mode) = 'weekly' THEN 16 ELSE 12 END AS min_train,
+         CASE WHEN any_value(a.mode) = 'weekly' THEN 8 ELSE 6 END AS min_eval
+  FROM assigned a LEFT JOIN s ON s.product = a.product GROUP BY a.product
 ), t AS (
   SELECT *, least(CASE WHEN n - min_train >= min_eval THEN greatest(12, min_eval) ELSE 12 END, n - min_train) AS t
   FROM p

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockwise.functions.numeric import is_number
+from stockwise.functions.numeric import is_number, number_from_text
 from stockwise.functions.text import known_customer, utrim
 from stockwise.sources.shipments import parse_export_timestamp
 
@@ -42,7 +42,7 @@ def _require(df: DataFrame, required: tuple[str, ...], what: str) -> None:
 
 def _number_or_zero(col: F.Column) -> F.Column:
     """Text read as a number; unreadable, NaN or negative values become 0."""
-    v = utrim(col).try_cast("double")
+    v = number_from_text(utrim(col))
     return F.when(is_number(v) & (v >= 0), v).otherwise(F.lit(0.0))
 
 

@@ -18,7 +18,10 @@ def read_key_lists(list_files: DataFrame) -> DataFrame:
     taken as text (numbers as their JSON text), trimmed of Unicode white
     space and dropped when empty.
     """
-    items = list_files.select(
+    # One array element means that nothing follows the payload's own value.
+    document = F.concat(F.lit("["), F.col("payload"), F.lit("]"))
+    valid = F.try_parse_json(document).isNotNull() & (F.json_array_length(document) == 1)
+    items = list_files.where(valid).select(
         "list_name", F.explode(F.from_json("payload", "array<string>")).alias("raw"))
     return (
         items.select("list_name", utrim("raw").alias("product"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockwise.functions.numeric import is_number, positive
+from stockwise.functions.numeric import is_number, number_from_text, positive
 from stockwise.functions.text import is_blank, known_customer, utrim
 
 SHIPMENT_COLUMNS = ("shipped_at", "barcode", "quantity", "customer_id")
@@ -127,7 +127,7 @@ def load_shipment_export(export: DataFrame) -> DataFrame:
     missing = [r for r in REQUIRED_ROLES if roles.get(r) is None]
     if missing:
         raise ValueError(f"shipment export lacks required columns: {', '.join(missing)}")
-    qty = utrim(F.col(roles["quantity"]).cast("string")).try_cast("double")
+    qty = number_from_text(utrim(F.col(roles["quantity"]).cast("string")))
     customer = (known_customer(F.col(roles["customer"]).cast("string"))
                 if roles.get("customer") else F.lit(None).cast("string"))
     return (

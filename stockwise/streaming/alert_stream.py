@@ -12,6 +12,7 @@ keyed streaming state with timeouts.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from stockwise.operators import alerts
 from stockwise.plans.alerting import run_alerts
 from stockwise.plans.common import Context, consumption
-from stockwise.session import new_output_path
+from stockwise.session import new_output_path, write_parquet
 from stockwise.sources.stock import current_stock
 from stockwise.streaming.versioned import VersionedTable, path_exists
 
@@ -35,62 +36,74 @@ class _SeenCounts(Context):
         self._memo["stock"] = current_stock(counts, as_of)
 
 
+def _advance(spark: SparkSession, data_dir: str, root: str, batch_id: int, complete: bool) -> None:
+    """Apply the count days seen but not yet applied, and commit the new state as ``batch_id``.
+
+    More counts of the newest day may still come, so it waits until a later day has arrived or
+    the input is ``complete``.  Runs write to folders of their own until the commit, so one that
+    was stopped is simply done again.
+    """
+    table = VersionedTable(spark, f"{root}/state")
+    version, last_day = table.latest()
+    seen = spark.read.parquet(f"{root}/counts/*")
+    days = sorted(row[0] for row in seen.select(F.to_date("counted_at").alias("day")).where("day is not null").distinct().collect())
+    due = [day for day in (days if complete else days[:-1]) if last_day is None or str(day) > last_day]
+    if not due:
+        table.mark(batch_id, version, last_day)
+        return
+    context = Context(spark, data_dir)
+    runs = f"{root}/runs/{uuid.uuid4().hex}"
+    # Models and demand as they stand when the counts arrive.
+    expected = write_parquet(consumption(context), f"{runs}/consumption")
+    state = (spark.read.schema(STATE_SCHEMA).parquet(version) if version
+             else alerts.state_from_table(context.t.alert_state))
+    for day in due:
+        as_of = f"{day + dt.timedelta(days=1)} 00:00:00"
+        state = run_alerts(_SeenCounts(spark, data_dir, as_of, seen), state, f"{runs}/day={day}", expected)
+    table.commit(batch_id, state, str(due[-1]))
+
+
 def start_alert_stream(spark: SparkSession, data_dir: str, root: str, trigger: dict | None = None,
                        file_glob: str = "stock_counts*.parquet", max_files_per_trigger: int | None = None):
-    """Start the stream over the stock-count files of ``data_dir`` matching ``file_glob``.
+    """Start the stream over the stock-count files, or folders of files, of ``data_dir`` matching ``file_glob``.
 
     ``trigger`` defaults to processing what is available, then stopping; use
-    ``interval_trigger()`` for a run every six hours.
+    ``interval_trigger()`` for a run every six hours.  The newest count day is
+    applied once a later one arrives, or by ``finish_alerts``.
     """
-    schema = spark.read.option("pathGlobFilter", file_glob).parquet(data_dir).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
+    source = f"{data_dir.rstrip('/')}/{file_glob}"
+    reader = spark.readStream.schema(spark.read.parquet(source).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    state_table = VersionedTable(spark, f"{root}/state")
-    counts_root = f"{root}/counts"
-    cons_path = f"{root}/consumption"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if state_table.committed(batch_id):
+        if VersionedTable(spark, f"{root}/state").committed(batch_id):
             return
-        batch.write.mode("overwrite").parquet(f"{counts_root}/batch_{batch_id:012d}")
-        seen = spark.read.schema(schema).parquet(f"{counts_root}/batch_*")
-        if not path_exists(spark, f"{cons_path}/_SUCCESS"):
-            consumption(Context(spark, data_dir)).write.mode("overwrite").parquet(cons_path)
-        cons = spark.read.parquet(cons_path)
-        version, last_day = state_table.latest()
-        if version is None:
-            state = alerts.state_from_table(Context(spark, data_dir).t.alert_state)
-        else:
-            state = spark.read.schema(STATE_SCHEMA).parquet(version)
-        days = sorted(r[0] for r in batch.select(F.to_date("counted_at").alias("d")).distinct().collect())
-        last = dt.date.fromisoformat(last_day) if last_day else None
-        applied = last
-        for day in days:
-            if last is not None and day <= last:
-                continue
-            as_of = f"{day + dt.timedelta(days=1)} 00:00:00"
-            ctx = _SeenCounts(spark, data_dir, as_of, seen)
-            state = run_alerts(ctx, state, f"{root}/runs/day={day}", cons)
-            applied = day
-        if applied == last:
-            state_table.mark(batch_id, version, last_day)
-        else:
-            state_table.commit(batch_id, state, str(applied))
-
-    return (reader.parquet(data_dir).writeStream.foreachBatch(apply)
+        # Counts of a repeated batch are equal rows, which change no product's latest count.
+        batch.write.parquet(f"{root}/counts/{uuid.uuid4().hex}")
+        _advance(spark, data_dir, root, batch_id, complete=False)
+
+    return (reader.parquet(source).writeStream.foreachBatch(apply)
             .option("checkpointLocation", f"{root}/checkpoint")
             .trigger(**(trigger or {"availableNow": True})).start())
 
 
+def finish_alerts(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
+    """Apply the newest count day too, once all its counts have arrived; returns the state."""
+    table = VersionedTable(spark, f"{root}/state")
+    if path_exists(spark, f"{root}/counts/*/_SUCCESS"):
+        _advance(spark, data_dir, root, table.newest_batch(), complete=True)
+    version, _ = table.latest()
+    if version is None:
+        return alerts.state_from_table(Context(spark, data_dir).t.alert_state)
+    return spark.read.schema(STATE_SCHEMA).parquet(version)
+
+
 def parts_alert_stream(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Run the alert stream over all arrived counts and return the final state."""
     root = root or new_output_path(spark, "alert_stream")
     start_alert_stream(spark, data_dir, root).awaitTermination()
-    version, _ = VersionedTable(spark, f"{root}/state").latest()
-    if version is None:
-        return alerts.state_from_table(Context(spark, data_dir).t.alert_state)
-    return spark.read.schema(STATE_SCHEMA).parquet(version)
+    return finish_alerts(spark, data_dir, root)
 
 
 def interval_trigger(minutes: int = 360) -> dict:

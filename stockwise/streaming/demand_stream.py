@@ -39,12 +39,12 @@ def merge_totals(table: DataFrame, totals: DataFrame) -> DataFrame:
 
 def start_demand_stream(spark: SparkSession, source_dir: str, root: str, trigger: dict | None = None,
                         file_glob: str = "shipment_rows*.parquet", max_files_per_trigger: int | None = None):
-    """Start the stream over the shipment files of ``source_dir`` matching ``file_glob``.
+    """Start the stream over the shipment files, or folders of files, of ``source_dir`` matching ``file_glob``.
 
     ``trigger`` defaults to processing what is available, then stopping.
     """
-    schema = spark.read.option("pathGlobFilter", file_glob).parquet(source_dir).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
+    source = f"{source_dir.rstrip('/')}/{file_glob}"
+    reader = spark.readStream.schema(spark.read.parquet(source).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     table = VersionedTable(spark, f"{root}/demand")
@@ -55,7 +55,7 @@ def start_demand_stream(spark: SparkSession, source_dir: str, root: str, trigger
         merged = merge_totals(table.read(DEMAND_SCHEMA), batch_totals(batch))
         table.commit(batch_id, merged)
 
-    return (reader.parquet(source_dir).writeStream.foreachBatch(merge)
+    return (reader.parquet(source).writeStream.foreachBatch(merge)
             .option("checkpointLocation", f"{root}/checkpoint")
             .trigger(**(trigger or {"availableNow": True})).start())
 

@@ -1,24 +1,26 @@
 """A table kept as numbered versions with commit markers, for exactly-once batch merges.
 
-``foreachBatch`` may re-run a micro-batch after a failure.  Each batch
-writes a new version folder and then a commit marker named by its batch
-id; a batch whose marker exists is skipped, so a replay changes nothing.
-Readers always take the version of the newest marker.
+``foreachBatch`` may re-run a micro-batch after a failure.  Each attempt at
+a batch writes a new version folder and then a commit marker named by its
+batch id.  A batch with a complete marker is skipped, so a replay changes
+nothing; what a stopped attempt left behind is never read.  Readers always
+take the version of the newest marker.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 COMMIT_SCHEMA = "batch_id long, version string, watermark string"
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+def path_exists(spark: SparkSession, pattern: str) -> bool:
+    """Whether any file or folder matches the pattern."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    return bool(path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path))
 
 
 class VersionedTable:
@@ -28,16 +30,22 @@ class VersionedTable:
         self.commits = f"{self.root}/_commits"
 
     def committed(self, batch_id: int) -> bool:
-        return path_exists(self.spark, f"{self.commits}/batch_{batch_id:012d}")
+        return path_exists(self.spark, f"{self.commits}/batch_{batch_id:012d}_*/_SUCCESS")
 
     def latest(self) -> tuple[str | None, str | None]:
         """(version path, watermark) of the newest commit, or (None, None)."""
-        if not path_exists(self.spark, self.commits):
+        if not path_exists(self.spark, f"{self.commits}/batch_*/_SUCCESS"):
             return None, None
         row = (self.spark.read.schema(COMMIT_SCHEMA).json(f"{self.commits}/batch_*")
-               .orderBy(F.desc("batch_id")).limit(1).collect())
+               .orderBy(F.desc("batch_id"), F.desc_nulls_last("watermark")).limit(1).collect())
         return (row[0]["version"], row[0]["watermark"]) if row else (None, None)
 
+    def newest_batch(self) -> int:
+        """The highest batch id committed; -1 before the first."""
+        if not path_exists(self.spark, f"{self.commits}/batch_*/_SUCCESS"):
+            return -1
+        return self.spark.read.schema(COMMIT_SCHEMA).json(f"{self.commits}/batch_*").agg(F.max("batch_id")).first()[0]
+
     def read(self, schema: str) -> DataFrame:
         version, _ = self.latest()
         if version is None:
@@ -46,11 +54,11 @@ class VersionedTable:
 
     def commit(self, batch_id: int, df: DataFrame, watermark: str | None = None) -> str:
         """Write ``df`` as the version of ``batch_id`` and then its commit marker."""
-        version = f"{self.root}/v_{batch_id:012d}"
-        df.write.mode("overwrite").parquet(version)
+        version = f"{self.root}/v_{batch_id:012d}_{uuid.uuid4().hex}"
+        df.write.parquet(version)
         self.mark(batch_id, version, watermark)
         return version
 
     def mark(self, batch_id: int, version: str | None, watermark: str | None) -> None:
         marker = self.spark.createDataFrame([(batch_id, version, watermark)], COMMIT_SCHEMA)
-        marker.coalesce(1).write.mode("overwrite").json(f"{self.commits}/batch_{batch_id:012d}")
+        marker.coalesce(1).write.json(f"{self.commits}/batch_{batch_id:012d}_{uuid.uuid4().hex}")

@@ -62,3 +62,18 @@ def test_sample_is_repeatable_and_exact_in_size(spark):
     b = sorted(r[0] for r in catalog.sample_products(valid.repartition(5), 7, 42).collect())
     assert a == b and len(set(a)) == 7
     assert len(catalog.sample_products(valid, 500, 42).collect()) == 50
+
+
+def test_key_lists_take_only_whole_json_arrays(spark):
+    # Made up for the test: fragments that a lenient parser would accept in part.
+    payloads = ['["a", 7]', '["b"] trailing', "['c']", '["d"]["e"]', "[NaN]", '{"f": 1}', None]
+    files = spark.createDataFrame([("weekly", p) for p in payloads], "list_name string, payload string")
+    assert {row["product"] for row in kl.read_key_lists(files).collect()} == {"a", "7"}
+
+
+def test_export_quantities_are_decimal_numbers(spark):
+    # Made up for the test: texts that a cast to double reads, but that are no quantities.
+    texts = ["12", " 7 ", "1e3", "12d", "0x1p3", "inf", "-3", ""]
+    export = spark.createDataFrame([("2024-01-02", "k", t, None) for t in texts],
+                                   "shipped_on string, barcode string, qty string, customer string")
+    assert [row["quantity"] for row in ship.load_shipment_export(export).collect()] == [12, 7, 1000, 0, 0, 0, 0, 0]

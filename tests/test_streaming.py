@@ -6,6 +6,7 @@ import datetime as dt
 import os
 import tempfile
 
+import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
@@ -33,8 +34,12 @@ def test_demand_stream_equals_monthly_demand_across_a_restart(spark):
              pc.and_(pc.greater_equal(loaded, cuts[0]), pc.less(loaded, cuts[1])),
              pc.greater_equal(loaded, cuts[1])]
     for part, mask in enumerate(masks):
-        pq.write_table(table.filter(mask), f"{work}/shipment_rows_{part}.parquet")
+        # Large tables are folders of files.
+        os.makedirs(f"{work}/shipment_rows_{part}.parquet")
+        pq.write_table(table.filter(mask), f"{work}/shipment_rows_{part}.parquet/part-0.parquet")
     root = tempfile.mkdtemp(prefix="stream-out-", dir="/tmp")
+    # A stop while a marker was being written leaves its folder unfinished.
+    os.makedirs(f"{root}/demand/_commits/batch_{0:012d}_unfinished/_temporary")
     first = demand_stream.start_demand_stream(spark, work, root, file_glob="shipment_rows_[01].parquet",
                                               max_files_per_trigger=1)
     first.awaitTermination()
@@ -58,13 +63,20 @@ def test_alert_stream_equals_runs_per_count_day(spark):
     counts = pq.read_table(f"{src}/stock_counts.parquet")
     at = counts.column("counted_at")
     first = pc.and_(pc.greater_equal(at, dt.datetime(2025, 12, 15)), pc.less(at, dt.datetime(2025, 12, 22)))
-    pq.write_table(counts.filter(first), f"{work}/stock_counts_a.parquet")
-    pq.write_table(counts.filter(pc.greater_equal(at, dt.datetime(2025, 12, 22))), f"{work}/stock_counts_b.parquet")
+    # The day in the middle comes in two files.
+    middle = counts.filter(pc.and_(pc.greater_equal(at, dt.datetime(2025, 12, 22)), pc.less(at, dt.datetime(2025, 12, 29))))
+    half = middle.num_rows // 2
+    parts = {"a": [counts.filter(first), middle.slice(0, half)],
+             "b": [middle.slice(half), counts.filter(pc.greater_equal(at, dt.datetime(2025, 12, 29)))]}
+    for name, tables in parts.items():
+        pq.write_table(pa.concat_tables(tables), f"{work}/stock_counts_{name}.parquet")
     late = spark.read.parquet(f"{src}/stock_counts.parquet").where(F.col("counted_at") >= "2025-12-15")
     root = tempfile.mkdtemp(prefix="alert-out-", dir="/tmp")
     alert_stream.start_alert_stream(spark, work, root, max_files_per_trigger=1).awaitTermination()
-    version, last_day = VersionedTable(spark, f"{root}/state").latest()
-    streamed = spark.read.parquet(version)
+    _, newest = VersionedTable(spark, f"{root}/state").latest()
+    assert newest == "2025-12-22", "the newest day waits for the rest of its counts"
+    streamed = alert_stream.finish_alerts(spark, work, root)
+    _, last_day = VersionedTable(spark, f"{root}/state").latest()
 
     days = sorted({r[0] for r in late.select(F.to_date("counted_at")).collect()})
     assert last_day == str(days[-1])
