@@ -73,7 +73,7 @@ class CachedEncoder:
 
 
 @lru_cache(maxsize=1)
-def _encoder(tokenizer_json: str) -> CachedEncoder:
+def shared_encoder(tokenizer_json: str) -> CachedEncoder:
     return CachedEncoder(tokenizer_json)
 
 
@@ -92,7 +92,7 @@ def token_pieces(docs: DataFrame, tokenizer_dir: str, with_ids: bool = False) ->
     columns = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", *["ids"] * with_ids]
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = _encoder(tokenizer_json)
+        encoder = shared_encoder(tokenizer_json)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"].array, batch["text"], strict=True):
