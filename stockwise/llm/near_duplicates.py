@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockwise.llm.common import corpus_table
@@ -25,6 +25,8 @@ SHINGLE_WORDS, SIMILARITY = 5, 0.8
 BANDS, BAND_ROWS = 24, 5
 # Members of a bucket that all others are compared with, before the rest is compared in pairs.
 LEADERS = 3
+# A shingle is scarce if at most so many of the texts still compared have it.
+SCARCE = 10
 
 
 def shingles(text: str | None) -> np.ndarray:
@@ -134,6 +136,64 @@ def connected_groups(links: DataFrame) -> DataFrame:
             return groups
 
 
+def _mixed(members: DataFrame) -> DataFrame:
+    """The members (band, group, other columns) of buckets that hold more than one group, with the largest group."""
+    sizes = members.groupBy("band", "group").agg(F.count("*").alias("n"))
+    largest = sizes.groupBy("band").agg(F.max_by("group", F.struct("n", "group")).alias("largest"), F.count("*").alias("groups"))
+    return members.join(largest.where("groups > 1").select("band", "largest"), "band")
+
+
+def _pairs_left(members: DataFrame, groups: DataFrame, signed: DataFrame, texts: DataFrame) -> DataFrame:
+    """Pairs (a, b) that may be linked although their buckets' leaders have not joined them, directly or through others.
+
+    Two texts share at most their common scarce shingles and all usual ones of the text that has
+    fewer.  Only pairs for which that sum allows a link are returned, so copies altered too much
+    are not compared with every member of a large group, and no link is lost.
+    """
+    save = lambda table, kind: write_parquet(table, new_output_path(members.sparkSession, kind))
+    placed = save(_mixed(members.join(groups, "doc_id", "left")
+                         .select("band", "doc_id", F.coalesce("group", "doc_id").alias("group"))), "split-buckets")
+    docs = placed.select("doc_id", "group").distinct()
+
+    @F.pandas_udf("array<long>")
+    def numbers(sets: pd.Series) -> pd.Series:
+        return sets.map(lambda own: np.frombuffer(own, np.int64))
+
+    single = save(texts.join(docs.select("doc_id").hint("merge"), "doc_id")
+                  .select("doc_id", F.explode(numbers("own")).alias("shingle")), "single-shingles")
+    counts = single.groupBy("shingle").agg(F.count("*").alias("n")).where(F.col("n") <= SCARCE)
+    scarce = save(single.join(counts, "shingle"), "scarce-shingles")
+    profiles = save(docs.join(texts.select("doc_id", (F.octet_length("own") / 8).cast("long").alias("size")), "doc_id")
+                    .join(scarce.groupBy("doc_id").agg(F.count("*").alias("scarce")), "doc_id", "left")
+                    .withColumn("usual", F.col("size") - F.coalesce("scarce", F.lit(0)))
+                    .join(signed.select("doc_id", "bands"), "doc_id").drop("scarce"), "profiles")
+
+    def sides(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        return rows.alias("x"), rows.alias("y")
+
+    def may_link(shared: Column, sizes: Column) -> Column:
+        return (1 + SIMILARITY) * shared >= SIMILARITY * sizes - 1e-6
+
+    usual, sizes = F.least("x.usual", "y.usual"), F.col("x.size") + F.col("y.size")
+    ends = (F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b"))
+    one, other = sides(scarce.where("n > 1").select("shingle", "doc_id").join(profiles.drop("bands"), "doc_id"))
+    by_scarce = (one.join(other, F.expr("x.shingle = y.shingle and x.doc_id < y.doc_id and x.group <> y.group"))
+                 .groupBy(*ends, sizes.alias("sizes"), usual.alias("usual"))
+                 .agg(F.count("*").alias("scarce"))
+                 .where(may_link(F.col("scarce") + F.col("usual"), F.col("sizes"))))
+    # Pairs that need no scarce shingle.  A bucket's largest group meets the others, never itself.
+    near = save(_mixed(placed.select("band", "doc_id")
+                       .join(profiles.where(F.col("usual") >= SIMILARITY * F.col("size") - 1e-6), "doc_id")), "usual-buckets")
+    one, other = sides(near)
+    by_usual = (one.where("group <> largest")
+                .join(other, F.expr("x.band = y.band and x.group <> y.group and (y.group = y.largest or x.doc_id < y.doc_id)")
+                      & may_link(usual, sizes)
+                      # Each pair in the first bucket that it shares.
+                      & F.expr("array_intersect(x.bands, y.bands)[0] = x.band"))
+                .select(*ends))
+    return by_scarce.select("a", "b").unionByName(by_usual).distinct()
+
+
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """Per row of ``docs`` (doc_id, text): doc_id and class_id, the smallest doc_id of its group.
 
@@ -167,15 +227,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
                  .select("doc_id", shingle_bytes("text").alias("own")).dropDuplicates(["doc_id"]), "shingles")
     links = save(_linked(led, texts), "links")
     groups = connected_groups(links)
-    # Pairs of a bucket that its leaders have not joined, directly or through others, are compared one by one.
-    placed = (members.where("n > 2").select("band", "doc_id").join(groups, "doc_id", "left")
-              .select("band", "doc_id", F.coalesce("group", "doc_id").alias("group")))
-    split = placed.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
-    placed = save(placed.join(split.select("band"), "band"), "split-buckets")
-    rest = (placed.select("band", F.col("doc_id").alias("a"), F.col("group").alias("one"))
-            .join(placed.select("band", F.col("doc_id").alias("b"), F.col("group").alias("other")), "band")
-            .where("one < other").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-            .join(led, ["a", "b"], "left_anti"))
+    rest = _pairs_left(members.where("n > 2").select("band", "doc_id"), groups, distinct, texts).join(led, ["a", "b"], "left_anti")
     more = save(_linked(rest, texts), "links")
     if not more.isEmpty():
         groups = connected_groups(links.unionByName(more))

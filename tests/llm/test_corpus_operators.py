@@ -31,17 +31,30 @@ def docs(spark):
     return spark.createDataFrame([(i, t, "en", [None, "a", "b"][i % 3], 0, 1) for i, t in enumerate(texts)], DOCS)
 
 
-def test_near_duplicates_equal_brute_force(docs):
-    sets = {}
+@pytest.fixture(scope="module")
+def altered(spark):
+    """Copies of one text altered a little to a lot, copies of such copies, and one long passage in other texts."""
+    draw = np.random.default_rng(11)
+    write = lambda n: ["".join(draw.choice(list("aeionrst"), 5)) for _ in range(n)]
+    alter = lambda words, n: ["x" + w if r * len(words) < n else w for w, r in zip(words, draw.random(len(words)), strict=True)]
+    base = write(200)
+    texts = [alter(base, n) for n in range(14) for _ in range(5)]
+    texts += [alter(draw.choice(np.array(texts[40:], object)), n) for n in range(1, 5) for _ in range(8)]
+    texts += [base[:n] for n in range(130, 200, 5)] + [base[:120] + write(n) for n in range(20, 60, 4)]
+    return spark.createDataFrame([(i, " ".join(t), "en", "a", 0, 1) for i, t in enumerate(texts)], DOCS)
+
+
+@pytest.mark.parametrize("table", ["docs", "altered"])
+def test_near_duplicates_equal_brute_force(table, request):
+    docs, sets = request.getfixturevalue(table), {}
     for r in docs.collect():
         words = (r["text"] or "").split()
         sets[r["doc_id"]] = {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
+    links = [(a, b) for a in sets for b in sets if sets[a] and len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])]
     group = {i: i for i in sets}
     for _ in sets:
-        for a in sets:
-            for b in sets:
-                if sets[a] and sets[b] and len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]):
-                    group[a] = group[b] = min(group[a], group[b])
+        for a, b in links:
+            group[a] = group[b] = min(group[a], group[b])
     assert dict(near_duplicates.near_duplicate_groups(docs).collect()) == group
     assert near_duplicates.near_duplicate_groups(docs.limit(0)).count() == 0
 
