@@ -229,9 +229,14 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     groups = connected_groups(links)
     rest = _pairs_left(members.where("n > 2").select("band", "doc_id"), groups, distinct, texts).join(led, ["a", "b"], "left_anti")
     more = save(_linked(rest, texts), "links")
-    if not more.isEmpty():
-        groups = connected_groups(links.unionByName(more))
     classes = distinct.join(groups, "doc_id", "left").select("content", F.coalesce("group", "doc_id").alias("class_id"))
+    if not more.isEmpty():
+        # Only groups are joined from here on: a link between members is one between their groups.
+        for end in ("a", "b"):
+            more = (more.join(groups.withColumnRenamed("doc_id", end), end, "left")
+                    .withColumn(end, F.coalesce("group", end)).drop("group"))
+        joined = connected_groups(more.where("a <> b")).withColumnRenamed("doc_id", "class_id")
+        classes = classes.join(joined, "class_id", "left").select("content", F.coalesce("group", "class_id").alias("class_id"))
     return signed.join(classes, "content", "left").select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
 
 
