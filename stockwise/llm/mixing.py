@@ -4,7 +4,9 @@ Every document of a source is due the same number of copies, mostly a fraction.
 Pivotal rounding pairs two fractions and moves words at random from one to the
 other until one is whole, which keeps both expectations and the sum.  Blocks of
 documents are rounded side by side; the one fraction that each block leaves
-goes up a reduction tree, so a source ends within a word of its target.
+goes up a reduction tree.  A source's last fraction becomes a whole copy with its
+own probability, so only whole texts are taken and a source ends within one
+document of its target.
 Everything is DataFrame functions.
 """
 
@@ -92,8 +94,8 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, seed: int =
     """Per row of ``docs`` (doc_id, source, text): doc_id, size, source_size, target, taken.
 
     ``size`` is the number of words (0 for a null text) and ``taken`` how many words the mix
-    takes: whole copies, except that one document of each source is taken in part, from its
-    start.  Rows without a source form a source of their own.  Repeated rows are mixed once each.
+    takes, always in whole copies.  Rows without a source form a source of their own.  Repeated
+    rows are mixed once each.
     The same input gives the same mix, whatever its partitioning.
     """
     spark = docs.sparkSession
@@ -118,11 +120,12 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, seed: int =
             break
         width = -(-width // BLOCK)
         units = level.select("source_no", F.floor(F.col("block") / BLOCK).alias("block"), F.col("rest").alias("unit"))
-    extra = level.select("source_no", "rest.doc_id", "rest.size", F.round(F.col("rest.part") * F.col("rest.size")).alias("extra"))
+    drawn = _uniform(F.col("rest.doc_id"), F.col("source_no"), F.lit(seed)) < F.col("rest.part")
+    extra = level.select("source_no", "rest.doc_id", "rest.size", drawn.cast("int").alias("copies"))
     for table in done:
-        extra = extra.unionByName(table.select("source_no", "doc_id", "size", (F.col("copies") * F.col("size")).alias("extra")))
+        extra = extra.unionByName(table)
     mixed = (extra.join(sources, "source_no")
-             .select("doc_id", "size", "source_size", "target", (F.floor(copies) * F.col("size") + F.col("extra")).alias("taken")))
+             .select("doc_id", "size", "source_size", "target", ((F.floor(copies) + F.col("copies")) * F.col("size")).alias("taken")))
     settled = due.where(~in_part).select("doc_id", "size", "source_size", "target", (F.col("whole") * F.col("size")).alias("taken"))
     return mixed.unionByName(settled).withColumn("taken", F.col("taken").cast("long"))
 
@@ -130,18 +133,14 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, seed: int =
 def take_documents(docs: DataFrame, mix: DataFrame) -> DataFrame:
     """The mix itself: a row of ``docs`` for each copy taken, with the same columns.
 
-    A copy taken in part keeps its first words.  Rows that share a doc_id count as one document,
-    which is taken as often as all of them together.
+    Rows that share a doc_id count as one document, which is taken as often as all of them together.
     """
-    amounts = mix.groupBy("doc_id").agg(F.sum("taken").alias("taken"), F.max("size").alias("size")).where("taken > 0")
-    rest = F.col("taken") % F.col("size")
-    copies = F.concat(F.array_repeat("size", F.expr("int(taken div size)")), F.when(rest > 0, F.array(rest)).otherwise(F.array()))
-    amounts = amounts.select(F.col("doc_id").alias("taken_id"), F.explode(copies).alias("words"), "size")
+    copies = F.sum(F.when(F.col("size") > 0, F.expr("taken div size")).otherwise(0)).cast("int")
+    amounts = mix.groupBy("doc_id").agg(copies.alias("copies")).where("copies > 0")
+    amounts = amounts.select(F.col("doc_id").alias("taken_id"), F.explode(F.array_repeat(F.lit(1), F.col("copies"))))
     own = F.struct(*(docs[c] for c in docs.columns)).alias("own")
-    words = F.slice(F.split("own.text", r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])"), 1, F.col("words").cast("int"))
-    text = F.when(F.col("words") < F.col("size"), F.array_join(words, "")).otherwise(F.col("own.text"))
     return (docs.dropDuplicates(["doc_id"]).select(own).join(amounts, F.col("own.doc_id") == F.col("taken_id"))
-            .select(*(text.alias(c) if c == "text" else F.col("own")[c].alias(c) for c in docs.columns)))
+            .select(*(F.col("own")[c].alias(c) for c in docs.columns)))
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

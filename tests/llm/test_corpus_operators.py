@@ -90,8 +90,9 @@ def test_mix_reaches_its_targets(spark):
     docs = spark.createDataFrame([*rows, (9000, None, "en", "a", 0, 1)], DOCS)
     mix = mixing.mix_sources(docs).toPandas()
     assert len(mix) == 1501 and (mix["taken"] <= 2 * mix["size"]).all()
-    by_source = mix.groupby("target").agg(size=("size", "sum"), taken=("taken", "sum"))
-    assert abs(by_source["taken"] - by_source.index).max() <= 1
+    by_source = mix.groupby("target").agg(size=("size", "sum"), taken=("taken", "sum"), longest=("size", "max"))
+    assert (abs(by_source["taken"] - by_source.index) < by_source["longest"]).all()
+    assert (mix["taken"] % mix["size"].clip(lower=1) == 0).all()
     assert abs(by_source.index.to_numpy().sum() - 1.5 * mix["size"].sum()) < 1e-6
     again = mixing.mix_sources(docs.repartition(7)).toPandas()
     assert again.sort_values("doc_id").reset_index(drop=True).equals(mix.sort_values("doc_id").reset_index(drop=True))
@@ -101,6 +102,16 @@ def test_mix_reaches_its_targets(spark):
     assert mixing.mix_sources(docs.limit(0)).count() == 0
 
 
+def test_small_sources_give_whole_texts(spark):
+    docs = spark.createDataFrame([(i, f"t{i} " + "w " * (i % 7), "en", f"site{i}", 0, 1) for i in range(600)], DOCS)
+    texts = {r["doc_id"]: r["text"] for r in docs.collect()}
+    taken = mixing.take_documents(docs, mixing.mix_sources(docs)).collect()
+    assert all(r["text"] == texts[r["doc_id"]] for r in taken)
+    # Fractions are drawn with their own probability, so all sources together come close to their targets.
+    words = sum(len(text.split()) for text in texts.values())
+    assert abs(sum(len(r["text"].split()) for r in taken) - 1.5 * words) < 0.05 * words
+
+
 def test_top_k_equals_brute_force(spark, monkeypatch):
     monkeypatch.setattr(top_k, "BLOCK", 16)
     draw = np.random.default_rng(2)
