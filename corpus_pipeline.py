@@ -16,11 +16,10 @@ from stockwise.session import new_output_path, ship_package, write_parquet
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Set ``lang`` to the language found; documents without any text in letters go."""
+    """Set ``lang`` to the language found, ``und`` if no row is labelled; documents without any text in letters go."""
     ship_package(spark)
     model = language_id.fit_languages(docs)
-    return docs.withColumn("lang", language_id.language_of(F.col("text"), *model)).where(
-        F.col("lang") != language_id.UNDETERMINED)
+    return docs.withColumn("lang", language_id.language_of(F.col("text"), *model)).where("lang is not null")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -130,11 +130,19 @@ def identify_languages(docs: DataFrame, languages: list[str], table: np.ndarray)
 
 
 def language_of(text: Column, languages: list[str], table: np.ndarray) -> Column:
-    """The main language of a text column, ``und`` where there is none to tell."""
+    """The main language of a text column; null for a text that is null or has no letter.
+
+    A model without languages gives ``und`` for every other text.
+    """
+    def name(text: str | None) -> str | None:
+        if not languages:
+            return None if trigram_counts(text) is None else UNDETERMINED
+        chosen = language_mixture(text, table)[1]
+        return languages[chosen[0]] if chosen else None
+
     @F.pandas_udf("string")
     def main_language(texts: pd.Series) -> pd.Series:
-        chosen = (language_mixture(text, table)[1] for text in texts)
-        return pd.Series([languages[own[0]] if own else UNDETERMINED for own in chosen], dtype=object)
+        return pd.Series([name(text) for text in texts], dtype=object)
 
     # Marked so that a filter on the result does not evaluate it a second time.
     return main_language.asNondeterministic()(text)

@@ -130,6 +130,13 @@ def test_top_k_equals_brute_force(spark, monkeypatch):
     assert top_k.top_k(top_k.quantise(table.limit(0)), "vec_id % 100 = 0").count() == 0
 
 
+def test_unlabelled_documents_keep_their_texts(spark):
+    texts = ["a plain text", "ein Text", "42 !?", "", None]
+    docs = spark.createDataFrame([(i, t, None, "a", 0, 1) for i, t in enumerate(texts)], DOCS)
+    kept = corpus_pipeline.identify_language(spark, docs, "").orderBy("doc_id").collect()
+    assert [(r["doc_id"], r["lang"]) for r in kept] == [(0, "und"), (1, "und")]
+
+
 def test_pipeline_stages_keep_the_columns(spark, docs):
     data_dir = os.path.join(new_output_path(spark, "test-corpus"))
     docs.write.parquet(f"{data_dir}/documents.parquet")
