@@ -29,7 +29,8 @@ DIGITS = re.compile(r"[0-9]++")
 DOTTED = re.compile(r"[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-LOGIN = re.compile(r"://([^\s/@:]{1,256}:[^\s/@]{1,256})@")
+# A slash ends each part, so no character is read for two schemes.  Digits before a query or fragment are a port.
+LOGIN = re.compile(r"://([^\s/@:]++:(?![0-9]{1,5}[?#])[^\s/@]++)@")
 ACCOUNT_CUES = ("account", "acct", "iban", "passport", "ssn")
 ACCOUNT = re.compile(r"(?: (?:no|No|number|nr|Nr)\b\.?)?[ :#=]{1,3}([A-Z]{0,4}[0-9]++(?:[ -]?(?:[A-Z]{4} ?)?[0-9]++)*)\b")
 
@@ -62,7 +63,7 @@ def find_spans(text: str | None) -> list[tuple[str, int, int]]:
 
     E-mail addresses, IPv4 addresses, payment cards (Luhn) and phone numbers are leftmost and
     non-overlapping within their kind.  Logins inside URLs and account numbers after a cue word
-    are added where they overlap none of those.
+    are added unless other items cover them whole; they may overlap those in part.
     """
     found: dict[str, list[tuple[int, int]]] = {kind: [] for kind in KINDS}
     if not text:
@@ -102,7 +103,7 @@ def find_spans(text: str | None) -> list[tuple[str, int, int]]:
         taken = bytearray(len(text))
         for kind in KINDS:
             if kind not in BASE_KINDS:
-                found[kind] = [(s, e) for s, e in found[kind] if not any(taken[s:e])]
+                found[kind] = [(s, e) for s, e in found[kind] if not all(taken[s:e])]
             for s, e in found[kind]:
                 taken[s:e] = b"1" * (e - s)
     return [(kind, s, e) for kind in KINDS for s, e in found[kind]]

@@ -65,6 +65,10 @@ def test_personal_data_equals_a_scan_by_patterns():
 def test_personal_data_is_redacted(spark, odd):
     text = "Write to jo@mail.example.com, IBAN: DE89370400440532013000 or ftp://me:secret@host/x."
     assert personal_data.redact(text) == "Write to <email>, IBAN: <account> or ftp://<login>@host/x."
+    # A password's end and a host with a dot look like an e-mail address.  These logins are made up for the test.
+    assert personal_data.redact("see https://admin:S3cr!t@db.example.com/x") == "see https://<login>/x"
+    assert personal_data.redact(f"https://me:{'k!' * 400}@host/x") == "https://<login>@host/x"
+    assert personal_data.redact("http://example.com:80?to=jo@example.com") == "http://example.com:80?to=<email>"
     assert {r["spans"] for r in personal_data.personal_spans(odd).collect()} == {""}
     assert odd.select(personal_data.redacted(odd["text"])).collect()[0][0] is None
 
