@@ -9,6 +9,7 @@ set against the length of the text.
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -28,6 +29,9 @@ FOLDS, HELD_OUT_FOLD = 5, 0
 LOOKALIKES = str.maketrans(
     "013457@$" "авеіјкмнорстухѕԁ" "αβεικνορτυχ",
     "oieastas" "abeijkmhopctyxsd" "abeikvoptux")
+# Digits that stand for letters only in a word with letters; elsewhere they part words.
+INNER_DIGITS = str.maketrans("2689", "zgbg")
+DIGITS_AND_SIGNS = re.compile(r"[0-9@$]++")
 # Everything else that is not a letter parts words.
 SEPARATORS = str.maketrans(dict.fromkeys("\t\n\r\v\f\u00a0\"!#%&'()*+,-./:;<=>?[\\]^_`{|}~2689«»“”’…", " "))
 FOLD = {**SEPARATORS, **LOOKALIKES}
@@ -46,9 +50,16 @@ class Lexicon(NamedTuple):
     threshold: float
 
 
+def _inner_letters(run: re.Match[str]) -> str:
+    """A run of digits and signs, with the digits of INNER_DIGITS as letters if it touches a letter."""
+    text, (start, end) = run.string, run.span()
+    touches = text[max(start - 1, 0):start].isalpha() or text[end:end + 1].isalpha()
+    return run[0].translate(INNER_DIGITS) if touches else run[0]
+
+
 def fold_text(text: str) -> str:
     """The text in plain lower-case letters, with a space at either end."""
-    return f" {text.lower().translate(FOLD)} "
+    return f" {DIGITS_AND_SIGNS.sub(_inner_letters, text.lower()).translate(FOLD)} "
 
 
 def _terms(text: str) -> set[str]:

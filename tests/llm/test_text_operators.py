@@ -105,9 +105,10 @@ def test_toxicity_is_learned_through_disguises(spark, odd):
     docs = spark.createDataFrame([(i, t, None, 0) for i, t in enumerate(texts)], DOCS)
     labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(200)], "doc_id long, toxic int")
     lexicon = toxicity.fit_lexicon(docs, labels, exceptions=("snark hunt",))
-    tests = ["a SNARK!", "a 5nаrk", "the snark hunt", "a river", ""]
+    tests = ["a SNARK!", "a 5nаrk", "the snark hunt", "a river", "", "a 8lorfin9 river"]
     found = toxicity.score_toxicity(spark.createDataFrame([(i, t, None, 0) for i, t in enumerate(tests)], DOCS), lexicon)
-    assert [r["predicted"] for r in found.orderBy("doc_id").collect()] == [1, 1, 0, 0, 0]
+    assert [r["predicted"] for r in found.orderBy("doc_id").collect()] == [1, 1, 0, 0, 0, 1]
+    assert toxicity.fold_text("8ad 2e6ra, 28 of 69").split() == ["bad", "zegra", "of"]
     assert {r["score"] for r in toxicity.score_toxicity(odd, lexicon).collect()} == {0.0}
     assert toxicity.fit_lexicon(docs, labels.limit(0)).weights == {}
 
