@@ -1,4 +1,4 @@
-"""Removing text that repeats, by prefix doubling over sampled positions.
+"""Removing text that repeats, by comparing windows around sampled anchors.
 
 Every byte covered by a string of 200 bytes that also starts elsewhere goes.
 Sorting all positions at growing prefix lengths would move each byte of the
