@@ -17,6 +17,11 @@ def corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") ->
     return read_table(spark, data_dir, name)
 
 
+def document_key() -> Column:
+    """The doc_id; for a row without one, a 64-bit hash of its text stands in."""
+    return F.coalesce("doc_id", F.xxhash64("text"))
+
+
 def fold_of(key: str, folds: int) -> Column:
     """The fold of a row: CRC-32 of its key as text, modulo the number of folds; -1 without a key."""
     return F.coalesce(F.pmod(F.crc32(F.col(key).cast("string")), F.lit(folds)), F.lit(-1)).cast("int")

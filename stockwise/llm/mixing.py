@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stockwise.llm.common import WORD, corpus_table
+from stockwise.llm.common import WORD, corpus_table, document_key
 from stockwise.session import new_output_path, write_parquet
 
 # Weights of the sources in code-point order, repeating.
@@ -95,12 +95,12 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, seed: int =
 
     ``size`` is the number of words (0 for a null text) and ``taken`` how many words the mix
     takes, always in whole copies.  Rows without a source form a source of their own.  Repeated
-    rows are mixed once each.
+    rows are mixed once each.  For a row without a doc_id, a hash of its text stands in.
     The same input gives the same mix, whatever its partitioning.
     """
     spark = docs.sparkSession
     save = lambda table, kind: write_parquet(table, new_output_path(spark, kind))
-    sizes = save(docs.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
+    sizes = save(docs.select(document_key().alias("doc_id"), "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
                              .alias("size")), "mix-sizes")
     sources = save(source_targets(sizes, weights), "mix-sources")
     copies = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
@@ -133,14 +133,15 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, seed: int =
 def take_documents(docs: DataFrame, mix: DataFrame) -> DataFrame:
     """The mix itself: a row of ``docs`` for each copy taken, with the same columns.
 
-    Rows that share a doc_id count as one document, which is taken as often as all of them together.
+    Rows that share a doc_id, or have none and the same text, count as one document, which is
+    taken as often as all of them together.
     """
     copies = F.sum(F.when(F.col("size") > 0, F.expr("taken div size")).otherwise(0)).cast("int")
     amounts = mix.groupBy("doc_id").agg(copies.alias("copies")).where("copies > 0")
     amounts = amounts.select(F.col("doc_id").alias("taken_id"), F.explode(F.array_repeat(F.lit(1), F.col("copies"))))
     own = F.struct(*(docs[c] for c in docs.columns)).alias("own")
-    return (docs.dropDuplicates(["doc_id"]).select(own).join(amounts, F.col("own.doc_id") == F.col("taken_id"))
-            .select(*(F.col("own")[c].alias(c) for c in docs.columns)))
+    return (docs.select(document_key().alias("taken_id"), own).dropDuplicates(["taken_id"]).join(amounts, "taken_id")
+            .select("own.*"))
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

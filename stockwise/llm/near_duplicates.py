@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockwise.llm.common import corpus_table
+from stockwise.llm.common import corpus_table, document_key
 from stockwise.llm.hashing import RangeHasher, mix
 from stockwise.session import new_output_path, write_parquet
 
@@ -80,7 +80,7 @@ def dart_signature(elements: np.ndarray, weights: np.ndarray | None = None, size
 
 
 def _signatures(docs: DataFrame) -> DataFrame:
-    """Per row: doc_id, content (a 128-bit hash of the words; null without words), bands."""
+    """Per row: doc_id, no_id, content (a 128-bit hash of the words; null without words), bands."""
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
@@ -94,9 +94,10 @@ def _signatures(docs: DataFrame) -> DataFrame:
                     rows.append((None, None))
             signed = pd.DataFrame(rows, columns=["content", "bands"])
             signed.insert(0, "doc_id", batch["doc_id"].array)
+            signed.insert(1, "no_id", batch["no_id"].array)
             yield signed
 
-    return docs.select("doc_id", "text").mapInPandas(sign, "doc_id long, content binary, bands array<long>")
+    return docs.select("doc_id", "no_id", "text").mapInPandas(sign, "doc_id long, no_id boolean, content binary, bands array<long>")
 
 
 def _linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -194,18 +195,17 @@ def _pairs_left(members: DataFrame, groups: DataFrame, signed: DataFrame, texts:
     return by_scarce.select("a", "b").unionByName(by_usual).distinct()
 
 
-def near_duplicate_groups(docs: DataFrame) -> DataFrame:
-    """Per row of ``docs`` (doc_id, text): doc_id and class_id, the smallest doc_id of its group.
+def _grouped(docs: DataFrame) -> DataFrame:
+    """Per row of ``docs``: doc_id and class_id, each with a flag (no_id, class_no_id) if it is a stand-in.
 
-    Groups are the connected parts of the links between texts whose shingle sets have a Jaccard
-    similarity of 0.8 or more.  Copies are compared once.  A document without words is alone.
-    Repeated rows each get their result; other columns are ignored.
+    A stand-in names a group only if none of its documents has a doc_id.
     """
     save = lambda table, kind: write_parquet(table, new_output_path(docs.sparkSession, kind))
+    docs = docs.select(document_key().alias("doc_id"), F.col("doc_id").isNull().alias("no_id"), "text")
     signed = save(_signatures(docs), "signatures")
-    # One document stands for all copies of a text.
+    # One document stands for all copies of a text, one with a doc_id if there is any.
     distinct = save(signed.where("content is not null").groupBy("content")
-                    .agg(F.min(F.struct("doc_id", "bands")).alias("first")).select("content", "first.*"), "distinct-texts")
+                    .agg(F.min(F.struct("no_id", "doc_id", "bands")).alias("first")).select("content", "first.*"), "distinct-texts")
     buckets = distinct.select("doc_id", F.explode("bands").alias("band"))
     shared = buckets.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
     met = save(buckets.join(shared, "band"), "buckets")
@@ -237,13 +237,38 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
                     .withColumn(end, F.coalesce("group", end)).drop("group"))
         joined = connected_groups(more.where("a <> b")).withColumnRenamed("doc_id", "class_id")
         classes = classes.join(joined, "class_id", "left").select("content", F.coalesce("group", "class_id").alias("class_id"))
-    return signed.join(classes, "content", "left").select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
+    classes = classes.withColumn("class_no_id", F.lit(False))
+    if not distinct.where("no_id").isEmpty():
+        # A stand-in may be smaller than the doc_ids of its group.
+        members = save(classes.select("content", "class_id").join(distinct.select("content", "doc_id", "no_id"), "content"), "classes")
+        names = members.groupBy("class_id").agg(F.min(F.struct("no_id", "doc_id")).alias("name"))
+        classes = members.join(names, "class_id").select(
+            "content", F.col("name.doc_id").alias("class_id"), F.col("name.no_id").alias("class_no_id"))
+    return signed.join(classes, "content", "left").select(
+        "doc_id", "no_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("class_no_id", "no_id").alias("class_no_id"))
+
+
+def near_duplicate_groups(docs: DataFrame) -> DataFrame:
+    """Per row of ``docs`` (doc_id, text): doc_id and class_id, the smallest doc_id of its group.
+
+    Groups are the connected parts of the links between texts whose shingle sets have a Jaccard
+    similarity of 0.8 or more.  Copies are compared once.  A document without words is alone.
+    Rows without a doc_id are compared like all others; class_id is null if no document of the
+    group has one.  Repeated rows each get their result; other columns are ignored.
+    """
+    return _grouped(docs).select(F.when(~F.col("no_id"), F.col("doc_id")).alias("doc_id"),
+                                 F.when(~F.col("class_no_id"), F.col("class_id")).alias("class_id"))
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """One document of each group, the one with the smallest doc_id; rows that share it count as one."""
-    first = near_duplicate_groups(docs).where("doc_id = class_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"])
+    """One document of each group, the one with the smallest doc_id; rows that share it count as one.
+
+    A group without any doc_id keeps one document too.  Rows without a doc_id count as one if
+    they have the same text.
+    """
+    first = _grouped(docs).where("doc_id = class_id").select(F.col("doc_id").alias("key")).distinct()
+    own = F.struct(*(docs[c] for c in docs.columns)).alias("own")
+    return docs.select(document_key().alias("key"), own).join(first, "key", "left_semi").dropDuplicates(["key"]).select("own.*")
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,6 +59,23 @@ def test_near_duplicates_equal_brute_force(table, request):
     assert near_duplicates.near_duplicate_groups(docs.limit(0)).count() == 0
 
 
+def test_documents_without_an_id_are_grouped_and_kept(spark):
+    write = lambda k: " ".join(f"w{k}x{i}" for i in range(60))
+    rows = [(7, write(0)), (None, write(0)), (5, write(0) + " end"), (None, write(0) + " stop"), (None, write(1)),
+            (None, write(2)), (None, write(2) + " end"), (9, write(3)), (None, None)]
+    docs = spark.createDataFrame([(i, t, "en", "a", 0, 1) for i, t in rows], DOCS)
+    groups = Counter(tuple(r) for r in near_duplicates.near_duplicate_groups(docs).collect())
+    assert groups == {(7, 5): 1, (5, 5): 1, (None, 5): 2, (None, None): 4, (9, 9): 1}
+    kept = near_duplicates.drop_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    found = [(r["doc_id"], (r["text"] or "").split(" ")[0]) for r in kept.collect()]
+    assert sorted(found, key=str) == sorted([(5, "w0x0"), (None, "w1x0"), (None, "w2x0"), (9, "w3x0"), (None, "")], key=str)
+    mix = mixing.mix_sources(docs)
+    assert mix.count() == len(rows)
+    taken = mixing.take_documents(docs, mix).collect()
+    assert sum(len(r["text"].split()) for r in taken) == mix.agg({"taken": "sum"}).first()[0]
+
+
 def test_dart_signatures_estimate_weighted_similarity():
     elements = np.arange(1, 61, dtype=np.uint64)
     light, heavy = np.full(60, 1.5), np.where(elements > 30, 3.0, 1.5)
