@@ -14,6 +14,7 @@ import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from unicodedata import normalize
 
 import numpy as np
 import pandas as pd
@@ -55,9 +56,10 @@ class CachedEncoder:
         """The same ids, by way of the remembered words."""
         if MARK in text:
             return self.direct(text)
-        # Fewer words to remember; the tokenizer lowers letters too, but this one regardless of its place.
-        if "Σ" not in text:
-            text = text.lower()
+        # Fewer words to remember; the tokenizer composes and lowers letters too, but this letter regardless
+        # of its place, and only after it has looked for special tokens such as <|endoftext|>.
+        if "Σ" not in text and "<|" not in text:
+            text = normalize("NFC", text).lower()
         words = text.encode().split()
         new = list(set(words).difference(self.words))
         if new:

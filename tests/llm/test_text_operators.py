@@ -7,9 +7,11 @@ from __future__ import annotations
 
 import os
 import re
+import zlib
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from stockwise.llm import language_id, packing, personal_data, quality, toxicity
 from stockwise.llm.common import WORD
@@ -131,6 +133,21 @@ def test_packing_is_gapless(spark, odd):
     assert packing.pack_documents(docs.limit(0), os.environ["TOKENIZER_DIR"]).count() == 0
 
 
+def test_pieces_equal_a_direct_encoding(spark, odd):
+    texts = ["word Word " * 5000, "<|ENDOFTEXT|> é", "\u1fbc\u0301", "x"]
+    docs = odd.unionByName(spark.createDataFrame([(10 + i, t, None, 0) for i, t in enumerate(texts)], DOCS))
+    folder = os.environ["TOKENIZER_DIR"]
+    tokenizer = Tokenizer.from_file(os.path.join(folder, packing.TOKENIZER_FILE))
+    want = []
+    for row in docs.collect():
+        ids = np.array([*tokenizer.encode(row["text"] or "", add_special_tokens=False).ids, packing.END_OF_DOCUMENT], "<u4")
+        cuts = range(0, len(ids), packing.SEQUENCE_TOKENS)
+        pieces = [ids[i:i + packing.SEQUENCE_TOKENS] for i in cuts]
+        want += [(row["doc_id"], i, len(p), zlib.crc32(p.tobytes()), len(ids), p.tobytes()) for i, p in zip(cuts, pieces, strict=True)]
+    found = packing.pack_documents(docs, folder, with_ids=True)
+    assert sorted((*r[:5], bytes(r["ids"])) for r in found.collect()) == sorted(want)
+
+
 def test_words_are_split_at_ascii_white_space_only():
     text = "a b\x1cc d\x0be"
     assert len(re.findall(WORD, text)) == len(text.encode().split()) == 3
