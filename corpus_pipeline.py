@@ -40,9 +40,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Tokenise the mix and pack it into training sequences."""
+    """Tokenise the mix and pack it into training sequences; the result holds their token ids."""
     ship_package(spark)
-    return packing.pack_documents(docs)
+    return packing.pack_documents(docs, with_ids=True)
 
 
 STAGES = [
