@@ -14,7 +14,7 @@ import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
-from unicodedata import normalize
+from unicodedata import is_normalized, normalize
 
 import numpy as np
 import pandas as pd
@@ -59,7 +59,9 @@ class CachedEncoder:
         # Fewer words to remember; the tokenizer composes and lowers letters too, but this letter regardless
         # of its place, and only after it has looked for special tokens such as <|endoftext|>.
         if "Σ" not in text and "<|" not in text:
-            text = normalize("NFC", text).lower()
+            lowered = normalize("NFC", text).lower()
+            # A lowered letter may take up an accent that the capital could not; the tokenizer doesn't compose again.
+            text = lowered if is_normalized("NFC", lowered) else text
         words = text.encode().split()
         new = list(set(words).difference(self.words))
         if new:
