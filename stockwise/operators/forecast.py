@@ -4,13 +4,13 @@ Step t+1 needs the prediction of step t, which no window can express.  Each
 product is therefore reduced to one row holding its recent history (at
 most 53 weeks or 13 months, enough for every lag), its model and the
 calendar features of its future periods (computed in the JVM).  One
-Arrow-batched ``mapInPandas`` pass then runs the short recursion per row.
-Row size is bounded by the horizon, never by the data volume.
+``mapInPandas`` pass then advances all products of a batch together, one
+step at a time.  Row size is bounded by the horizon, never by the data volume.
 """
 
 from __future__ import annotations
 
-import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -20,15 +20,17 @@ from pyspark.sql import functions as F
 from stockwise.feature_sets import CUSTOMER_FEATURES, MONTHLY_LAGS, MONTHLY_WINDOWS, WEEKLY_LAGS, WEEKLY_WINDOWS
 from stockwise.functions import calendar as cal
 from stockwise.functions.metrics import accuracy_aggregates
+from stockwise.operators.features import VECTOR_NAMES
+from stockwise.operators.scoring import MODEL_COLUMNS, Models, linear_rows, padded
 from stockwise.operators.series import TAIL_MONTHS, TAIL_WEEKS
 
 # Calendar features handed to the recursion, in this order.
 CALENDAR_NAMES = ("week", "year", "week_sin", "week_cos", "month", "month_sin", "month_cos",
                   "holiday_days", "work_days", "is_may", "is_june", "is_nov", "is_dec")
 
-FORECAST_SCHEMA = "product string, mode string, step int, ds date, yhat double"
-TREES_TYPE = ("array<struct<feature:array<int>,threshold:array<double>,left:array<int>,"
-              "right:array<int>,value:array<double>>>")
+FORECAST_SCHEMA = "product string, mode string, model_id long, step int, ds date, yhat double"
+# Values of a customer feature that its next value averages.
+CUSTOMER_SPAN = 4
 
 
 def steps_for(mode: Column, months: int) -> Column:
@@ -65,7 +67,7 @@ def forecast_inputs(series: DataFrame, models: DataFrame, months: int = 6,
                     customer: DataFrame | None = None) -> DataFrame:
     """One row per (product, model): recent history, model and future calendar.
 
-    ``models`` has product, mode, intercept, coef, feature_cols, use_log1p.
+    ``models`` are rows of ``scoring``; a product may have several.
     """
     w_desc = Window.partitionBy("product").orderBy(F.desc("ds"))
     keep = F.when(F.col("mode") == "weekly", F.lit(TAIL_WEEKS)).otherwise(F.lit(TAIL_MONTHS))
@@ -85,89 +87,76 @@ def forecast_inputs(series: DataFrame, models: DataFrame, months: int = 6,
     )
     hist = hist.withColumn("hist", F.col("_h.y"))
     for c in cust_cols:
-        hist = hist.withColumn(c, F.slice(F.col(f"_h.{c}"), -4, 4))
+        hist = hist.withColumn(c, F.slice(F.col(f"_h.{c}"), F.greatest(F.size("_h") - (CUSTOMER_SPAN - 1), F.lit(1)), CUSTOMER_SPAN))
     for c in CUSTOMER_FEATURES:
         if c not in cust_cols:
             hist = hist.withColumn(c, F.lit(None).cast("array<double>"))
     joined = hist.drop("_h").join(models, ["product", "mode"])
     fut_ds, fut_cal = _future_calendar(F.col("last_ds"), F.col("mode"), steps_for(F.col("mode"), months))
-    # Tree ensembles (models fitted by this package) travel with their rows when present.
-    tree_cols = [F.col("base"), F.col("trees")] if "trees" in models.columns else [
-        F.lit(None).cast("double").alias("base"), F.lit(None).cast(TREES_TYPE).alias("trees")]
-    return joined.select(
-        "product", "mode", F.col("n").cast("long").alias("n"), "hist",
-        fut_ds.alias("fut_ds"), fut_cal.alias("fut_cal"),
-        F.col("intercept").cast("double").alias("intercept"), "coef", "feature_cols",
-        F.coalesce("use_log1p", F.lit(False)).alias("use_log1p"),
-        *CUSTOMER_FEATURES, *tree_cols,
-    )
+    return joined.select("product", "mode", F.col("n").cast("long").alias("n"), "hist", fut_ds.alias("fut_ds"),
+                         F.flatten(fut_cal).alias("fut_cal"), *CUSTOMER_FEATURES, *MODEL_COLUMNS)
+
 
+def forecast_together(rows: pd.DataFrame, weekly: bool) -> np.ndarray:
+    """Forecasts of all rows of ``forecast_inputs`` of one mode, a column per step.
 
-def _finite(v: float) -> float:
-    return v if v is not None and math.isfinite(v) else 0.0
-
-
-def recursive_forecast(row) -> list[tuple]:
-    """Forecast one product step by step; each prediction becomes the next step's history."""
-    weekly = row["mode"] == "weekly"
-    lags = WEEKLY_LAGS if weekly else MONTHLY_LAGS
-    windows = WEEKLY_WINDOWS if weekly else MONTHLY_WINDOWS
-    ext = [float(v) for v in row["hist"]]
-    names = list(row["feature_cols"])
-    ensemble = None
-    if row.get("trees") is not None:
-        from stockwise.operators.training import trees_from_rows
-        ensemble = trees_from_rows(row["base"], row["trees"])
-        coef = np.zeros(len(names))
-    else:
-        coef = np.asarray(row["coef"], dtype=float)
-        k = min(len(names), len(coef))
-        names, coef = names[:k], coef[:k]
-    cust = {c: [float(v) for v in (row[c] if row[c] is not None else [])] for c in CUSTOMER_FEATURES}
-    out = []
-    for i, (ds, cal_values) in enumerate(zip(row["fut_ds"], row["fut_cal"])):
-        if not ext:
-            break
-        f = dict(zip(CALENDAR_NAMES, (float(v) for v in cal_values)))
-        for lag in lags:
-            f[f"lag_{lag}"] = ext[-lag] if len(ext) >= lag else 0.0
-        stand_in = ext[-1]
-        for w in windows:
-            frame = np.asarray(ext[-(w - 1):] + [stand_in])
-            f[f"rolling_mean_{w}"] = float(frame.mean())
-            f[f"rolling_std_{w}"] = float(frame.std())
-        f["period_index"] = float(row["n"] + i)
-        for c in CUSTOMER_FEATURES:
-            hist = cust[c]
-            v = float(np.mean(hist[-4:])) if hist else 0.0
-            f[c] = v
-            hist.append(v)
-        x = np.array([_finite(f.get(n, 0.0)) for n in names])
-        if ensemble is not None:
-            r = float(ensemble.predict(x[None, :])[0])
-        else:
-            r = float(row["intercept"]) + float(coef @ x)
-        p = float(np.expm1(r)) if row["use_log1p"] else r
-        p = 0.0 if math.isnan(p) else max(p, 0.0)
-        ext.append(p)
-        out.append((row["product"], row["mode"], i + 1, ds, p))
+    Each prediction becomes the next step's history.
+    """
+    models = Models(rows)
+    steps = len(rows["fut_ds"].iloc[0])
+    calendar = np.stack(list(rows["fut_cal"])).reshape(len(rows), steps, len(CALENDAR_NAMES))
+    lengths = rows["hist"].str.len().to_numpy()
+    # Newest values first, so that periods before a series are the zeros behind it.
+    past = padded([h[::-1] for h in rows["hist"]], TAIL_WEEKS)
+    customers = {c: padded([None if h is None else h[::-1] for h in rows[c]], CUSTOMER_SPAN) for c in CUSTOMER_FEATURES}
+    known = {c: np.array([0 if h is None else len(h) for h in rows[c]]) for c in CUSTOMER_FEATURES}
+    place = {name: i for i, name in enumerate(VECTOR_NAMES)}
+    values = np.zeros((len(rows), len(VECTOR_NAMES)))
+    out = np.zeros((len(rows), steps))
+    for step in range(steps):
+        values[:, [place[name] for name in CALENDAR_NAMES]] = calendar[:, step]
+        for lag in WEEKLY_LAGS if weekly else MONTHLY_LAGS:
+            values[:, place[f"lag_{lag}"]] = past[:, lag - 1]
+        for window in WEEKLY_WINDOWS if weekly else MONTHLY_WINDOWS:
+            # The newest value stands in for the unknown one.
+            frame = past[:, [0, *range(window - 1)]]
+            inside = np.arange(window) <= lengths[:, None] + step
+            size = inside.sum(axis=1)
+            mean = frame.sum(axis=1) / size
+            spread = np.where(inside, frame - mean[:, None], 0.0)
+            values[:, place[f"rolling_mean_{window}"]] = mean
+            values[:, place[f"rolling_std_{window}"]] = np.sqrt((spread ** 2).sum(axis=1) / size)
+        values[:, place["period_index"]] = rows["n"] + step
+        for name, recent in customers.items():
+            size = np.minimum(known[name] + step * (known[name] > 0), CUSTOMER_SPAN)
+            values[:, place[name]] = mean = recent.sum(axis=1) / np.maximum(size, 1)
+            customers[name] = np.column_stack([mean, recent[:, :-1]])
+        out[:, step] = models.predict(values)
+        past = np.column_stack([out[:, step], past[:, :-1]])
     return out
 
 
-def _forecast_batches(batches):
-    for pdf in batches:
-        rows = []
-        with np.errstate(all="ignore"):
-            for rec in pdf.to_dict("records"):
-                rows.extend(recursive_forecast(rec))
-        yield pd.DataFrame(rows, columns=["product", "mode", "step", "ds", "yhat"])
+def _forecast_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        for mode, rows in batch.groupby("mode"):
+            with np.errstate(all="ignore"):
+                yhat = forecast_together(rows, mode == "weekly")
+            steps = yhat.shape[1]
+            yield pd.DataFrame({
+                **{c: np.repeat(rows[c].array, steps) for c in ("product", "mode", "model_id")},
+                "step": np.tile(np.arange(1, steps + 1), len(rows)), "ds": np.concatenate(list(rows["fut_ds"])), "yhat": yhat.ravel()})
 
 
-def linear_forecast(inputs: DataFrame) -> DataFrame:
-    """Run the recursion for every product row of ``forecast_inputs``."""
+def recursive_forecasts(inputs: DataFrame) -> DataFrame:
+    """Forecasts of every row of ``forecast_inputs``: product, mode, model_id, step, ds and yhat."""
     return inputs.mapInPandas(_forecast_batches, FORECAST_SCHEMA)
 
 
+def linear_forecast(series: DataFrame, models: DataFrame, months: int = 6, customer: DataFrame | None = None) -> DataFrame:
+    """Recursive forecasts from stored linear models: product, mode, step, ds and yhat."""
+    return recursive_forecasts(forecast_inputs(series, linear_rows(models), months, customer)).drop("model_id")
+
+
 def trend_forecast(series: DataFrame, models: DataFrame, months: int = 6) -> DataFrame:
     """Trend models read as a line over the period index: yhat = max(0, a + b * index).
 

@@ -104,11 +104,9 @@ def forecasts(ctx: Context, products: DataFrame | None = None, months: int = 6)
     from stockwise.operators import forecast as fc
     products = ctx.assigned if products is None else products
     ridge = models_of(ctx, "ridge", products)
-    if "trees" in ctx.current_models.columns:
-        ridge = ridge.unionByName(models_of(ctx, "boosted", products))
     trend = models_of(ctx, "trend", products)
     s = ctx.series.join(products.select("product", "mode"), ["product", "mode"], "left_semi")
-    linear = fc.linear_forecast(fc.forecast_inputs(s, ridge, months, customer_inputs(ctx, ridge, s)))
+    linear = fc.linear_forecast(s, ridge, months, customer_inputs(ctx, ridge, s))
     lines = fc.trend_forecast(s, trend, months).drop("period_index")
     return linear.unionByName(lines)
 

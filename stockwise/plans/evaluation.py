@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockwise.operators import catalog as cat
-from stockwise.operators import customers
+from stockwise.operators import champions, customers, scoring
 from stockwise.operators import evaluation as ev
 from stockwise.operators import training as tr
 from stockwise.operators.catalog import with_mode
-from stockwise.plans.common import Context, uses_customer_features
+from stockwise.plans.common import Context, customer_inputs, uses_customer_features
 from stockwise.plans.training import _run_training
 from stockwise.session import new_output_path, write_parquet
+from stockwise.sources import model_store
 
 log = logging.getLogger(__name__)
 
@@ -64,7 +65,6 @@ def evaluation_run(ctx: Context, selection: str = "top", n: int = 20, seed: int
         missing = selected.join(models_before, ["product", "mode"], "left_anti")
         run_dir, _ = _run_training(ctx.spark, ctx, missing, budget, None)
         store = ctx.spark.read.parquet(f"{run_dir}/model_store")
-        from stockwise.sources import model_store
         models = model_store.model_defaults(model_store.current_models(store)).withColumnRenamed(
             "barcode", "product")
     split, results = backtest_results(
@@ -95,3 +95,23 @@ def evaluation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def best_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best-forecast products of the default evaluation run, failures apart."""
     return ev.best_forecasts(evaluation_run(Context(spark, data_dir)))
+
+
+def champion_models(spark: SparkSession, data_dir: str, requested: int = 12) -> DataFrame:
+    """The stored model version, of any kind, that forecasts each active product's recent demand best."""
+    ctx = Context(spark, data_dir)
+    products = ctx.assigned.select("product", "mode")
+    linear = ctx.t.saved_models.withColumnRenamed("barcode", "product").join(products, ["product", "mode"], "left_semi")
+    # A trend model is a line over the period index, whatever its log flag says.
+    is_trend = F.col("learner") == "trend"
+    linear = model_store.model_defaults(linear).withColumns({
+        "feature_cols": F.when(is_trend, F.array(F.lit("period_index"))).otherwise(F.col("feature_cols")),
+        "use_log1p": F.col("use_log1p") & ~is_trend})
+    trees = model_store.ensemble_versions(ctx.t.saved_ensembles).join(products, ["product", "mode"], "left_semi")
+    trees = trees.withColumn("learner", F.lit("boosted"))
+    versions = scoring.linear_rows(linear).unionByName(scoring.ensemble_rows(trees, ctx.t.saved_trees))
+    about = linear.select("model_id", "learner", "trained_at").unionByName(trees.select("model_id", "learner", "trained_at"))
+    series = ctx.active_series
+    named = linear.select("feature_cols").unionByName(trees.select("feature_cols"))
+    inputs = champions.recent_inputs(series, tr.backtest_split(series, requested), customer_inputs(ctx, named, series))
+    return champions.champions(champions.score_versions(inputs, versions.join(about, "model_id")))

@@ -8,14 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockwise import AS_OF_DEFAULT
-from stockwise.operators import bom, depletion, features
+from stockwise.operators import bom, depletion, features, scoring
 from stockwise.operators import forecast as fc
 from stockwise.operators.catalog import with_mode
 from stockwise.plans.common import Context, consumption, customer_inputs, models_of
 from stockwise.session import new_output_path, write_parquet
+from stockwise.sources.model_store import latest_ensembles
+from stockwise.sources.stock import load_bom_parts
 
 log = logging.getLogger(__name__)
-from stockwise.sources.stock import load_bom_parts
 
 
 def future_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,7 +24,17 @@ def future_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     ctx = Context(spark, data_dir)
     ridge = models_of(ctx, "ridge")
     s = ctx.series.join(ridge.select("product", "mode"), ["product", "mode"], "left_semi")
-    return fc.linear_forecast(fc.forecast_inputs(s, ridge, 6, customer_inputs(ctx, ridge, s)))
+    return fc.linear_forecast(s, ridge, 6, customer_inputs(ctx, ridge, s))
+
+
+def boosted_forecast(spark: SparkSession, data_dir: str, months: int = 6) -> DataFrame:
+    """Recursive forecasts from each active product's latest stored tree ensemble."""
+    ctx = Context(spark, data_dir)
+    models = latest_ensembles(ctx.t.saved_ensembles).join(ctx.assigned.select("product", "mode"), ["product", "mode"], "left_semi")
+    s = ctx.series.join(models.select("product", "mode"), ["product", "mode"], "left_semi")
+    rows = scoring.ensemble_rows(models, ctx.t.saved_trees)
+    inputs = fc.forecast_inputs(s, rows, months, customer_inputs(ctx, models, s))
+    return fc.recursive_forecasts(inputs).select("product", "mode", "model_id", "step", "ds", "yhat")
 
 
 def trend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,6 +19,8 @@ TABLE_NAMES = (
     "list_files",
     "saved_models",
     "alert_state",
+    "saved_ensembles",
+    "saved_trees",
 )
 
 

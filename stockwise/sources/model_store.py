@@ -38,26 +38,44 @@ def _names(names) -> F.Column:
     return F.array(*[F.lit(n) for n in names])
 
 
-def model_defaults(models: DataFrame) -> DataFrame:
-    """Fill missing metadata: the feature list from the coefficient count, a false log flag.
+def inferred_features(mode: F.Column, n: F.Column) -> F.Column:
+    """The feature list of a model that names none, from how many features it has.
 
-    Weekly: 23 coefficients -> weekly features, 27 -> plus the customer
-    features.  Monthly: 17 -> monthly, 15 -> the older set, 21 -> plus the
-    customer features.  Any other count gets the mode's standard order.
+    Weekly: 23 -> weekly features, 27 -> plus the customer features.  Monthly: 17 -> monthly, 15 -> the
+    older set, 21 -> plus the customer features.  Any other count gets the mode's standard order.
     """
-    n = F.size("coef")
     weekly = F.when(n == 27, _names(WEEKLY_FEATURES + CUSTOMER_FEATURES)).otherwise(_names(WEEKLY_FEATURES))
     monthly = (F.when(n == 15, _names(MONTHLY_FEATURES_OLD))
                .when(n == 21, _names(MONTHLY_FEATURES + CUSTOMER_FEATURES))
                .otherwise(_names(MONTHLY_FEATURES)))
-    inferred = F.when(F.col("mode") == "weekly", weekly).otherwise(monthly)
+    return F.when(mode == "weekly", weekly).otherwise(monthly)
+
+
+def model_defaults(models: DataFrame) -> DataFrame:
+    """Fill missing metadata: the feature list from the coefficient count, a false log flag."""
     return models.withColumns({
         "defaulted": F.col("feature_cols").isNull() | F.col("use_log1p").isNull(),
-        "feature_cols": F.coalesce(F.col("feature_cols"), inferred),
+        "feature_cols": F.coalesce(F.col("feature_cols"), inferred_features(F.col("mode"), F.size("coef"))),
         "use_log1p": F.coalesce(F.col("use_log1p"), F.lit(False)),
     })
 
 
+def ensemble_versions(saved_ensembles: DataFrame) -> DataFrame:
+    """All stored tree ensembles, keyed by product, with missing metadata filled in."""
+    return saved_ensembles.withColumnRenamed("barcode", "product").withColumns({
+        "feature_cols": F.coalesce(F.col("feature_cols"), inferred_features(F.col("mode"), F.col("n_features"))),
+        "use_log1p": F.coalesce(F.col("use_log1p"), F.lit(False)),
+    })
+
+
+def latest_ensembles(saved_ensembles: DataFrame) -> DataFrame:
+    """The ensemble of every product and mode trained last; of several, the one with the larger model_id."""
+    versions = ensemble_versions(saved_ensembles)
+    others = [c for c in versions.columns if c not in ("product", "mode")]
+    latest = F.max_by(F.struct(*others), F.struct("trained_at", "model_id")).alias("m")
+    return versions.groupBy("product", "mode").agg(latest).select("product", "mode", "m.*")
+
+
 def list_models(saved_models: DataFrame, mode: str | None = None) -> DataFrame:
     """Distinct products with at least one saved model (in ``mode`` if given)."""
     df = saved_models if mode is None else saved_models.where(F.col("mode") == mode)

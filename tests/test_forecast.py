@@ -104,15 +104,40 @@ def test_future_forecast_matches_step_by_step_recomputation(spark):
                 assert p1 == pytest.approx(p2, rel=1e-9, abs=1e-9), (product, s1)
 
 
-def test_half_of_last_value_model_forecasts_halving_steps():
-    row = {"product": "p", "mode": "monthly", "hist": [10.0, 80.0], "n": 2,
-           "fut_ds": [dt.date(2024, 1, 31), dt.date(2024, 2, 29), dt.date(2024, 3, 31)],
-           "fut_cal": [[0.0] * len(fc.CALENDAR_NAMES)] * 3,
-           "intercept": 0.0, "coef": [0.5], "feature_cols": ["lag_1"], "use_log1p": False,
-           **{c: None for c in fc.CUSTOMER_FEATURES}}
-    out = fc.recursive_forecast(row)
-    assert [round(r[4], 9) for r in out] == [40.0, 20.0, 10.0]
-    assert sum(r[4] for r in out) == 70.0
+def _series(spark, mode, values, product="p"):
+    first = dt.date(2024, 1, 7) if mode == "weekly" else None
+    label = lambda i: first + dt.timedelta(days=7 * i) if first else _month_end(2024 + i // 12, i % 12 + 1)
+    return spark.createDataFrame([(product, mode, label(i), float(y)) for i, y in enumerate(values)],
+                                 "product string, mode string, ds date, y double")
+
+
+def _model(spark, mode, names, coef, intercept=0.0, use_log1p=False):
+    return spark.createDataFrame([("p", mode, 1, names, intercept, coef, use_log1p)], "product string, mode string, model_id long, "
+                                 "feature_cols array<string>, intercept double, coef array<double>, use_log1p boolean")
+
+
+def test_half_of_last_value_model_forecasts_halving_steps(spark):
+    out = fc.linear_forecast(_series(spark, "monthly", [10, 80]), _model(spark, "monthly", ["lag_1"], [0.5]), 3).collect()
+    assert [round(r["yhat"], 9) for r in sorted(out, key=lambda r: r["step"])] == [40.0, 20.0, 10.0]
+
+
+def test_smoothing_model_on_a_short_history(spark):
+    out = fc.linear_forecast(_series(spark, "monthly", [10, 20, 60]), _model(spark, "monthly", ["rolling_mean_3"], [1.0]), 3).collect()
+    assert [round(r["yhat"], 4) for r in sorted(out, key=lambda r: r["step"])] == [46.6667, 51.1111, 49.6296]
+    one = fc.linear_forecast(_series(spark, "weekly", [8]), _model(spark, "weekly", ["rolling_mean_8", "rolling_std_8"], [0.5, 9.0]), 1)
+    # Frames: 8 8; then 8 4 4; and so on.
+    assert round(one.where("step = 1").first()["yhat"], 9) == 4.0
+    assert round(one.where("step = 2").first()["yhat"], 6) == round(16 / 6 + 9 * np.std([8, 4, 4]), 6)
+
+
+def test_customer_features_of_short_series_average_what_there_is(spark):
+    series = _series(spark, "monthly", [5, 5, 5])
+    stats = {c: 0.0 for c in fc.CUSTOMER_FEATURES}
+    customer = series.select("product", "mode", "ds", *[F.lit(v).alias(c) for c, v in stats.items()]).withColumn(
+        "cust_unique", F.month("ds").cast("double"))
+    out = fc.linear_forecast(series, _model(spark, "monthly", ["cust_unique"], [1.0]), 3, customer).collect()
+    first, second = 2.0, 2.0
+    assert [round(r["yhat"], 9) for r in sorted(out, key=lambda r: r["step"])] == [first, second, (2 + 3 + 2 + 2) / 4]
 
 
 def test_consumption_prefix_law_and_no_model_zero(spark):
