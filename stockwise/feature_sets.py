@@ -2,7 +2,6 @@
 
 WEEKLY_LAGS = (1, 2, 3, 4, 6, 8, 12, 26, 52)
 MONTHLY_LAGS = (1, 2, 3, 6, 12)
-ALL_LAGS = WEEKLY_LAGS  # the monthly lags are a subset
 WEEKLY_WINDOWS = (4, 8)
 MONTHLY_WINDOWS = (3,)
 
@@ -31,20 +30,3 @@ CUSTOMER_FEATURES = ("cust_unique", "cust_top_share", "cust_unique_roll", "cust_
 
 def features_for(mode: str) -> tuple[str, ...]:
     return WEEKLY_FEATURES if mode == "weekly" else MONTHLY_FEATURES
-
-
-def lags_for(mode: str) -> tuple[int, ...]:
-    return WEEKLY_LAGS if mode == "weekly" else MONTHLY_LAGS
-
-
-def windows_for(mode: str) -> tuple[int, ...]:
-    return WEEKLY_WINDOWS if mode == "weekly" else MONTHLY_WINDOWS
-
-
-def default_feature_list(mode: str, n_coef: int) -> tuple[str, ...]:
-    """The feature list a model with ``n_coef`` coefficients was trained on."""
-    if mode == "weekly":
-        options = {23: WEEKLY_FEATURES, 27: WEEKLY_FEATURES + CUSTOMER_FEATURES}
-        return options.get(n_coef, WEEKLY_FEATURES)
-    options = {17: MONTHLY_FEATURES, 15: MONTHLY_FEATURES_OLD, 21: MONTHLY_FEATURES + CUSTOMER_FEATURES}
-    return options.get(n_coef, MONTHLY_FEATURES)

@@ -16,6 +16,10 @@ from stockwise.functions.numeric import round_half_away
 
 RESTOCK_EPSILON = 1e-9
 REMINDER_1_DAYS, REMINDER_2_DAYS = 30, 180
+STATE_SCHEMA = ("product string, part_name string, last_supply double, first_notified_at timestamp_ntz, "
+                "month1_sent boolean, month6_sent boolean")
+OUTBOX_SCHEMA = ("run_at timestamp_ntz, product string, part_name string, on_hand double, part_stock double, supply double, "
+                 "days_6m double, days_1m double, level string, mode string, notice string")
 STATE_COLUMNS = ("product", "part_name", "last_supply", "first_notified_at", "month1_sent", "month6_sent")
 
 

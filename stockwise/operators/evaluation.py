@@ -33,7 +33,7 @@ def backtest_inputs(series: DataFrame, split: DataFrame, models: DataFrame,
     """One row per product with a valid split: training and prediction matrices.
 
     ``models`` holds current models (product, mode, learner, feature_cols,
-    use_log1p); products without one use default boosting on the mode's
+    use_log1p); products without one are fitted by ridge on the mode's
     standard feature list.
     """
     idx = F.row_number().over(Window.partitionBy("product").orderBy("ds")) - 1
@@ -94,7 +94,7 @@ def _prepare(rec):
     t = int(rec["n_test"])
     y = np.asarray(rec["y"], dtype=float)
     train_end = len(y) - t
-    learner = rec["learner"] or "boosted"
+    learner = rec["learner"] or "ridge"
     if rec["learner"] is not None:
         use_log = bool(rec["m_log"]) if rec["m_log"] is not None else False
     else:
@@ -124,46 +124,24 @@ def _error_row(rec, exc):
     return [(rec["product"], rec["mode"], None, None, None, None, f"{type(exc).__name__}: {exc}")]
 
 
-def _backtest_records(records):
-    """Fit and score every record; boosted fits of a mode are grown together."""
-    out, boosted = [], []
-    for rec in records:
-        try:
-            job = _prepare(rec)
-            if job["learner"] in ("ridge", "trend"):
-                out += _rows_of(job, _linear_raw(job))
-            else:
-                boosted.append(job)
-        except Exception as exc:
-            out += _error_row(rec, exc)
-    for mode in ("weekly", "monthly"):
-        jobs = [j for j in boosted if j["rec"]["mode"] == mode]
-        if not jobs:
-            continue
-        try:
-            _, _, preds = L.boost_fit_many([j["Xt"][: j["train_end"]] for j in jobs], [j["target"] for j in jobs],
-                                           L.default_params(mode), seed=42,
-                                           evals=[j["Xp"][j["train_end"]:] for j in jobs], keep_models=False)
-            pos = 0
-            for j in jobs:
-                n_test = len(j["y"]) - j["train_end"]
-                out += _rows_of(j, preds[pos:pos + n_test])
-                pos += n_test
-        except Exception as exc:
-            for j in jobs:
-                out += _error_row(j["rec"], exc)
-    return out
-
-
-BACKTEST_SCHEMA = ("product string, mode string, ds date, actual double, yhat double, "
-                   "use_log1p boolean, error string")
+BACKTEST_COLUMNS = ("product", "mode", "ds", "actual", "yhat", "use_log1p", "error")
+BACKTEST_SCHEMA = "product string, mode string, ds date, actual double, yhat double, use_log1p boolean, error string"
+# Products turned into Python objects at a time.
+CHUNK = 64
 
 
 def _backtest_batches(batches):
     with np.errstate(all="ignore"):
-        for pdf in batches:
-            yield pd.DataFrame(_backtest_records(pdf.to_dict("records")),
-                               columns=["product", "mode", "ds", "actual", "yhat", "use_log1p", "error"])
+        for batch in batches:
+            for at in range(0, len(batch), CHUNK):
+                rows = []
+                for rec in batch.iloc[at:at + CHUNK].to_dict("records"):
+                    try:
+                        job = _prepare(rec)
+                        rows += _rows_of(job, _linear_raw(job))
+                    except Exception as exc:
+                        rows += _error_row(rec, exc)
+                yield pd.DataFrame(rows, columns=BACKTEST_COLUMNS)
 
 
 def run_backtests(inputs: DataFrame) -> DataFrame:

@@ -1,24 +1,7 @@
-"""Per-series learners run inside grouped Spark tasks.
-
-Each call fits one short series (at most a few hundred rows), so these are
-small NumPy routines; Spark distributes the series across tasks.
-
-* Ridge: penalty on the coefficients only, unpenalised intercept, no
-  scaling: beta = (Xc'Xc + alpha I)^-1 Xc'yc on centred data.
-* Boosted trees for squared error, after Chen and Guestrin, "XGBoost: A
-  Scalable Tree Boosting System" (KDD 2016): second-order leaf weights
-  with L1 (alpha) and L2 (lambda) terms, a minimum child weight, a minimum
-  split gain (gamma), row subsampling and per-tree column subsampling.
-  Split search uses per-feature histograms whose bins are the feature's
-  distinct values, so it is exact for series of this size.  Results are
-  repeatable for a seed; they are not meant to match any other library's
-  numbers.
-"""
+"""Ridge regression of one series: a penalty on the coefficients only, an unpenalised intercept, no scaling."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
-
 import numpy as np
 
 
@@ -31,460 +14,3 @@ def ridge_fit(X: np.ndarray, y: np.ndarray, alpha: float = 1.0) -> tuple[float,
     A = Xc.T @ Xc + alpha * np.eye(X.shape[1])
     coef = np.linalg.solve(A, Xc.T @ yc)
     return y_mean - float(x_mean @ coef), coef
-
-
-@dataclass
-class BoostParams:
-    n_trees: int = 300
-    max_depth: int = 4
-    learning_rate: float = 0.05
-    subsample: float = 0.9
-    colsample: float = 0.8
-    min_child_weight: float = 3.0
-    reg_alpha: float = 0.0
-    reg_lambda: float = 1.0
-    gamma: float = 0.0
-
-
-def default_params(mode: str) -> BoostParams:
-    """Default settings: 300 trees and min child weight 3 weekly, 250 and 2 monthly."""
-    if mode == "weekly":
-        return BoostParams(n_trees=300, min_child_weight=3.0)
-    return BoostParams(n_trees=250, min_child_weight=2.0)
-
-
-@dataclass
-class Tree:
-    """A fitted tree as flat arrays; node 0 is the root, leaves have feature -1."""
-    feature: np.ndarray
-    threshold: np.ndarray
-    left: np.ndarray
-    right: np.ndarray
-    value: np.ndarray
-
-
-@dataclass
-class Ensemble:
-    base: float
-    trees: list[Tree] = field(default_factory=list)
-
-    def predict(self, X: np.ndarray, n_trees: int | None = None) -> np.ndarray:
-        out = np.full(X.shape[0], self.base)
-        for tree in self.trees[:n_trees]:
-            out += predict_tree(tree, X)
-        return out
-
-
-def predict_tree(tree: Tree, X: np.ndarray) -> np.ndarray:
-    node = np.zeros(X.shape[0], dtype=np.int64)
-    while True:
-        f = tree.feature[node]
-        inner = f >= 0
-        if not inner.any():
-            return tree.value[node]
-        rows = np.nonzero(inner)[0]
-        go_left = X[rows, f[rows]] <= tree.threshold[node[rows]]
-        node[rows] = np.where(go_left, tree.left[node[rows]], tree.right[node[rows]])
-
-
-def _l1(G: np.ndarray, alpha: float) -> np.ndarray:
-    """Soft-threshold gradient sums by the L1 term (identity when alpha is 0)."""
-    if alpha == 0.0:
-        return G
-    return np.sign(G) * np.maximum(np.abs(G) - alpha, 0.0)
-
-
-class _Binned:
-    """Per-feature ranks of the distinct values, computed once per design matrix."""
-
-    def __init__(self, X: np.ndarray):
-        n, F = X.shape
-        self.n_features = F
-        self.values = []
-        bins = np.empty((n, F), dtype=np.int64)
-        for f in range(F):
-            uniq, inv = np.unique(X[:, f], return_inverse=True)
-            self.values.append(uniq)
-            bins[:, f] = inv
-        self.bins = bins
-        self.n_bins = max(len(v) for v in self.values) if F else 1
-        self.n_unique = np.array([len(v) for v in self.values])
-        # Threshold between bin b and b+1: the midpoint of the two values.
-        thr = np.full((F, self.n_bins), np.inf)
-        for f, v in enumerate(self.values):
-            if len(v) > 1:
-                thr[f, : len(v) - 1] = (v[:-1] + v[1:]) / 2.0
-        self.thresholds = thr
-
-
-def _grow_tree(binned: _Binned, X: np.ndarray, grad: np.ndarray, sampled: np.ndarray,
-               features: np.ndarray, p: BoostParams) -> Tree:
-    F, B = binned.n_features, binned.n_bins
-    feat_ok = np.zeros(F, dtype=bool)
-    feat_ok[features] = True
-    split_ok = feat_ok[:, None] & (np.arange(B)[None, :] < (binned.n_unique - 1)[:, None])
-    feat_range = np.arange(F)[None, :]
-
-    feature, threshold, left, right, value = [-1], [0.0], [-1], [-1], [0.0]
-    node_of_row = np.where(sampled, 0, -1)
-    frontier = [0]
-    lam, alpha = p.reg_lambda, p.reg_alpha
-    for _depth in range(p.max_depth + 1):
-        if not frontier:
-            break
-        slot = np.full(len(feature), -1)
-        slot[frontier] = np.arange(len(frontier))
-        rows = np.nonzero(node_of_row >= 0)[0]
-        rows = rows[slot[node_of_row[rows]] >= 0]
-        k = len(frontier)
-        s = slot[node_of_row[rows]]
-        G = np.bincount(s, weights=grad[rows], minlength=k)
-        H = np.bincount(s, minlength=k).astype(float)
-        leaf_w = -_l1(G, alpha) / (H + lam)
-        for i, nd in enumerate(frontier):
-            value[nd] = leaf_w[i]
-        if _depth == p.max_depth:
-            break
-        idx = (s[:, None] * F + feat_range) * B + binned.bins[rows]
-        size = k * F * B
-        flat_idx = idx.ravel()
-        GL = np.bincount(flat_idx, weights=np.repeat(grad[rows], F), minlength=size).reshape(k, F, B)
-        HL = np.bincount(flat_idx, minlength=size).reshape(k, F, B)
-        np.cumsum(GL, axis=2, out=GL)
-        HL = np.cumsum(HL, axis=2).astype(float)
-        HR = H[:, None, None] - HL
-        valid = split_ok[None, :, :] & (HL >= p.min_child_weight) & (HR >= p.min_child_weight)
-        if not valid.any():
-            break
-        GR = G[:, None, None] - GL
-        TL, TR = _l1(GL, alpha), _l1(GR, alpha)
-        gain = TL * TL / (HL + lam) + TR * TR / (HR + lam)
-        gain -= (_l1(G, alpha) ** 2 / (H + lam))[:, None, None]
-        gain *= 0.5
-        gain -= p.gamma
-        gain[~valid] = -np.inf
-        flat = gain.reshape(k, -1)
-        best = flat.argmax(axis=1)
-        best_gain = flat[np.arange(k), best]
-        next_frontier = []
-        for i, nd in enumerate(frontier):
-            if not np.isfinite(best_gain[i]) or best_gain[i] <= 0.0:
-                continue
-            f, b = divmod(int(best[i]), B)
-            thr = binned.thresholds[f, b]
-            li, ri = len(feature), len(feature) + 1
-            feature[nd], threshold[nd], left[nd], right[nd] = f, thr, li, ri
-            feature += [-1, -1]
-            threshold += [0.0, 0.0]
-            left += [-1, -1]
-            right += [-1, -1]
-            value += [0.0, 0.0]
-            members = rows[s == i]
-            go_left = X[members, f] <= thr
-            node_of_row[members[go_left]] = li
-            node_of_row[members[~go_left]] = ri
-            next_frontier += [li, ri]
-        frontier = next_frontier
-    return Tree(np.array(feature), np.array(threshold), np.array(left), np.array(right), np.array(value))
-
-
-def boost_fit(X: np.ndarray, y: np.ndarray, p: BoostParams, seed: int = 42,
-              X_valid: np.ndarray | None = None, y_valid: np.ndarray | None = None,
-              patience: int = 20) -> tuple[Ensemble, int]:
-    """Fit a boosted ensemble; with validation rows, stop after ``patience`` rounds without gain.
-
-    Returns the ensemble (trimmed to the best round when validating) and the
-    number of trees kept.
-    """
-    rng = np.random.default_rng(seed)
-    n, F = X.shape
-    base = float(y.mean()) if n else 0.0
-    model = Ensemble(base)
-    pred = np.full(n, base)
-    binned = _Binned(X)
-    n_cols = max(1, int(round(p.colsample * F)))
-    validating = X_valid is not None and y_valid is not None and len(y_valid) > 0
-    vpred = np.full(len(y_valid), base) if validating else None
-    best_rmse, best_round, since = np.inf, 0, 0
-    for t in range(p.n_trees):
-        grad = pred - y
-        sampled = rng.random(n) < p.subsample if p.subsample < 1.0 else np.ones(n, dtype=bool)
-        if not sampled.any():
-            sampled[rng.integers(n)] = True
-        features = np.sort(rng.choice(F, size=n_cols, replace=False))
-        tree = _grow_tree(binned, X, grad, sampled, features, p)
-        tree.value = tree.value * p.learning_rate
-        model.trees.append(tree)
-        pred += predict_tree(tree, X)
-        if validating:
-            vpred += predict_tree(tree, X_valid)
-            rmse = float(np.sqrt(np.mean((vpred - y_valid) ** 2)))
-            if rmse < best_rmse - 1e-12:
-                best_rmse, best_round, since = rmse, t + 1, 0
-            else:
-                since += 1
-                if since >= patience:
-                    break
-    if validating:
-        model.trees = model.trees[:best_round]
-    return model, len(model.trees)
-
-
-def rmse(pred: np.ndarray, y: np.ndarray) -> float:
-    return float(np.sqrt(np.mean((pred - y) ** 2))) if len(y) else float("nan")
-
-
-# Search space of the random hyper-parameter search, the same for both modes.
-SEARCH_SPACE = {
-    "n_trees": (200, 300, 500, 800, 1200),
-    "max_depth": (2, 3, 4, 5, 6, 7, 8),
-    "learning_rate": (0.01, 0.02, 0.03, 0.05, 0.07, 0.1),
-    "subsample": (0.6, 0.7, 0.8, 0.9, 1.0),
-    "colsample": (0.5, 0.6, 0.7, 0.8, 1.0),
-    "min_child_weight": (1, 2, 3, 5, 7, 10),
-    "reg_alpha": (0, 0.01, 0.1, 0.5, 1, 2),
-    "reg_lambda": (0.3, 0.5, 1, 2, 5),
-    "gamma": (0, 0.1, 0.3, 0.5, 1),
-}
-
-
-def draw_candidates(budget: int, seed: int = 42) -> list[BoostParams]:
-    """``budget`` settings drawn uniformly and independently from the search space."""
-    rng = np.random.default_rng(seed)
-    out = []
-    for _ in range(budget):
-        values = {k: v[int(rng.integers(len(v)))] for k, v in SEARCH_SPACE.items()}
-        out.append(BoostParams(**{k: (int(v) if k in ("n_trees", "max_depth") else float(v))
-                                  for k, v in values.items()}))
-    return out
-
-
-def expanding_folds(n: int, mode: str) -> list[tuple[int, int]]:
-    """(train_end, test_end) of each expanding-window fold: k = min(4, max(2, n // d))."""
-    d = 20 if mode == "weekly" else 12
-    k = min(4, max(2, n // d))
-    s = n // (k + 1)
-    if s == 0:
-        return []
-    return [(n - (k - j) * s, n - (k - j) * s + s) for j in range(k)]
-
-
-def _compact(feature: np.ndarray, threshold: np.ndarray, value: np.ndarray) -> Tree:
-    """A heap-layout tree (children of i at 2i+1, 2i+2) renumbered to its reachable nodes."""
-    m = len(feature)
-    reachable = np.zeros(m, dtype=bool)
-    reachable[0] = True
-    for i in range(m):
-        if reachable[i] and feature[i] >= 0 and 2 * i + 2 < m:
-            reachable[2 * i + 1] = reachable[2 * i + 2] = True
-    ids = np.nonzero(reachable)[0]
-    new_id = np.full(m, -1)
-    new_id[ids] = np.arange(len(ids))
-    inner = feature[ids] >= 0
-    left = np.where(inner, new_id[np.minimum(2 * ids + 1, m - 1)], -1)
-    right = np.where(inner, new_id[np.minimum(2 * ids + 2, m - 1)], -1)
-    return Tree(feature[ids].astype(np.int64), np.where(inner, threshold[ids], 0.0), left.astype(np.int64),
-                right.astype(np.int64), np.where(inner, 0.0, value[ids]))
-
-
-# Datasets grown together: at most GROUP_SIZE, and at most GROUP_ROWS rows once every member is
-# padded to the longest one, which bounds per-level histogram memory and padding waste.
-GROUP_SIZE = 32
-GROUP_ROWS = 1200
-
-
-def _groups(sizes: np.ndarray) -> list[np.ndarray]:
-    """Indices of datasets grouped by similar length (shortest first)."""
-    order = np.argsort(sizes, kind="stable")
-    groups, current = [], []
-    for i in order:
-        longest = max([sizes[j] for j in current] + [sizes[i]])
-        if current and (len(current) >= GROUP_SIZE or (len(current) + 1) * longest > GROUP_ROWS):
-            groups.append(np.array(current))
-            current = []
-        current.append(i)
-    if current:
-        groups.append(np.array(current))
-    return groups
-
-
-def boost_fit_many(Xs: list[np.ndarray], ys: list[np.ndarray], p: BoostParams, seed: int = 42,
-                   evals: list[np.ndarray] | None = None, eval_ys: list[np.ndarray] | None = None,
-                   patience: int | None = None, keep_models: bool = True):
-    """Fit one ensemble per dataset, growing the trees of all datasets together.
-
-    All datasets share the settings ``p`` and the feature count.  Each
-    dataset draws from its own generator seeded with ``seed``, so its model
-    is the same as fitting it alone.  With ``evals`` the predictions on
-    those rows are tracked; with ``patience`` as well, each dataset keeps
-    its trees up to its best evaluation round.  Returns
-    ``(models or None, kept_rounds, eval_predictions or None)``.
-    """
-    sizes_all = np.array([len(y) for y in ys])
-    groups = _groups(sizes_all)
-    if len(groups) > 1:
-        models = [None] * len(Xs)
-        kept = np.zeros(len(Xs), dtype=np.int64)
-        eval_parts = [None] * len(Xs)
-        for g in groups:
-            m, k, e = _fit_group([Xs[i] for i in g], [ys[i] for i in g], p, seed,
-                                 [evals[i] for i in g] if evals is not None else None,
-                                 [eval_ys[i] for i in g] if eval_ys is not None else None, patience, keep_models)
-            kept[g] = k
-            pos = 0
-            for j, i in enumerate(g):
-                if m is not None:
-                    models[i] = m[j]
-                if e is not None:
-                    n_e = len(evals[i])
-                    eval_parts[i] = e[pos:pos + n_e]
-                    pos += n_e
-        preds = np.concatenate(eval_parts) if evals is not None else None
-        return (models if keep_models else None), kept, preds
-    return _fit_group(Xs, ys, p, seed, evals, eval_ys, patience, keep_models)
-
-
-def _fit_group(Xs, ys, p, seed, evals, eval_ys, patience, keep_models):
-    D = len(Xs)
-    F = Xs[0].shape[1]
-    sizes = np.array([len(y) for y in ys])
-    X = np.vstack(Xs)
-    y = np.concatenate(ys)
-    row_ds = np.repeat(np.arange(D), sizes)
-    n_unique = np.zeros((D, F), dtype=np.int64)
-    binned = [_Binned(Xd) for Xd in Xs]
-    B = max(b.n_bins for b in binned)
-    bins = np.vstack([b.bins for b in binned])
-    thresholds = np.full((D, F, B), np.inf)
-    for d, b in enumerate(binned):
-        n_unique[d] = b.n_unique
-        thresholds[d, :, : b.n_bins] = b.thresholds
-    base = np.array([float(yd.mean()) if len(yd) else 0.0 for yd in ys])
-    pred = base[row_ds]
-    M = 2 ** (p.max_depth + 1) - 1
-    rngs = [np.random.default_rng(seed) for _ in range(D)]
-    n_cols = max(1, int(round(p.colsample * F)))
-    starts = np.concatenate([[0], np.cumsum(sizes)[:-1]])
-    tracking = evals is not None
-    if tracking:
-        E = np.vstack(evals)
-        eval_ds = np.repeat(np.arange(D), [len(e) for e in evals])
-        epred = base[eval_ds]
-        ey = np.concatenate(eval_ys) if eval_ys is not None else None
-        best_rmse = np.full(D, np.inf)
-        best_round = np.zeros(D, dtype=np.int64)
-        best_epred = epred.copy()
-        since = np.zeros(D, dtype=np.int64)
-        stopped = np.zeros(D, dtype=bool)
-    trees: list[list[Tree]] = [[] for _ in range(D)]
-    lam, alpha = p.reg_lambda, p.reg_alpha
-    arange_b = np.arange(B)
-    for t in range(p.n_trees):
-        grad = pred - y
-        sampled = np.ones(len(y), dtype=bool)
-        feat_ok = np.zeros((D, F), dtype=bool)
-        for d in range(D):
-            lo, n = starts[d], sizes[d]
-            if p.subsample < 1.0:
-                sd = rngs[d].random(n) < p.subsample
-                if not sd.any():
-                    sd[rngs[d].integers(n)] = True
-                sampled[lo:lo + n] = sd
-            feat_ok[d, np.sort(rngs[d].choice(F, size=n_cols, replace=False))] = True
-        if tracking and patience is not None:
-            sampled &= ~stopped[row_ds]
-        feature = np.full(D * M, -1, dtype=np.int64)
-        threshold = np.zeros(D * M)
-        value = np.zeros(D * M)
-        node_of_row = np.where(sampled, row_ds * M, -1)
-        for depth in range(p.max_depth + 1):
-            rows = np.nonzero(node_of_row >= 0)[0]
-            if len(rows) == 0:
-                break
-            nodes, s = np.unique(node_of_row[rows], return_inverse=True)
-            k = len(nodes)
-            G = np.bincount(s, weights=grad[rows], minlength=k)
-            H = np.bincount(s, minlength=k).astype(float)
-            value[nodes] = -_l1(G, alpha) / (H + lam)
-            if depth == p.max_depth:
-                break
-            node_ds = nodes // M
-            idx = (s[:, None] * F + np.arange(F)[None, :]) * B + bins[rows]
-            size = k * F * B
-            flat_idx = idx.ravel()
-            GL = np.bincount(flat_idx, weights=np.repeat(grad[rows], F), minlength=size).reshape(k, F, B)
-            HL = np.bincount(flat_idx, minlength=size).reshape(k, F, B)
-            np.cumsum(GL, axis=2, out=GL)
-            HL = np.cumsum(HL, axis=2).astype(float)
-            HR = H[:, None, None] - HL
-            split_ok = feat_ok[node_ds][:, :, None] & (arange_b[None, None, :] < (n_unique[node_ds] - 1)[:, :, None])
-            valid = split_ok & (HL >= p.min_child_weight) & (HR >= p.min_child_weight)
-            if not valid.any():
-                break
-            GR = G[:, None, None] - GL
-            TL, TR = _l1(GL, alpha), _l1(GR, alpha)
-            gain = TL * TL / (HL + lam) + TR * TR / (HR + lam)
-            gain -= (_l1(G, alpha) ** 2 / (H + lam))[:, None, None]
-            gain *= 0.5
-            gain -= p.gamma
-            gain[~valid] = -np.inf
-            flat = gain.reshape(k, -1)
-            best = flat.argmax(axis=1)
-            best_gain = flat[np.arange(k), best]
-            splits = np.isfinite(best_gain) & (best_gain > 0.0)
-            f_best, b_best = np.divmod(best, B)
-            thr_best = thresholds[node_ds, f_best, np.minimum(b_best, B - 1)]
-            split_nodes = nodes[splits]
-            feature[split_nodes] = f_best[splits]
-            threshold[split_nodes] = thr_best[splits]
-            moving = splits[s]
-            mrows, ms = rows[moving], s[moving]
-            go_right = X[mrows, f_best[ms]] > thr_best[ms]
-            local = nodes[ms] % M
-            node_of_row[mrows] = node_ds[ms] * M + 2 * local + 1 + go_right
-            node_of_row[rows[~moving]] = -1
-        value *= p.learning_rate
-
-        def traverse(Z, z_ds):
-            node = z_ds * M
-            for _ in range(p.max_depth + 1):
-                f = feature[node]
-                inner = np.nonzero(f >= 0)[0]
-                if len(inner) == 0:
-                    break
-                nd = node[inner]
-                right = Z[inner, f[inner]] > threshold[nd]
-                node[inner] = (nd // M) * M + 2 * (nd % M) + 1 + right
-            return value[node]
-
-        pred += traverse(X, row_ds)
-        if keep_models:
-            for d in range(D):
-                sl = slice(d * M, (d + 1) * M)
-                trees[d].append(_compact(feature[sl], threshold[sl], value[sl]))
-        if tracking:
-            epred += traverse(E, eval_ds)
-            if patience is not None and ey is not None:
-                err = np.bincount(eval_ds, weights=(epred - ey) ** 2, minlength=D)
-                cnt = np.bincount(eval_ds, minlength=D)
-                rmse_d = np.sqrt(err / np.maximum(cnt, 1))
-                improved = (rmse_d < best_rmse - 1e-12) & ~stopped
-                best_rmse[improved] = rmse_d[improved]
-                best_round[improved] = t + 1
-                since[improved] = 0
-                since[~improved & ~stopped] += 1
-                keep_rows = improved[eval_ds]
-                best_epred[keep_rows] = epred[keep_rows]
-                stopped |= since >= patience
-                if stopped.all():
-                    break
-    if tracking and patience is not None:
-        kept = best_round
-        final_eval = best_epred
-    else:
-        kept = np.full(D, len(trees[0]) if keep_models else p.n_trees)
-        final_eval = epred if tracking else None
-    models = None
-    if keep_models:
-        models = [Ensemble(float(base[d]), trees[d][: int(kept[d])]) for d in range(D)]
-    return models, kept, final_eval

@@ -4,14 +4,12 @@ Each product becomes one row holding its training matrix (one row per
 period, so bounded by the calendar span, not by shipment volume).  Rows are
 spread over tasks with an explicit repartition, because adaptive execution
 would otherwise merge these small but CPU-heavy partitions, and each task
-fits its products with the NumPy learners.  A product whose fit fails
+solves its products' normal equations.  A product whose fit fails
 becomes a row with an error instead of failing the job.
 """
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -21,9 +19,6 @@ from stockwise.feature_sets import MONTHLY_FEATURES, WEEKLY_FEATURES, features_f
 from stockwise.operators import learners as L
 from stockwise.operators.features import feature_table
 
-# Series shorter than this are fitted with ridge instead of the boosted search.
-RIDGE_BELOW = {"weekly": 20, "monthly": 12}
-
 
 def training_rows(capped: DataFrame, flags: DataFrame, products: DataFrame) -> DataFrame:
     """One row per product: mode, log flag and its capped feature matrix in model order.
@@ -98,205 +93,6 @@ def train_ridge(rows: DataFrame) -> DataFrame:
     return spread(rows).mapInPandas(_batches(_fit_ridge, cols), RIDGE_SCHEMA)
 
 
-TREES_TYPE = ("array<struct<feature:array<int>,threshold:array<double>,left:array<int>,"
-              "right:array<int>,value:array<double>>>")
-
-BOOSTED_SCHEMA = ("product string, mode string, n_trees int, max_depth int, learning_rate double, "
-                  "n_periods int, use_log1p boolean, train_rmse double, base double, "
-                  f"trees {TREES_TYPE}, error string")
-
-
-def trees_to_rows(model: L.Ensemble) -> list[dict]:
-    return [{"feature": t.feature.astype(int).tolist(), "threshold": t.threshold.tolist(),
-             "left": t.left.astype(int).tolist(), "right": t.right.astype(int).tolist(),
-             "value": t.value.tolist()} for t in model.trees]
-
-
-def trees_from_rows(base: float, trees) -> L.Ensemble:
-    model = L.Ensemble(float(base))
-    for t in trees if trees is not None else []:
-        model.trees.append(L.Tree(np.asarray(t["feature"], dtype=np.int64), np.asarray(t["threshold"], dtype=float),
-                                  np.asarray(t["left"], dtype=np.int64), np.asarray(t["right"], dtype=np.int64),
-                                  np.asarray(t["value"], dtype=float)))
-    return model
-
-
-def _boosted_rows(records):
-    """Fit the default ensemble of every record, all records of a mode together."""
-    out = []
-    for mode in ("weekly", "monthly"):
-        group = [r for r in records if r["mode"] == mode]
-        if not group:
-            continue
-        p = L.default_params(mode)
-        Xs = [_matrix(r["x"]) for r in group]
-        targets = [_target(np.asarray(r["y"], dtype=float), r["use_log1p"]) for r in group]
-        try:
-            models, _, _ = L.boost_fit_many(Xs, targets, p, seed=42)
-        except Exception:
-            models = [None] * len(group)
-        for r, X, target, model in zip(group, Xs, targets, models):
-            try:
-                if model is None:
-                    model, _ = L.boost_fit(X, target, p, seed=42)
-                out.append((r["product"], mode, p.n_trees, p.max_depth, p.learning_rate, len(target),
-                            bool(r["use_log1p"]), L.rmse(model.predict(X), target), model.base,
-                            trees_to_rows(model), None))
-            except Exception as exc:
-                out.append((r["product"], mode, p.n_trees, p.max_depth, p.learning_rate, len(target),
-                            bool(r["use_log1p"]), None, None, None, f"{type(exc).__name__}: {exc}"))
-    return out
-
-
-def _grouped(fn, columns):
-    """A ``mapInPandas`` function applying ``fn`` to all records of each Arrow batch at once."""
-    def run(batches):
-        with np.errstate(all="ignore"):
-            for pdf in batches:
-                yield pd.DataFrame(fn(pdf.to_dict("records")), columns=columns)
-    return run
-
-
-def train_boosted(rows: DataFrame) -> DataFrame:
-    """Boosted trees per product with the mode's default settings (seed 42)."""
-    cols = ["product", "mode", "n_trees", "max_depth", "learning_rate", "n_periods", "use_log1p",
-            "train_rmse", "base", "trees", "error"]
-    return spread(rows).mapInPandas(_grouped(_boosted_rows, cols), BOOSTED_SCHEMA)
-
-
-EARLY_SCHEMA = "product string, mode string, n_train int, n_valid int, best_rounds int"
-
-
-def _early_rows(records):
-    """Early-stopped fits: series long enough hold out their tail, the rest fit on all rows."""
-    out = []
-    for mode in ("weekly", "monthly"):
-        p = L.default_params(mode)
-        group = [r for r in records if r["mode"] == mode]
-        held, whole = [], []
-        for r in group:
-            y = _target(np.asarray(r["y"], dtype=float), r["use_log1p"])
-            n = len(y)
-            n_valid = max(4, n * 15 // 100)
-            (held if n - n_valid >= 8 else whole).append((r, _matrix(r["x"]), y, n_valid))
-        if held:
-            _, kept, _ = L.boost_fit_many([X[: len(y) - v] for _, X, y, v in held],
-                                          [y[: len(y) - v] for _, X, y, v in held], p, seed=42,
-                                          evals=[X[len(y) - v:] for _, X, y, v in held],
-                                          eval_ys=[y[len(y) - v:] for _, X, y, v in held],
-                                          patience=20, keep_models=False)
-            out += [(r["product"], mode, len(y) - v, v, int(k)) for (r, X, y, v), k in zip(held, kept)]
-        out += [(r["product"], mode, len(y), 0, p.n_trees) for r, X, y, v in whole]
-    return out
-
-
-def train_early_stopping(rows: DataFrame) -> DataFrame:
-    """Boosted fits validated on the last max(4, 15%) rows, stopping after 20 idle rounds."""
-    cols = ["product", "mode", "n_train", "n_valid", "best_rounds"]
-    return spread(rows).mapInPandas(_grouped(_early_rows, cols), EARLY_SCHEMA)
-
-
-TUNE_SCHEMA = ("product string, mode string, n_folds int, n_trees int, max_depth int, learning_rate double, "
-               "subsample double, colsample double, min_child_weight double, reg_alpha double, "
-               "reg_lambda double, gamma double, cv_rmse double, n_periods int, use_log1p boolean, "
-               f"base double, trees {TREES_TYPE}, n_holdout int, diag_rmse double, diag_mae double, "
-               "diag_smape double, error string")
-TUNE_COLUMNS = [c.split()[0] for c in TUNE_SCHEMA.replace(f"trees {TREES_TYPE}", "trees array").split(", ")]
-
-
-def search_many(Xs: list[np.ndarray], targets: list[np.ndarray], mode: str, budget: int, seed: int = 42):
-    """Score ``budget`` candidates on the expanding folds of several series at once.
-
-    For each candidate, every (series, fold) pair of the group is fitted in
-    one vectorised call.  Returns per series (best candidate, mean fold RMSE,
-    fold count), or None for a series too short for folds; ties go to the
-    first drawn candidate.
-    """
-    folds = [L.expanding_folds(len(t), mode) for t in targets]
-    pairs = [(i, a, b) for i, fs in enumerate(folds) for a, b in fs]
-    best = [None] * len(Xs)
-    best_score = [math.inf] * len(Xs)
-    if not pairs:
-        return [None] * len(Xs)
-    for cand in L.draw_candidates(budget, seed):
-        _, _, preds = L.boost_fit_many([Xs[i][:a] for i, a, b in pairs], [targets[i][:a] for i, a, b in pairs],
-                                       cand, seed=seed, evals=[Xs[i][a:b] for i, a, b in pairs],
-                                       keep_models=False)
-        sums = np.zeros(len(Xs))
-        pos = 0
-        for i, a, b in pairs:
-            sums[i] += L.rmse(preds[pos:pos + b - a], targets[i][a:b])
-            pos += b - a
-        for i, fs in enumerate(folds):
-            if fs:
-                score = float(sums[i] / len(fs))
-                if score < best_score[i]:
-                    best[i], best_score[i] = cand, score
-    return [(best[i], best_score[i], len(folds[i])) if folds[i] else None for i in range(len(Xs))]
-
-
-def search_one(X: np.ndarray, target: np.ndarray, mode: str, budget: int, seed: int = 42):
-    """Search one series; raises when it is too short for validation folds."""
-    found = search_many([X], [target], mode, budget, seed)[0]
-    if found is None:
-        raise ValueError("series too short for validation folds")
-    return found
-
-
-def tail_accuracy(model: L.Ensemble, X: np.ndarray, y: np.ndarray, mode: str, use_log: bool):
-    """In-sample accuracy on the last h rows, h = min(n, max(8 weekly or 6 monthly, n // 5))."""
-    n = len(y)
-    h = min(n, max(8 if mode == "weekly" else 6, n // 5))
-    p = _inverse(model.predict(X[n - h:]), use_log)
-    a = y[n - h:]
-    err = p - a
-    keep = ~((a == 0) & (p == 0))
-    smape = float(np.mean(2 * np.abs(err[keep]) / (np.abs(a[keep]) + np.abs(p[keep])))) * 100 if keep.any() else 0.0
-    return h, float(np.sqrt(np.mean(err ** 2))), float(np.mean(np.abs(err))), smape
-
-
-def _tuner(budget: int, seed: int):
-    def fit_all(records):
-        out = []
-        for mode in ("weekly", "monthly"):
-            group = [r for r in records if r["mode"] == mode]
-            if not group:
-                continue
-            Xs = [_matrix(r["x"]) for r in group]
-            ys = [np.asarray(r["y"], dtype=float) for r in group]
-            targets = [_target(y, r["use_log1p"]) for r, y in zip(group, ys)]
-            found = search_many(Xs, targets, mode, budget, seed)
-            winners: dict = {}
-            for i, f in enumerate(found):
-                if f is not None:
-                    winners.setdefault(id(f[0]), (f[0], []))[1].append(i)
-            models: dict = {}
-            for cand, members in winners.values():
-                fitted, _, _ = L.boost_fit_many([Xs[i] for i in members], [targets[i] for i in members], cand,
-                                                seed=seed)
-                models.update(zip(members, fitted))
-            for i, r in enumerate(group):
-                if found[i] is None:
-                    out.append((r["product"], mode, None, None, None, None, None, None, None, None, None, None,
-                                None, len(ys[i]), bool(r["use_log1p"]), None, None, None, None, None, None,
-                                "ValueError: series too short for validation folds"))
-                    continue
-                best, score, k = found[i]
-                model = models[i]
-                diag = tail_accuracy(model, Xs[i], ys[i], mode, bool(r["use_log1p"]))
-                out.append((r["product"], mode, k, best.n_trees, best.max_depth, best.learning_rate,
-                            best.subsample, best.colsample, best.min_child_weight, best.reg_alpha, best.reg_lambda,
-                            best.gamma, score, len(ys[i]), bool(r["use_log1p"]), model.base, trees_to_rows(model),
-                            *diag, None))
-        return out
-    return fit_all
-
-
-def tune_models(rows: DataFrame, budget: int = 100, seed: int = 42) -> DataFrame:
-    """Random search per product over ``budget`` candidates, refitting the winner on all rows."""
-    return spread(rows).mapInPandas(_grouped(_tuner(budget, seed), TUNE_COLUMNS), TUNE_SCHEMA)
-
-
 def cv_folds(series: DataFrame) -> DataFrame:
     """Expanding-window folds per series: k = min(4, max(2, n // d)), s = n // (k + 1)."""
     per = series.groupBy("product").agg(F.any_value("mode").alias("mode"),

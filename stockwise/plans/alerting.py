@@ -11,6 +11,7 @@ from stockwise import AS_OF_DEFAULT
 from stockwise.operators import alerts, depletion
 from stockwise.plans.common import Context, consumption
 from stockwise.plans.forecasting import depletion_table
+from stockwise.plans.runs import finished_runs, new_run, run_before, stamp
 from stockwise.session import new_output_path, write_parquet
 
 log = logging.getLogger(__name__)
@@ -55,11 +56,12 @@ def alert_outbox(spark: SparkSession, data_dir: str, as_of: str = AS_OF_DEFAULT,
     state = alerts.state_from_table(ctx.t.alert_state)
     outbox = alerts.alert_outbox(alerts.alert_transition(state, levels, as_of), levels, as_of)
     path = output_path or new_output_path(spark, "alert_outbox")
-    outbox.write.partitionBy("run_at").mode("append").parquet(path)
-    written = spark.read.parquet(path).where(F.col("run_at") == F.lit(as_of).cast("timestamp_ntz"))
+    # A repeated run replaces its own partition and leaves the others alone.
+    outbox.write.partitionBy("run_at").mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+    # A run without notices leaves no file to take the columns from.
+    written = spark.read.schema(alerts.OUTBOX_SCHEMA).parquet(path).where(F.col("run_at") == F.lit(as_of).cast("timestamp_ntz"))
     report_outbox(written)
-    # Folder names carry no type.
-    return written.withColumn("run_at", F.col("run_at").cast("timestamp_ntz")).select(*outbox.columns)
+    return written
 
 
 def run_alerts(ctx: Context, state: DataFrame, run_dir: str, cons: DataFrame | None = None) -> DataFrame:
@@ -82,15 +84,20 @@ def run_alerts(ctx: Context, state: DataFrame, run_dir: str, cons: DataFrame | N
 
 
 def parts_alert_run(spark: SparkSession, data_dir: str, as_of: str = AS_OF_DEFAULT,
-                    enabled: bool = True, force: bool = False, output_path: str | None = None) -> DataFrame:
+                    enabled: bool = True, force: bool = False, root: str | None = None) -> DataFrame:
     """One scheduled notification run over all products; returns the new state.
 
-    When alerts are disabled and the run is not forced, nothing is written
-    and the stored state is returned unchanged.
+    With the ``root`` of earlier calls, the run continues from the state that the last run before
+    ``as_of`` left, and a run already finished is returned as it is; without, it starts from the stored
+    state.  When alerts are disabled and the run is not forced, nothing is written and the state is
+    returned unchanged.
     """
     ctx = Context(spark, data_dir, as_of)
-    state = alerts.state_from_table(ctx.t.alert_state)
+    finished = finished_runs(spark, root) if root else {}
+    if stamp(as_of) in finished:
+        return spark.read.parquet(f"{finished[stamp(as_of)]}/state")
+    before = run_before(finished, as_of)
+    state = spark.read.parquet(f"{before}/state") if before else alerts.state_from_table(ctx.t.alert_state)
     if not enabled and not force:
         return state
-    run_dir = output_path or new_output_path(spark, "alert_runs")
-    return run_alerts(ctx, state, run_dir)
+    return run_alerts(ctx, state, new_run(root or new_output_path(spark, "alert_runs"), as_of))

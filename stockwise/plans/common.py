@@ -12,6 +12,10 @@ from stockwise.sources import model_store
 from stockwise.sources.stock import current_stock
 
 
+# Derived tables that depend on an input table; on others, all may.
+DEPENDENT = {"saved_models": {"models"}, "stock_counts": {"stock"}}
+
+
 class Context:
     """Derived tables of one data folder, each defined once per job."""
 
@@ -21,6 +25,14 @@ class Context:
         self.as_of = as_of
         self._memo: dict[str, DataFrame] = {}
 
+    def replaced(self, **tables: DataFrame) -> Context:
+        """The same context over other input tables; derived tables that don't depend on them are kept."""
+        other = Context(self.spark, self.t.data_dir, self.as_of)
+        other.t = self.t.replaced(**tables)
+        stale = set().union(*(DEPENDENT.get(name, set(self._memo)) for name in tables))
+        other._memo = {key: df for key, df in self._memo.items() if key not in stale}
+        return other
+
     def _get(self, key, build, materialize: bool = False):
         """Define a derived table once; ``materialize`` checkpoints it to the shared folder.
 

@@ -13,7 +13,7 @@ from stockwise.operators import evaluation as ev
 from stockwise.operators import training as tr
 from stockwise.operators.catalog import with_mode
 from stockwise.plans.common import Context, customer_inputs, uses_customer_features
-from stockwise.plans.training import _run_training
+from stockwise.plans.training import train_products
 from stockwise.session import new_output_path, write_parquet
 from stockwise.sources import model_store
 
@@ -35,7 +35,8 @@ def backtest_results(ctx: Context, products: DataFrame, requested: int = 12,
     if uses_customer_features(models):
         stats = customers.customer_period_stats(ctx.t.shipment_rows, ctx.lists)
         cust = customers.customer_features(s, stats)
-    results = ev.run_backtests(ev.backtest_inputs(s, split, models, cust))
+    # Written once, as reports read the results several times.
+    results = write_parquet(ev.run_backtests(ev.backtest_inputs(s, split, models, cust)), new_output_path(ctx.spark, "backtests"))
     return split, results
 
 
@@ -57,16 +58,14 @@ def _selection(ctx: Context, selection: str, n: int, seed: int) -> DataFrame:
 
 
 def evaluation_run(ctx: Context, selection: str = "top", n: int = 20, seed: int = 42, test_periods: int = 12,
-                   train_missing: bool = False, budget: int = 100) -> DataFrame:
+                   train_missing: bool = False) -> DataFrame:
     selected = _selection(ctx, selection, n, seed)
     models_before = _current(ctx)
     models = models_before
     if train_missing:
         missing = selected.join(models_before, ["product", "mode"], "left_anti")
-        run_dir, _ = _run_training(ctx.spark, ctx, missing, budget, None)
-        store = ctx.spark.read.parquet(f"{run_dir}/model_store")
-        models = model_store.model_defaults(model_store.current_models(store)).withColumnRenamed(
-            "barcode", "product")
+        store = train_products(ctx, missing, new_output_path(ctx.spark, "training_runs"))
+        models = model_store.model_defaults(model_store.current_models(store)).withColumnRenamed("barcode", "product")
     split, results = backtest_results(
         ctx, selected, test_periods,
         models.join(selected.select("product", "mode"), ["product", "mode"], "left_semi"))

@@ -1,4 +1,4 @@
-"""Training jobs: ridge, boosted, early-stopped and tuned models; the daily and periodic batches."""
+"""Training jobs: one ridge model per product, and the batches that keep the model table current."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockwise import AS_OF_DEFAULT
+from stockwise.feature_sets import MONTHLY_FEATURES, WEEKLY_FEATURES
 from stockwise.operators import series as ser
 from stockwise.operators import training as tr
 from stockwise.plans.common import Context
@@ -26,67 +27,27 @@ def training_input(ctx: Context, products: DataFrame | None = None) -> DataFrame
     return tr.training_rows(capped, flags, products)
 
 
-def _model_rows(fitted: DataFrame, learner: str, as_of: str) -> DataFrame:
-    """Fitted models as model-table rows (ids are assigned on upsert)."""
-    cols = {
-        "barcode": F.col("product"), "mode": F.col("mode"), "learner": F.lit(learner),
-        "feature_cols": (F.col("feature_cols") if "feature_cols" in fitted.columns
-                         else F.when(F.col("mode") == "weekly", F.array(*[F.lit(n) for n in tr.WEEKLY_FEATURES]))
-                         .otherwise(F.array(*[F.lit(n) for n in tr.MONTHLY_FEATURES]))),
-        "use_log1p": F.col("use_log1p"),
-        "intercept": F.col("intercept") if "intercept" in fitted.columns else F.lit(None).cast("double"),
-        "coef": F.col("coef") if "coef" in fitted.columns else F.lit(None).cast("array<double>"),
-        "n_periods": F.col("n_periods").cast("int"),
-        "cv_rmse": F.col("cv_rmse") if "cv_rmse" in fitted.columns else F.lit(None).cast("double"),
-        "trained_at": F.lit(as_of).cast("timestamp_ntz"),
-    }
-    if "trees" in fitted.columns:
-        params = [c for c in ("n_trees", "max_depth", "learning_rate", "subsample", "colsample",
-                              "min_child_weight", "reg_alpha", "reg_lambda", "gamma") if c in fitted.columns]
-        cols["params"] = F.create_map(*[x for c in params for x in (F.lit(c), F.col(c).cast("double"))])
-        cols["base"] = F.col("base")
-        cols["trees"] = F.col("trees")
-    return fitted.where(F.col("error").isNull()).select(*[c.alias(k) for k, c in cols.items()])
-
-
-def _store(spark: SparkSession, ctx: Context, new_rows: DataFrame, output_path: str | None) -> str:
-    path = output_path or new_output_path(spark, "model_store")
-    model_store.upsert_models(ctx.t.saved_models, new_rows).write.parquet(path)
-    return path
+def model_rows(fitted: DataFrame, as_of: str) -> DataFrame:
+    """Fitted ridge models as rows of the model table (ids are given on saving); failed fits have none."""
+    return fitted.where("error IS NULL").select(
+        F.col("product").alias("barcode"), "mode", F.lit("ridge").alias("learner"), "feature_cols", "use_log1p", "intercept", "coef",
+        "n_periods", F.lit(None).cast("double").alias("cv_rmse"), F.lit(as_of).cast("timestamp_ntz").alias("trained_at"))
 
 
 def train_ridge(spark: SparkSession, data_dir: str, as_of: str = AS_OF_DEFAULT,
                 output_path: str | None = None) -> DataFrame:
-    """Fit one ridge regression per active product and store it in the model table."""
-    ctx = Context(spark, data_dir, as_of)
-    fitted = write_parquet(tr.train_ridge(training_input(ctx)), new_output_path(spark, "ridge_fits"))
-    _store(spark, ctx, _model_rows(fitted, "ridge", as_of), output_path)
-    return fitted.select("product", "mode", "feature_cols", "use_log1p", "intercept", "coef", "n_periods")
-
-
-def train_boosted(spark: SparkSession, data_dir: str, as_of: str = AS_OF_DEFAULT,
-                  output_path: str | None = None) -> DataFrame:
-    """Fit one default boosted ensemble per active product and store it in the model table."""
-    ctx = Context(spark, data_dir, as_of)
-    fitted = write_parquet(tr.train_boosted(training_input(ctx)), new_output_path(spark, "boosted_fits"))
-    _store(spark, ctx, _model_rows(fitted, "boosted", as_of), output_path)
-    return fitted.select("product", "mode", "n_trees", "max_depth", "learning_rate", "n_periods",
-                         "use_log1p", "train_rmse")
-
+    """Fit one ridge regression per active product and store it in the model table.
 
-def train_early_stopping(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Boosted fits with a held-out tail and early stopping."""
-    return tr.train_early_stopping(training_input(Context(spark, data_dir)))
-
-
-def tune_models(spark: SparkSession, data_dir: str, budget: int = 100, seed: int = 42,
-                as_of: str = AS_OF_DEFAULT, output_path: str | None = None) -> DataFrame:
-    """Random search over ``budget`` candidates per active product; stores the refitted winners."""
+    A product without any dated shipment has nothing to fit: its row has no periods and no coefficients.
+    """
     ctx = Context(spark, data_dir, as_of)
-    fitted = write_parquet(tr.tune_models(training_input(ctx), budget, seed), new_output_path(spark, "tuned_fits"))
-    _store(spark, ctx, _model_rows(fitted, "boosted", as_of), output_path)
-    return fitted.where(F.col("error").isNull()).select(
-        "product", "mode", "n_folds", "n_trees", "max_depth", "learning_rate", "cv_rmse")
+    fitted = write_parquet(tr.train_ridge(training_input(ctx)), new_output_path(spark, "ridge_fits"))
+    store = model_store.upsert_models(ctx.t.saved_models, model_rows(fitted, as_of))
+    store.write.parquet(output_path or new_output_path(spark, "model_store"))
+    names = F.when(F.col("mode") == "weekly", F.array(*map(F.lit, WEEKLY_FEATURES))).otherwise(F.array(*map(F.lit, MONTHLY_FEATURES)))
+    return ctx.assigned.select("product", "mode").join(fitted, ["product", "mode"], "left").select(
+        "product", "mode", F.coalesce("feature_cols", names).alias("feature_cols"), F.coalesce("use_log1p", F.lit(False)).alias("use_log1p"),
+        "intercept", "coef", F.coalesce("n_periods", F.lit(0)).alias("n_periods"))
 
 
 def cv_folds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,104 +63,38 @@ def backtest_split(spark: SparkSession, data_dir: str, requested: int = 12) -> D
     return tr.backtest_split(ctx.assigned.join(ctx.series, ["product", "mode"], "left"), requested)
 
 
-STATUS_COLUMNS = ("product", "mode", "learner", "n_periods", "use_log1p", "status", "error")
-
-
-def _status(df: DataFrame, learner: str) -> DataFrame:
-    return df.select("product", "mode", F.lit(learner).alias("learner"),
-                     F.col("n_periods").cast("int").alias("n_periods"), "use_log1p",
-                     F.when(F.col("error").isNull(), F.lit("ok")).otherwise(F.lit("error")).alias("status"),
-                     "error")
+def due_products(ctx: Context, age_days: int = 30) -> DataFrame:
+    """Active products whose model in their mode is missing or ``age_days`` old."""
+    models = ctx.current_models
+    due = model_store.models_due(models, ctx.as_of, age_days)
+    fresh = models.join(due, ["barcode", "mode"], "left_anti").select(F.col("barcode").alias("product"), "mode")
+    return ctx.assigned.select("product", "mode").join(fresh, ["product", "mode"], "left_anti")
 
 
-def train_products(ctx: Context, products: DataFrame, budget: int, run_dir: str, seed: int = 42):
-    """Train each product as the daily batch does: ridge for short series, else the search.
-
-    Every fit output is written once under ``run_dir`` (``ridge_fits``,
-    ``boosted_fits``) and the status and model rows are derived from those
-    written tables, so no fit runs twice.  Returns (status rows, new model rows).
-    """
-    rows = write_parquet(training_input(ctx, products), f"{run_dir}/training_rows")
-    threshold = F.when(F.col("mode") == "weekly", F.lit(tr.RIDGE_BELOW["weekly"])).otherwise(
-        F.lit(tr.RIDGE_BELOW["monthly"]))
-    short = F.size("y") < threshold
-    ridge = write_parquet(tr.train_ridge(rows.where(short)), f"{run_dir}/ridge_fits")
-    tuned = write_parquet(tr.tune_models(rows.where(~short), budget, seed), f"{run_dir}/boosted_fits")
-    statuses = _status(ridge, "ridge").unionByName(_status(tuned, "boosted"))
-    new_models = _model_rows(ridge, "ridge", ctx.as_of).unionByName(
-        _model_rows(tuned, "boosted", ctx.as_of), allowMissingColumns=True)
-    return statuses, new_models
-
-
-def training_summary_of(ctx: Context, statuses: DataFrame) -> DataFrame:
-    """Counts of a training run and the first 100 failed keys, as one aggregate.
-
-    The failed keys are cut to the 100 smallest with a top-k before they
-    are collected, so the collected list is bounded.
-    """
-    first_failed = (statuses.where(F.col("status") == "error").select("product")
-                    .orderBy("product").limit(100))
-    tagged = (
-        ctx.catalog.select("product", F.lit("catalog").alias("kind"), F.lit(None).cast("string").alias("status"))
-        .unionByName(ctx.active.select("product", F.lit("active").alias("kind"),
-                                       F.lit(None).cast("string").alias("status")))
-        .unionByName(statuses.select("product", F.lit("status").alias("kind"), "status"))
-        .unionByName(first_failed.select("product", F.lit("failed_key").alias("kind"),
-                                         F.lit(None).cast("string").alias("status")))
-    )
+def training_summary(ctx: Context, statuses: DataFrame, first_failed: int = 100) -> DataFrame:
+    """Counts of a training run: shipped, active, trained and failed products, and the first failed keys."""
+    failed = statuses.where("status = 'error'").select("product").orderBy("product").limit(first_failed)
+    rows = (ctx.catalog.select("product", F.lit("total").alias("kind"))
+            .unionByName(ctx.active.select("product", F.lit("active").alias("kind")))
+            .unionByName(statuses.select("product", F.col("status").alias("kind")))
+            .unionByName(failed.select("product", F.lit("named").alias("kind"))))
     kind = F.col("kind")
-    return tagged.agg(
-        F.count_if(kind == "catalog").alias("total_products"),
-        F.count_if(kind == "active").alias("target_products"),
-        F.count_if((kind == "status") & (F.col("status") == "ok")).alias("trained"),
-        F.count_if((kind == "status") & (F.col("status") == "error")).alias("failed"),
-        F.array_sort(F.collect_list(F.when(kind == "failed_key", F.col("product")))).alias("failed_keys"),
-    )
-
-
-def _run_training(spark, ctx, products, budget, output_path):
-    run_dir = output_path or new_output_path(spark, "training_runs")
-    statuses, new_models = train_products(ctx, products, budget, run_dir)
-    statuses = write_parquet(statuses.select(*STATUS_COLUMNS), f"{run_dir}/status")
-    model_store.upsert_models(ctx.t.saved_models, new_models).write.parquet(f"{run_dir}/model_store")
-    return run_dir, statuses
-
-
-def train_all_products(spark: SparkSession, data_dir: str, as_of: str = AS_OF_DEFAULT, budget: int = 100,
-                       output_path: str | None = None) -> DataFrame:
-    """The daily batch: one model per active product, failures isolated, summary written."""
-    ctx = Context(spark, data_dir, as_of)
-    run_dir, statuses = _run_training(spark, ctx, ctx.assigned, budget, output_path)
-    training_summary_of(ctx, statuses).write.parquet(f"{run_dir}/summary")
-    return statuses
-
+    return rows.agg(F.count_if(kind == "total").alias("total_products"), F.count_if(kind == "active").alias("target_products"),
+                    F.count_if(kind == "ok").alias("trained"), F.count_if(kind == "error").alias("failed"),
+                    F.array_sort(F.collect_list(F.when(kind == "named", F.col("product")))).alias("failed_keys"))
 
-def training_summary(spark: SparkSession, data_dir: str, as_of: str = AS_OF_DEFAULT,
-                     budget: int = 100) -> DataFrame:
-    """Counts of the daily training batch."""
-    ctx = Context(spark, data_dir, as_of)
-    _, statuses = _run_training(spark, ctx, ctx.assigned, budget, None)
-    return training_summary_of(ctx, statuses)
 
+def train_products(ctx: Context, products: DataFrame, run_dir: str) -> DataFrame:
+    """Fit and store a model for each of the given products; returns the model table after the run.
 
-def training_diagnostics(spark: SparkSession, data_dir: str, as_of: str = AS_OF_DEFAULT,
-                         budget: int = 100) -> DataFrame:
-    """In-sample accuracy of the daily batch's boosted models on the tail of their training rows."""
-    ctx = Context(spark, data_dir, as_of)
-    run_dir, _ = _run_training(spark, ctx, ctx.assigned, budget, None)
-    fits = spark.read.parquet(f"{run_dir}/boosted_fits").where(F.col("error").isNull())
-    return fits.select("product", "mode", "n_holdout", F.col("diag_rmse").alias("rmse"),
-                       F.col("diag_mae").alias("mae"), F.col("diag_smape").alias("smape"))
-
-
-def retrain_due_models(spark: SparkSession, data_dir: str, as_of: str = AS_OF_DEFAULT, budget: int = 100,
-                       output_path: str | None = None) -> DataFrame:
-    """Retrain only products whose current model in their mode is 30 days old or more."""
-    ctx = Context(spark, data_dir, as_of)
-    due = model_store.models_due(ctx.current_models, as_of).select(
-        F.col("barcode").alias("product"), "mode")
-    targets = ctx.assigned.join(due, ["product", "mode"], "left_semi")
-    run_dir, statuses = _run_training(spark, ctx, targets, budget, output_path)
-    spark.createDataFrame([(as_of,)], "last_retrain_at string").select(
-        F.col("last_retrain_at").cast("timestamp_ntz")).write.parquet(f"{run_dir}/last_retrain")
-    return statuses
+    Written under ``run_dir``: ``fits``, ``status`` (a row per product), ``summary`` and ``models``.  A
+    product whose fit fails, or that has no series, keeps its old model, and the others go on.
+    """
+    fits = write_parquet(tr.train_ridge(training_input(ctx, products)), f"{run_dir}/fits")
+    tried = products.select("product", "mode").join(fits.withColumn("fitted", F.lit(True)), ["product", "mode"], "left")
+    error = F.when(F.col("fitted").isNull(), F.lit("product has no demand series")).otherwise(F.col("error"))
+    statuses = write_parquet(tried.select(
+        "product", "mode", F.lit("ridge").alias("learner"), F.coalesce("n_periods", F.lit(0)).alias("n_periods"), "use_log1p",
+        F.when(error.isNull(), "ok").otherwise("error").alias("status"), error.alias("error")), f"{run_dir}/status")
+    training_summary(ctx, statuses).write.parquet(f"{run_dir}/summary")
+    return write_parquet(model_store.upsert_models(ctx.t.saved_models, model_rows(fits, ctx.as_of)), f"{run_dir}/models")

@@ -64,10 +64,15 @@ class Tables:
     in several branches scans it through one logical relation.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, given: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.data_dir = data_dir
-        self._cache: dict[str, DataFrame] = {}
+        # Tables handed in take the place of those in the folder.
+        self._cache: dict[str, DataFrame] = dict(given or {})
+
+    def replaced(self, **tables: DataFrame) -> Tables:
+        """The same tables with some of them replaced."""
+        return Tables(self.spark, self.data_dir, {**self._cache, **tables})
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in TABLE_NAMES:

@@ -18,6 +18,9 @@ from stockwise.feature_sets import (CUSTOMER_FEATURES, MONTHLY_FEATURES, MONTHLY
 MODEL_COLUMNS = ("barcode", "mode", "model_id", "learner", "feature_cols", "use_log1p",
                  "intercept", "coef", "n_periods", "cv_rmse", "trained_at")
 
+MODEL_SCHEMA = ("model_id long, barcode string, mode string, learner string, feature_cols array<string>, use_log1p boolean, "
+                "intercept double, coef array<double>, n_periods int, cv_rmse double, trained_at timestamp_ntz")
+
 
 def current_models(saved_models: DataFrame) -> DataFrame:
     """The latest model of every (barcode, mode): greatest trained_at, then model_id.
@@ -26,7 +29,6 @@ def current_models(saved_models: DataFrame) -> DataFrame:
     the stored model of its key.  ``max_by`` reduces map-side.
     """
     others = [c for c in MODEL_COLUMNS if c not in ("barcode", "mode")]
-    others += [c for c in FITTED_COLUMNS if c in saved_models.columns]
     latest = F.max_by(F.struct(*others), F.struct("trained_at", "model_id")).alias("m")
     return (
         saved_models.groupBy("barcode", "mode").agg(latest)
@@ -88,10 +90,6 @@ def models_due(models: DataFrame, as_of: str, age_days: int = 30) -> DataFrame:
     return models.where(due).select("barcode", "mode", "trained_at")
 
 
-# Extra columns of models fitted here: boosting settings, base score and trees.
-FITTED_COLUMNS = ("params", "base", "trees")
-
-
 def upsert_models(store: DataFrame, new_models: DataFrame) -> DataFrame:
     """Append newly trained models to the store.
 
@@ -103,5 +101,4 @@ def upsert_models(store: DataFrame, new_models: DataFrame) -> DataFrame:
     max_id = store.agg(F.max("model_id")).first()[0] or 0
     numbered = new_models.withColumn(
         "model_id", F.lit(max_id + 1) + F.monotonically_increasing_id())
-    cols = list(MODEL_COLUMNS) + [c for c in FITTED_COLUMNS if c in numbered.columns]
-    return store.unionByName(numbered.select(*cols), allowMissingColumns=True)
+    return store.select(*MODEL_COLUMNS).unionByName(numbered.select(*MODEL_COLUMNS))

@@ -18,15 +18,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockwise.operators import alerts
+from stockwise.operators.alerts import STATE_SCHEMA
 from stockwise.plans.alerting import run_alerts
 from stockwise.plans.common import Context, consumption
 from stockwise.session import new_output_path, write_parquet
 from stockwise.sources.stock import current_stock
 from stockwise.streaming.versioned import VersionedTable, path_exists
 
-STATE_SCHEMA = ("product string, part_name string, last_supply double, first_notified_at timestamp_ntz, "
-                "month1_sent boolean, month6_sent boolean")
-
 
 class _SeenCounts(Context):
     """A context whose stock comes from the counts the stream has seen."""

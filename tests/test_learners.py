@@ -1,4 +1,4 @@
-"""Ridge and boosting learners: normal equations, loss, determinism, stumps."""
+"""The ridge solver against its normal equations."""
 
 from __future__ import annotations
 
@@ -15,67 +15,3 @@ def test_ridge_satisfies_its_normal_equations():
     Xc, yc = X - X.mean(0), y - y.mean()
     assert np.allclose((Xc.T @ Xc + np.eye(5)) @ b, Xc.T @ yc)
     assert np.isclose(b0, y.mean() - X.mean(0) @ b)
-
-
-def test_boosting_beats_the_mean_and_is_repeatable():
-    rng = np.random.default_rng(2)
-    X = rng.normal(size=(60, 6))
-    y = np.where(X[:, 0] > 0, 10.0, 0.0) + rng.normal(scale=0.1, size=60)
-    p = L.default_params("monthly")
-    m1, _ = L.boost_fit(X, y, p, seed=42)
-    m2, _ = L.boost_fit(X, y, p, seed=42)
-    assert L.rmse(m1.predict(X), y) < L.rmse(np.full(60, y.mean()), y)
-    assert np.array_equal(m1.predict(X), m2.predict(X))
-
-
-def test_single_stump_matches_hand_arithmetic():
-    X = np.array([[0.0], [1.0], [2.0], [3.0]])
-    y = np.array([0.0, 0.0, 10.0, 10.0])
-    p = L.BoostParams(n_trees=1, max_depth=1, learning_rate=1.0, subsample=1.0, colsample=1.0,
-                      min_child_weight=1.0, reg_lambda=1.0)
-    model, _ = L.boost_fit(X, y, p)
-    tree = model.trees[0]
-    assert tree.feature[0] == 0 and tree.threshold[0] == 1.5
-    # residuals -5,-5 | 5,5: leaf weights -G/(H+lambda) = 10/3 and -10/3
-    assert np.allclose(model.predict(X), [5 - 10 / 3, 5 - 10 / 3, 5 + 10 / 3, 5 + 10 / 3])
-
-
-def test_training_loss_never_rises_without_subsampling():
-    rng = np.random.default_rng(3)
-    X = rng.normal(size=(50, 4))
-    y = X[:, 0] ** 2 + rng.normal(size=50)
-    p = L.BoostParams(n_trees=30, subsample=1.0, colsample=1.0)
-    model, _ = L.boost_fit(X, y, p)
-    losses = [L.rmse(model.predict(X, k), y) for k in range(31)]
-    assert all(b <= a + 1e-12 for a, b in zip(losses, losses[1:]))
-
-
-def test_early_stopping_keeps_at_most_the_default_trees():
-    rng = np.random.default_rng(4)
-    X = rng.normal(size=(40, 3))
-    y = rng.normal(size=40)
-    _, kept = L.boost_fit(X[:30], y[:30], L.default_params("monthly"), X_valid=X[30:], y_valid=y[30:])
-    assert 1 <= kept <= 250
-
-
-def test_candidates_lie_in_the_search_space_and_folds_follow_the_rule():
-    for c in L.draw_candidates(50, seed=7):
-        assert c.n_trees in L.SEARCH_SPACE["n_trees"] and c.max_depth in L.SEARCH_SPACE["max_depth"]
-        assert c.learning_rate in L.SEARCH_SPACE["learning_rate"] and c.gamma in L.SEARCH_SPACE["gamma"]
-    assert L.expanding_folds(24, "monthly") == [(8, 16), (16, 24)]
-
-
-def test_search_returns_the_lowest_mean_fold_rmse():
-    from stockwise.operators.training import search_one
-    rng = np.random.default_rng(5)
-    X = rng.normal(size=(30, 3))
-    y = X[:, 0] + rng.normal(size=30)
-    best, score, k = search_one(X, y, "monthly", budget=3, seed=1)
-    scores = []
-    for cand in L.draw_candidates(3, 1):
-        fold_scores = []
-        for a, b in L.expanding_folds(30, "monthly"):
-            m, _ = L.boost_fit(X[:a], y[:a], cand, seed=1)
-            fold_scores.append(L.rmse(m.predict(X[a:b]), y[a:b]))
-        scores.append(np.mean(fold_scores))
-    assert k == 2 and np.isclose(score, min(scores))
