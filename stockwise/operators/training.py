@@ -15,9 +15,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockwise.feature_sets import MONTHLY_FEATURES, WEEKLY_FEATURES, features_for
+from stockwise.feature_sets import features_for
 from stockwise.operators import learners as L
-from stockwise.operators.features import feature_table
+from stockwise.operators.features import all_features, feature_array
 
 
 def training_rows(capped: DataFrame, flags: DataFrame, products: DataFrame) -> DataFrame:
@@ -26,14 +26,8 @@ def training_rows(capped: DataFrame, flags: DataFrame, products: DataFrame) -> D
     ``capped`` is the capped series, ``flags`` the log decision and
     ``products`` the (product, mode) pairs to train.
     """
-    parts = []
-    for mode in ("weekly", "monthly"):
-        names = WEEKLY_FEATURES if mode == "weekly" else MONTHLY_FEATURES
-        ft = feature_table(capped, mode).withColumn("mode", F.lit(mode))
-        parts.append(ft.select("product", "mode", "ds", "y",
-                               F.array(*[F.col(n) for n in names]).alias("x")))
-    rows = parts[0].unionByName(parts[1]).join(products.select("product", "mode"), ["product", "mode"],
-                                               "left_semi")
+    rows = all_features(capped.join(products.select("product", "mode"), ["product", "mode"], "left_semi")).select(
+        "product", "mode", "ds", "y", feature_array(F.col("mode")).alias("x"))
     grouped = rows.groupBy("product", "mode").agg(
         F.sort_array(F.collect_list(F.struct("ds", "y", "x"))).alias("r"))
     return (

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockwise.operators import customers, features, series
+from stockwise.operators import corrections, customers, features, profiles, series
 from stockwise.plans.common import Context, uses_customer_features
-from stockwise.session import Tables
+from stockwise.session import Tables, new_output_path, write_parquet
+
+# The whole history, a year, a season, and days that no month or week begins with.
+PROFILE_RANGES = (("2020-01-01", "2025-12-31"), ("2025-01-01", "2025-12-31"), ("2025-10-03", "2025-12-31"), ("2023-11-24", "2024-02-06"))
 
 
 def weekly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,6 +55,26 @@ def late_row_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.late_row_restatements(Tables(spark, data_dir).shipment_rows)
 
 
+def corrected_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly demand counting every shipment line once, at its latest correction, beside the demand as reported."""
+    return corrections.corrected_demand(Tables(spark, data_dir).shipment_rows)
+
+
+def date_range_profile(spark: SparkSession, data_dir: str, ranges: Sequence[tuple[str, str]] = PROFILE_RANGES,
+                       summaries_path: str | None = None) -> DataFrame:
+    """Customers and order sizes of every product for ranges of days.
+
+    The daily summaries are stored, and every range is answered from them alone.  With the path of
+    summaries stored earlier, the shipments aren't read.
+    """
+    if summaries_path is None:
+        daily = profiles.daily_summaries(Tables(spark, data_dir).shipment_rows)
+        summaries = write_parquet(daily, new_output_path(spark, "daily-summaries"))
+    else:
+        summaries = spark.read.parquet(summaries_path)
+    return profiles.range_profile(summaries, ranges)
+
+
 def period_workdays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holiday and working days of every period label."""
     return features.period_workdays(Context(spark, data_dir).series)

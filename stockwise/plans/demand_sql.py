@@ -59,6 +59,21 @@ FROM valid GROUP BY ALL
 HAVING count(*) FILTER (WHERE loaded_at >= CAST(last_day(day) + 1 AS TIMESTAMP)) > 0
 """
 
+_COUNTS = """shipped_at IS NOT NULL AND barcode IS NOT NULL AND NOT regexp_full_match(barcode, '\\s*')
+       AND quantity > 0 AND NOT isnan(quantity)"""
+
+CORRECTED_DEMAND = f"""
+WITH versions AS (
+    SELECT *, row_number() OVER (PARTITION BY line_id ORDER BY loaded_at DESC,
+               CASE WHEN isnan(quantity) THEN NULL ELSE quantity END DESC NULLS LAST,
+               shipped_at DESC NULLS LAST, encode(barcode) DESC NULLS LAST) = 1 AS final
+    FROM shipment_rows)
+SELECT barcode AS product, last_day(CAST(shipped_at AS DATE)) AS ds, sum(quantity) AS y_reported,
+       coalesce(sum(quantity) FILTER (WHERE final), 0.0) AS y_corrected, count(*) FILTER (WHERE NOT final) AS n_superseded
+FROM versions WHERE {_COUNTS}
+GROUP BY ALL
+"""
+
 _HOLIDAYS = f"""
 CAST(CASE WHEN mode = 'weekly'
      THEN (SELECT count(*) FROM range(0, 7) r(i) WHERE {holiday('CAST(ds - CAST(r.i AS INTEGER) AS DATE)')})

@@ -36,6 +36,7 @@ CASES = [
     ("log_transform_flags", demand.log_transform_flags, demand_sql.LOG_TRANSFORM_FLAGS),
     ("history_tail", demand.history_tail, demand_sql.HISTORY_TAIL),
     ("late_row_restatements", demand.late_row_restatements, demand_sql.LATE_ROW_RESTATEMENTS),
+    ("corrected_demand", demand.corrected_demand, demand_sql.CORRECTED_DEMAND),
     ("period_workdays", demand.period_workdays, demand_sql.PERIOD_WORKDAYS),
     ("weekly_calendar", demand.weekly_calendar, demand_sql.WEEKLY_CALENDAR),
     ("monthly_calendar", demand.monthly_calendar, demand_sql.MONTHLY_CALENDAR),
