@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockwise import AS_OF_DEFAULT
 from stockwise.feature_sets import MONTHLY_FEATURES, WEEKLY_FEATURES
+from stockwise.operators import pooled
 from stockwise.operators import series as ser
 from stockwise.operators import training as tr
 from stockwise.plans.common import Context
@@ -98,3 +101,19 @@ def train_products(ctx: Context, products: DataFrame, run_dir: str) -> DataFrame
         F.when(error.isNull(), "ok").otherwise("error").alias("status"), error.alias("error")), f"{run_dir}/status")
     training_summary(ctx, statuses).write.parquet(f"{run_dir}/summary")
     return write_parquet(model_store.upsert_models(ctx.t.saved_models, model_rows(fits, ctx.as_of)), f"{run_dir}/models")
+
+
+def pooled_model(spark: SparkSession, data_dir: str, requested: int = 12, seed: int = 42, output_path: str | None = None) -> DataFrame:
+    """One model per mode over the whole catalogue, tested on each product's last periods; the models are stored."""
+    ctx = Context(spark, data_dir)
+    series, path = ctx.active_series, output_path or new_output_path(spark, "pooled_models")
+    split = write_parquet(tr.backtest_split(series, requested), f"{path}/split")
+    results = []
+    for mode in ("weekly", "monthly"):
+        rows = write_parquet(pooled.pooled_rows(series, split, mode), f"{path}/rows/{mode}")
+        # A mode without any product has nothing to learn from, and no rows.
+        if not rows.isEmpty():
+            model = pooled.fit_pooled(rows, seed)
+            model.save(f"{path}/model/{mode}")
+            results.append(pooled.predict_pooled(model, rows.where("tested")))
+    return reduce(DataFrame.unionByName, results, spark.createDataFrame([], pooled.SCHEMA))
