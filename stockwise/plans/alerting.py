@@ -100,4 +100,4 @@ def parts_alert_run(spark: SparkSession, data_dir: str, as_of: str = AS_OF_DEFAU
     state = spark.read.parquet(f"{before}/state") if before else alerts.state_from_table(ctx.t.alert_state)
     if not enabled and not force:
         return state
-    return run_alerts(ctx, state, new_run(root or new_output_path(spark, "alert_runs"), as_of))
+    return run_alerts(ctx, state, new_run(root or new_output_path(spark, "alert_runs"), stamp(as_of)))

@@ -25,11 +25,11 @@ class Context:
         self.as_of = as_of
         self._memo: dict[str, DataFrame] = {}
 
-    def replaced(self, **tables: DataFrame) -> Context:
-        """The same context over other input tables; derived tables that don't depend on them are kept."""
-        other = Context(self.spark, self.t.data_dir, self.as_of)
+    def replaced(self, as_of: str | None = None, **tables: DataFrame) -> Context:
+        """The same context at another time or over other input tables; derived tables that depend on neither are kept."""
+        other = Context(self.spark, self.t.data_dir, as_of or self.as_of)
         other.t = self.t.replaced(**tables)
-        stale = set().union(*(DEPENDENT.get(name, set(self._memo)) for name in tables))
+        stale = {"stock"}.union(*(DEPENDENT.get(name, set(self._memo)) for name in tables))
         other._memo = {key: df for key, df in self._memo.items() if key not in stale}
         return other
 

@@ -34,7 +34,7 @@ def planning_run(spark: SparkSession, data_dir: str, as_of: str, root: str) -> s
     finished = finished_runs(spark, root)
     if stamp(as_of) in finished:
         return finished[stamp(as_of)]
-    before, folder = run_before(finished, as_of), new_run(root, as_of)
+    before, folder = run_before(finished, as_of), new_run(root, stamp(as_of))
     models = spark.read.parquet(f"{before}/training/models") if before else spark.createDataFrame([], MODEL_SCHEMA)
     state = spark.read.parquet(f"{before}/state") if before else spark.createDataFrame([], STATE_SCHEMA)
     ctx = Context(spark, data_dir, as_of)

@@ -17,14 +17,14 @@ def stamp(as_of: str) -> str:
     return as_of.replace(" ", "T").replace(":", "")
 
 
-def new_run(root: str, as_of: str) -> str:
-    """A fresh folder for an attempt at the run of ``as_of``."""
-    return f"{root.rstrip('/')}/{stamp(as_of)}/{uuid.uuid4().hex}"
+def new_run(root: str, name: str, attempt: int = 0) -> str:
+    """A fresh folder for the named run; of finished attempts, the one with the highest number counts."""
+    return f"{root.rstrip('/')}/{name}/{attempt:012d}-{uuid.uuid4().hex}"
 
 
-def finished_runs(spark: SparkSession, root: str) -> dict[str, str]:
-    """The folder of every finished run, by its stamp, oldest first."""
-    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/*/*/state/_SUCCESS")
+def finished_runs(spark: SparkSession, root: str, result: str = "state") -> dict[str, str]:
+    """The folder of every run whose ``result`` is complete, by the run's name, in order of names."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/*/*/{result}/_SUCCESS")
     found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern) or []
     folders = sorted(str(status.getPath().getParent().getParent()) for status in found)
     return {folder.split("/")[-2]: folder for folder in folders}

@@ -1,12 +1,10 @@
 """Continuous shortage alerting over arriving stock counts.
 
-Each distinct count day is one stock snapshot.  Snapshots are applied in
-day order; one not newer than the last applied snapshot is ignored.  A
-snapshot for day d runs the notification run with as_of = d + 1 day, stock
-from the counts seen so far, and the state left by the previous snapshot.
-State must outlive 180 days and acknowledgement follows delivery, so the
-state lives in a versioned table driven by ``foreachBatch`` rather than in
-keyed streaming state with timeouts.
+Each distinct count day is one stock snapshot: the notification run of the next
+midnight, with stock from the counts up to then, continuing from the state
+that the day before it left.  Every day's state is kept.  Counts may come in any
+order and in any files: a batch that brings counts of an earlier day runs that
+day and all later ones again, so the state depends on the counts alone.
 """
 
 from __future__ import annotations
@@ -18,47 +16,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockwise.operators import alerts
-from stockwise.operators.alerts import STATE_SCHEMA
 from stockwise.plans.alerting import run_alerts
 from stockwise.plans.common import Context, consumption
+from stockwise.plans.runs import finished_runs, new_run, run_before, stamp
 from stockwise.session import new_output_path, write_parquet
-from stockwise.sources.stock import current_stock
-from stockwise.streaming.versioned import VersionedTable, path_exists
 
 
-class _SeenCounts(Context):
-    """A context whose stock comes from the counts the stream has seen."""
+def apply_counts(spark: SparkSession, data_dir: str, root: str, counts: DataFrame, batch_id: int) -> None:
+    """Store a batch of counts and run every count day from its earliest on.
 
-    def __init__(self, spark, data_dir, as_of, counts: DataFrame):
-        super().__init__(spark, data_dir, as_of)
-        self._memo["stock"] = current_stock(counts, as_of)
-
-
-def _advance(spark: SparkSession, data_dir: str, root: str, batch_id: int, complete: bool) -> None:
-    """Apply the count days seen but not yet applied, and commit the new state as ``batch_id``.
-
-    More counts of the newest day may still come, so it waits until a later day has arrived or
-    the input is ``complete``.  Runs write to folders of their own until the commit, so one that
-    was stopped is simply done again.
+    Applying a batch again, after a stop, gives the same states: its counts are equal rows, which change
+    no product's latest count.
     """
-    table = VersionedTable(spark, f"{root}/state")
-    version, last_day = table.latest()
-    seen = spark.read.parquet(f"{root}/counts/*")
-    days = sorted(row[0] for row in seen.select(F.to_date("counted_at").alias("day")).where("day is not null").distinct().collect())
-    due = [day for day in (days if complete else days[:-1]) if last_day is None or str(day) > last_day]
-    if not due:
-        table.mark(batch_id, version, last_day)
+    new = write_parquet(counts.where("counted_at IS NOT NULL"), f"{root}/counts/{uuid.uuid4().hex}")
+    first = new.agg(F.min(F.to_date("counted_at"))).first()[0]
+    if first is None:
         return
+    seen = spark.read.parquet(f"{root}/counts/*")
+    # One row per count day: a few hundred in years of weekly counts.
+    days = [row[0] for row in seen.select(F.to_date("counted_at").alias("day")).where(F.col("day") >= first).distinct().orderBy("day").collect()]
     context = Context(spark, data_dir)
-    runs = f"{root}/runs/{uuid.uuid4().hex}"
-    # Models and demand as they stand when the counts arrive.
-    expected = write_parquet(consumption(context), f"{runs}/consumption")
-    state = (spark.read.schema(STATE_SCHEMA).parquet(version) if version
-             else alerts.state_from_table(context.t.alert_state))
-    for day in due:
+    # Models and demand as they stand when the counts arrive, for all days of the batch.
+    expected = write_parquet(consumption(context), f"{root}/consumption/{uuid.uuid4().hex}")
+    before = run_before(finished_runs(spark, f"{root}/runs"), f"{first + dt.timedelta(days=1)} 00:00:00")
+    state = spark.read.parquet(f"{before}/state") if before else alerts.state_from_table(context.t.alert_state)
+    for day in days:
         as_of = f"{day + dt.timedelta(days=1)} 00:00:00"
-        state = run_alerts(_SeenCounts(spark, data_dir, as_of, seen), state, f"{runs}/day={day}", expected)
-    table.commit(batch_id, state, str(due[-1]))
+        run = context.replaced(as_of, stock_counts=seen)
+        state = run_alerts(run, state, new_run(f"{root}/runs", stamp(as_of), batch_id), expected)
 
 
 def start_alert_stream(spark: SparkSession, data_dir: str, root: str, trigger: dict | None = None,
@@ -66,8 +51,7 @@ def start_alert_stream(spark: SparkSession, data_dir: str, root: str, trigger: d
     """Start the stream over the stock-count files, or folders of files, of ``data_dir`` matching ``file_glob``.
 
     ``trigger`` defaults to processing what is available, then stopping; use
-    ``interval_trigger()`` for a run every six hours.  The newest count day is
-    applied once a later one arrives, or by ``finish_alerts``.
+    ``interval_trigger()`` for a run every six hours.
     """
     source = f"{data_dir.rstrip('/')}/{file_glob}"
     reader = spark.readStream.schema(spark.read.parquet(source).schema)
@@ -75,36 +59,26 @@ def start_alert_stream(spark: SparkSession, data_dir: str, root: str, trigger: d
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if VersionedTable(spark, f"{root}/state").committed(batch_id):
-            return
-        # Counts of a repeated batch are equal rows, which change no product's latest count.
-        batch.write.parquet(f"{root}/counts/{uuid.uuid4().hex}")
-        _advance(spark, data_dir, root, batch_id, complete=False)
+        apply_counts(spark, data_dir, root, batch, batch_id)
 
     return (reader.parquet(source).writeStream.foreachBatch(apply)
             .option("checkpointLocation", f"{root}/checkpoint")
             .trigger(**(trigger or {"availableNow": True})).start())
 
 
-def finish_alerts(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
-    """Apply the newest count day too, once all its counts have arrived; returns the state."""
-    table = VersionedTable(spark, f"{root}/state")
-    if path_exists(spark, f"{root}/counts/*/_SUCCESS"):
-        _advance(spark, data_dir, root, table.newest_batch(), complete=True)
-    version, _ = table.latest()
-    if version is None:
-        return alerts.state_from_table(Context(spark, data_dir).t.alert_state)
-    return spark.read.schema(STATE_SCHEMA).parquet(version)
+def alert_state(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
+    """The notice state after the newest count day; the stored state before the first."""
+    finished = list(finished_runs(spark, f"{root}/runs").values())
+    return spark.read.parquet(f"{finished[-1]}/state") if finished else alerts.state_from_table(Context(spark, data_dir).t.alert_state)
 
 
 def parts_alert_stream(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Run the alert stream over all arrived counts and return the final state."""
     root = root or new_output_path(spark, "alert_stream")
     start_alert_stream(spark, data_dir, root).awaitTermination()
-    return finish_alerts(spark, data_dir, root)
+    return alert_state(spark, data_dir, root)
 
 
 def interval_trigger(minutes: int = 360) -> dict:
     """A processing-time trigger every ``minutes`` minutes (default six hours)."""
     return {"processingTime": f"{minutes} minutes"}
-

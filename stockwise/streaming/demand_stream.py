@@ -2,9 +2,8 @@
 
 Rows of any age are accepted: a late row adds to its own month, however
 old, so no watermark is used and nothing is dropped.  Each micro-batch is
-reduced to (product, month) totals and merged into the table with a full
-outer join keyed by (product, ds); the merge is exactly-once through
-versioned writes (see ``versioned``).
+reduced to (product, month) totals in a folder of its own, and the table is
+their sum, so no batch rewrites what earlier ones wrote.
 """
 
 from __future__ import annotations
@@ -14,8 +13,8 @@ from pyspark.sql import functions as F
 
 from stockwise.functions.numeric import positive
 from stockwise.functions.text import is_blank
+from stockwise.plans.runs import finished_runs, new_run
 from stockwise.session import new_output_path
-from stockwise.streaming.versioned import VersionedTable
 
 DEMAND_SCHEMA = "product string, ds date, y double, updated_at timestamp_ntz"
 
@@ -27,14 +26,12 @@ def batch_totals(rows: DataFrame) -> DataFrame:
         F.sum("quantity").alias("y"), F.max("loaded_at").alias("updated_at"))
 
 
-def merge_totals(table: DataFrame, totals: DataFrame) -> DataFrame:
-    """Add batch totals into the table by (product, ds)."""
-    t = table.select("product", "ds", F.col("y").alias("y0"), F.col("updated_at").alias("u0"))
-    b = totals.select("product", "ds", F.col("y").alias("y1"), F.col("updated_at").alias("u1"))
-    return t.join(b, ["product", "ds"], "full_outer").select(
-        "product", "ds",
-        (F.coalesce("y0", F.lit(0.0)) + F.coalesce("y1", F.lit(0.0))).alias("y"),
-        F.greatest("u0", "u1").alias("updated_at"))
+def demand_table(spark: SparkSession, root: str) -> DataFrame:
+    """The monthly demand of all batches so far: one finished result of each, summed up."""
+    folders = finished_runs(spark, f"{root}/batches", "totals").values()
+    totals = spark.read.schema(DEMAND_SCHEMA).parquet(*(f"{folder}/totals" for folder in folders)) if folders else spark.createDataFrame(
+        [], DEMAND_SCHEMA)
+    return totals.groupBy("product", "ds").agg(F.sum("y").alias("y"), F.max("updated_at").alias("updated_at"))
 
 
 def start_demand_stream(spark: SparkSession, source_dir: str, root: str, trigger: dict | None = None,
@@ -47,15 +44,12 @@ def start_demand_stream(spark: SparkSession, source_dir: str, root: str, trigger
     reader = spark.readStream.schema(spark.read.parquet(source).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    table = VersionedTable(spark, f"{root}/demand")
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        if table.committed(batch_id):
-            return
-        merged = merge_totals(table.read(DEMAND_SCHEMA), batch_totals(batch))
-        table.commit(batch_id, merged)
+    def store(batch: DataFrame, batch_id: int) -> None:
+        # A batch done again after a stop gives the same totals, of which one copy is read.
+        batch_totals(batch).write.parquet(f"{new_run(f'{root}/batches', f'{batch_id:012d}')}/totals")
 
-    return (reader.parquet(source).writeStream.foreachBatch(merge)
+    return (reader.parquet(source).writeStream.foreachBatch(store)
             .option("checkpointLocation", f"{root}/checkpoint")
             .trigger(**(trigger or {"availableNow": True})).start())
 
@@ -65,4 +59,4 @@ def demand_stream(spark: SparkSession, data_dir: str, root: str | None = None) -
     root = root or new_output_path(spark, "demand_stream")
     query = start_demand_stream(spark, data_dir, root)
     query.awaitTermination()
-    return VersionedTable(spark, f"{root}/demand").read(DEMAND_SCHEMA)
+    return demand_table(spark, root)

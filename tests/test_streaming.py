@@ -6,17 +6,16 @@ import datetime as dt
 import os
 import tempfile
 
-import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from stockwise.operators import alerts
 from stockwise.plans import alerting, demand
-from stockwise.plans.common import Context
+from stockwise.plans.common import Context, consumption
+from stockwise.plans.runs import new_run
 from stockwise.session import TABLE_NAMES
 from stockwise.streaming import alert_stream, demand_stream
-from stockwise.streaming.versioned import VersionedTable
 from tests.conftest import sf_dir
 
 
@@ -38,20 +37,19 @@ def test_demand_stream_equals_monthly_demand_across_a_restart(spark):
         os.makedirs(f"{work}/shipment_rows_{part}.parquet")
         pq.write_table(table.filter(mask), f"{work}/shipment_rows_{part}.parquet/part-0.parquet")
     root = tempfile.mkdtemp(prefix="stream-out-", dir="/tmp")
-    # A stop while a marker was being written leaves its folder unfinished.
-    os.makedirs(f"{root}/demand/_commits/batch_{0:012d}_unfinished/_temporary")
+    # A stop while a batch was being written leaves its folder unfinished.
+    os.makedirs(f"{root}/batches/{0:012d}/{9:012d}-unfinished/totals/_temporary")
     first = demand_stream.start_demand_stream(spark, work, root, file_glob="shipment_rows_[01].parquet",
                                               max_files_per_trigger=1)
     first.awaitTermination()
     again = demand_stream.start_demand_stream(spark, work, root, file_glob="shipment_rows_*.parquet",
                                               max_files_per_trigger=1)
     again.awaitTermination()
-    table = VersionedTable(spark, f"{root}/demand")
-    got = table.read(demand_stream.DEMAND_SCHEMA)
-    expected = demand.monthly_demand(spark, src)
-    assert _rows(got.select("product", "ds", "y")) == _rows(expected)
-    # a replayed batch is skipped: its commit exists
-    assert table.committed(0)
+    # A batch done again counts once.
+    demand_stream.batch_totals(spark.read.parquet(f"{work}/shipment_rows_0.parquet")).write.parquet(
+        f"{new_run(f'{root}/batches', f'{0:012d}')}/totals")
+    got = demand_stream.demand_table(spark, root)
+    assert _rows(got.select("product", "ds", "y")) == _rows(demand.monthly_demand(spark, src))
 
 
 def test_alert_stream_equals_runs_per_count_day(spark):
@@ -61,34 +59,26 @@ def test_alert_stream_equals_runs_per_count_day(spark):
         if name != "stock_counts":
             spark.read.parquet(f"{src}/{name}.parquet").write.parquet(f"{work}/{name}.parquet")
     counts = pq.read_table(f"{src}/stock_counts.parquet")
-    at = counts.column("counted_at")
-    first = pc.and_(pc.greater_equal(at, dt.datetime(2025, 12, 15)), pc.less(at, dt.datetime(2025, 12, 22)))
-    # The day in the middle comes in two files.
-    middle = counts.filter(pc.and_(pc.greater_equal(at, dt.datetime(2025, 12, 22)), pc.less(at, dt.datetime(2025, 12, 29))))
-    half = middle.num_rows // 2
-    parts = {"a": [counts.filter(first), middle.slice(0, half)],
-             "b": [middle.slice(half), counts.filter(pc.greater_equal(at, dt.datetime(2025, 12, 29)))]}
-    for name, tables in parts.items():
-        pq.write_table(pa.concat_tables(tables), f"{work}/stock_counts_{name}.parquet")
-    late = spark.read.parquet(f"{src}/stock_counts.parquet").where(F.col("counted_at") >= "2025-12-15")
-    root = tempfile.mkdtemp(prefix="alert-out-", dir="/tmp")
-    alert_stream.start_alert_stream(spark, work, root, max_files_per_trigger=1).awaitTermination()
-    _, newest = VersionedTable(spark, f"{root}/state").latest()
-    assert newest == "2025-12-22", "the newest day waits for the rest of its counts"
-    streamed = alert_stream.finish_alerts(spark, work, root)
-    _, last_day = VersionedTable(spark, f"{root}/state").latest()
+    counts = counts.filter(pc.greater_equal(counts.column("counted_at"), dt.datetime(2025, 12, 15)))
+    # The same counts whole, and split by product, so that every day comes in both files.
+    middle = sorted(set(counts.column("barcode").to_pylist()))[counts.num_rows // 7]
+    first = pc.less(counts.column("barcode"), middle)
+    pq.write_table(counts.filter(first), f"{work}/stock_counts_a.parquet")
+    pq.write_table(counts.filter(pc.invert(first)), f"{work}/stock_counts_b.parquet")
+    pq.write_table(counts, f"{work}/whole.parquet")
+    roots = [tempfile.mkdtemp(prefix="alert-out-", dir="/tmp") for _ in range(2)]
+    alert_stream.start_alert_stream(spark, work, roots[0], max_files_per_trigger=1).awaitTermination()
+    alert_stream.start_alert_stream(spark, work, roots[1], file_glob="whole*.parquet").awaitTermination()
+    streamed = [_rows(alert_stream.alert_state(spark, work, root)) for root in roots]
+    assert streamed[0] == streamed[1]
+    # A batch applied again changes nothing.
+    alert_stream.apply_counts(spark, work, roots[1], spark.read.parquet(f"{work}/stock_counts_b.parquet"), 1)
+    assert _rows(alert_stream.alert_state(spark, work, roots[1])) == streamed[0]
 
-    days = sorted({r[0] for r in late.select(F.to_date("counted_at")).collect()})
-    assert last_day == str(days[-1])
+    late = spark.read.parquet(f"{work}/whole.parquet")
     state = alerts.state_from_table(spark.read.parquet(f"{src}/alert_state.parquet"))
-    cons = None
-    for day in days:
-        as_of = f"{day + dt.timedelta(days=1)} 00:00:00"
-        seen = late.where(F.to_date("counted_at") <= day)
-        ctx = alert_stream._SeenCounts(spark, work, as_of, seen)
-        run_dir = tempfile.mkdtemp(prefix="alert-batch-", dir="/tmp")
-        if cons is None:
-            from stockwise.plans.common import consumption
-            cons = consumption(Context(spark, work))
-        state = alerting.run_alerts(ctx, state, os.path.join(run_dir, "run"), cons)
-    assert _rows(streamed) == _rows(state)
+    expected = consumption(Context(spark, work))
+    for day in sorted({r[0] for r in late.select(F.to_date("counted_at")).collect()}):
+        ctx = Context(spark, work).replaced(f"{day + dt.timedelta(days=1)} 00:00:00", stock_counts=late)
+        state = alerting.run_alerts(ctx, state, os.path.join(tempfile.mkdtemp(prefix="alert-batch-", dir="/tmp"), "run"), expected)
+    assert streamed[0] == _rows(state)
