@@ -29,6 +29,9 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
 SEQUENCE_TOKENS = 4096
 
+# Token ids handed back to Spark at a time.
+LOT_BYTES = 4 << 20
+
 # A character that the tokenizer encodes as one token of its own; it parts words encoded together.
 MARK = "\x01"
 
@@ -98,13 +101,19 @@ def token_pieces(docs: DataFrame, tokenizer_dir: str, with_ids: bool = False) ->
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = shared_encoder(tokenizer_json)
         for batch in batches:
-            rows = []
+            rows, size = [], 0
             for doc_id, text in zip(batch["doc_id"].array, batch["text"], strict=True):
                 ids = encoder.encode(text or "") + end
                 for at in range(0, len(ids), step):
                     piece = ids[at:at + step]
                     rows.append((doc_id, at // 4, len(piece) // 4, zlib.crc32(piece), len(ids) // 4, *[piece] * with_ids))
-            yield pd.DataFrame(rows, columns=columns)
+                size += len(ids)
+                # Results leave in small lots, however long the texts of a batch are.
+                if size > LOT_BYTES:
+                    yield pd.DataFrame(rows, columns=columns)
+                    rows, size = [], 0
+            if rows:
+                yield pd.DataFrame(rows, columns=columns)
 
     return docs.select("doc_id", "text").mapInPandas(
         encode, "doc_id long, start long, length long, ids_crc32 long, doc_tokens long" + ", ids binary" * with_ids)
