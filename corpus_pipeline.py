@@ -11,26 +11,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockwise.llm import language_id, mixing, near_duplicates, packing, personal_data
-from stockwise.llm.common import corpus_table
-from stockwise.session import new_output_path, ship_package, write_parquet
+from stockwise.llm.common import corpus_table, prepare_session
+from stockwise.session import new_output_path, write_parquet
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Set ``lang`` to the language found, ``und`` if no row is labelled; documents without any text in letters go."""
-    ship_package(spark)
+    prepare_session(spark)
     model = language_id.fit_languages(docs)
     return docs.withColumn("lang", language_id.language_of(F.col("text"), *model)).where("lang is not null")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
-    ship_package(spark)
+    prepare_session(spark)
     return near_duplicates.drop_near_duplicates(docs)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace personal data by its kind."""
-    ship_package(spark)
+    prepare_session(spark)
     return docs.withColumn("text", personal_data.redacted(F.col("text"))).withColumn("n_chars", F.length("text").cast("long"))
 
 
@@ -41,7 +41,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Tokenise the mix and pack it into training sequences; the result holds their token ids."""
-    ship_package(spark)
+    prepare_session(spark)
     return packing.pack_documents(docs, with_ids=True)
 
 
