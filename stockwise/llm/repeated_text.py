@@ -1,12 +1,10 @@
-"""Removing text that repeats, by comparing windows around sampled anchors.
+"""Removing text that repeats, by distributed prefix doubling.
 
 Every byte covered by a string of 200 bytes that also starts elsewhere goes.
-Sorting all positions at growing prefix lengths would move each byte of the
-corpus several times.  Instead, each 200-byte window is represented by its
-anchor, the 32-byte string of least hash inside it; equal windows have equal
-anchors at equal offsets.  Spark groups the anchors by rank (a hash of the
-string), drops unique ones, and ranks the windows of the others again by longer
-strings, until they are unique or the length reaches 200.
+Each position gets a rank, a hash of the 25 bytes from there on.  Spark brings
+equal ranks together and drops positions whose rank is unique.  The ranks of
+two positions 25, 50, then 100 bytes apart make the rank of a string twice as
+long, until the strings have 200 bytes.
 """
 
 from __future__ import annotations
@@ -23,62 +21,20 @@ from stockwise.llm.common import corpus_table
 from stockwise.llm.hashing import RangeHasher
 from stockwise.session import new_output_path, write_parquet
 
-LENGTH, ANCHOR = 200, 32
-# How many neighbouring windows share a rank in the second and third round; in the first, all with one anchor do.
-WIDTHS = (16, 1)
+# Length of the strings that may not repeat, and of those ranked first: three doublings apart.
+LENGTH, FIRST = 200, 25
 
-# Windows of one anchor: it lies `low` to `high` bytes after their starts.  `core` is the rank of what
-# equal windows must share, `whole` that of all their text together.
-NODES = "doc_id long, anchor int, low int, high int, core long, whole long"
 
-
-def anchored_windows(hasher: RangeHasher, size: int) -> tuple[np.ndarray, ...]:
-    """anchor, low and high of each run of windows with one anchor, in a text of ``size`` bytes (LENGTH at least)."""
-    starts = np.arange(size - ANCHOR + 1)
-    # Least hash first, then leftmost.
-    order = hasher(starts, starts + ANCHOR) >> np.uint64(32) << np.uint64(32) | starts.astype(np.uint64)
-    width, windows = LENGTH - ANCHOR + 1, size - LENGTH + 1
-    blocks = np.pad(order, (0, -len(order) % width), constant_values=np.uint64(2**64 - 1)).reshape(-1, width)
-    up_to = np.minimum.accumulate(blocks, axis=1).ravel()
-    onward = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
-    anchor = (np.minimum(onward[:windows], up_to[width - 1:width - 1 + windows]) & np.uint64(2**32 - 1)).astype(np.int64)
-    first = np.flatnonzero(np.diff(anchor, prepend=-1))
-    last = np.append(first[1:], windows) - 1
-    return anchor[first], anchor[first] - last, anchor[first] - first
-
-
-def _ranked(hasher: RangeHasher, anchor: np.ndarray, low: np.ndarray, high: np.ndarray, width: int) -> list[np.ndarray]:
-    """Split runs of windows at multiples of ``width`` and rank each part."""
-    parts = high // width - low // width + 1
-    turn = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
-    anchor, low, high = (np.repeat(x, parts) for x in (anchor, low, high))
-    least = (low // width + turn) * width
-    most = np.minimum(least + width - 1, LENGTH - ANCHOR)
-    core = hasher(anchor - least, anchor - most + LENGTH)
-    low, high = np.maximum(low, least), np.minimum(high, most)
-    whole = hasher(anchor - high, anchor - low + LENGTH)
-    return [anchor, low, high, core.view(np.int64), whole.view(np.int64)]
-
-
-def _node_rows(doc_ids: pd.Series, ranked: list[list[np.ndarray]]) -> pd.DataFrame:
-    """One table of the ranked runs of many documents."""
-    counts = [len(own[0]) for own in ranked]
-    columns = [np.concatenate(parts) for parts in zip(*ranked, strict=True)] if ranked else [[]] * 5
-    return pd.DataFrame(dict(zip(("doc_id", "anchor", "low", "high", "core", "whole"),
-                                 (np.repeat(doc_ids.to_numpy(), counts), *columns), strict=True)))
-
-
-def _scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _first_ranks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        ranked = []
+        starts, ranks = [np.empty(0, np.int32)], [np.empty(0, np.int64)]
         for text in batch["text"]:
             data = (text or "").encode()
-            if len(data) >= LENGTH:
-                hasher = RangeHasher(data)
-                ranked.append(_ranked(hasher, *anchored_windows(hasher, len(data)), width=LENGTH))
-            else:
-                ranked.append([np.empty(0, np.int64)] * 5)
-        yield _node_rows(batch["doc_id"], ranked)
+            own = np.arange(len(data) - FIRST + 1 if len(data) >= LENGTH else 0)
+            starts.append(own.astype(np.int32))
+            ranks.append(RangeHasher(data)(own, own + FIRST).view(np.int64))
+        yield pd.DataFrame({"doc_id": np.repeat(batch["doc_id"].to_numpy(), [len(own) for own in starts[1:]]),
+                            "start": np.concatenate(starts), "rank": np.concatenate(ranks)})
 
 
 def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -105,40 +61,19 @@ def remove_repeats(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     as empty.  Repeated rows are copies of each other.  Other columns are ignored.
     """
     save = lambda table, kind: write_parquet(table, new_output_path(docs.sparkSession, kind))
-    nodes = save(docs.select("doc_id", "text").mapInPandas(_scan, NODES), "anchors")
-    texts, spans = None, []
-    for width in (*WIDTHS, None):
-        again = nodes.groupBy("core").agg(F.count("*").alias("n")).where("n > 1").select("core")
-        alike = save(nodes.join(again, "core", "left_semi"), "alike")
-        if texts is None:
-            # Only documents with a repeated anchor are looked at again.
-            texts = save(docs.select("doc_id", "text").join(alike.select("doc_id").distinct(), "doc_id", "left_semi"), "texts")
-        found = F.struct((F.col("anchor") - F.col("high")).alias("first"), (F.col("anchor") - F.col("low") + LENGTH).alias("end"))
-        if width is None:
-            spans.append(alike.select("doc_id", found.alias("span")))
+    ranks = save(docs.select("doc_id", "text").mapInPandas(_first_ranks, "doc_id long, start int, rank long"), "ranks")
+    size = FIRST
+    while True:
+        again = save(ranks.groupBy("rank").agg(F.count("*").alias("n")).where("n > 1").select("rank"), "repeated-ranks")
+        ranks = save(ranks.join(again, "rank", "left_semi").select("doc_id", "start", "rank"), "repeated-positions")
+        if size == LENGTH:
             break
-        copied = save(alike.groupBy("whole").agg(
-            F.count("*").alias("n"), F.min(F.struct("doc_id", "anchor", "low", "high", "core")).alias("first")).where("n > 1"), "copied")
-        spans.append(alike.join(copied.select("whole"), "whole", "left_semi").select("doc_id", found.alias("span")))
-        unsure = save(alike.join(copied.select("whole"), "whole", "left_anti")
-                      .select("doc_id", "anchor", "low", "high", "core"), "unsure")
-        # What is settled stays in the comparison by one copy, where it may match something unsettled.
-        settled = copied.select("first.*").join(unsure.select("core").distinct(), "core", "left_semi")
-        runs = (unsure.unionByName(settled).groupBy("doc_id")
-                .agg(F.collect_list(F.struct("anchor", "low", "high")).alias("runs"))
-                .select("doc_id", "runs.anchor", "runs.low", "runs.high"))
-
-        def rank_again(batches: Iterator[pd.DataFrame], width: int = width) -> Iterator[pd.DataFrame]:
-            for batch in batches:
-                yield _node_rows(batch["doc_id"], [
-                    _ranked(RangeHasher(text.encode()), *(run.astype(np.int64) for run in runs), width=width)
-                    for text, *runs in zip(*(batch[c] for c in ("text", "anchor", "low", "high")), strict=True)])
-
-        nodes = save(texts.join(runs, "doc_id").select("doc_id", "text", "anchor", "low", "high")
-                     .mapInPandas(rank_again, NODES), "nodes")
-    all_spans = spans[0].unionByName(spans[1]).unionByName(spans[2])
-    cut = save(texts.join(all_spans.groupBy("doc_id").agg(F.collect_list("span").alias("spans")), "doc_id")
-               .select("doc_id", "text", "spans.first", "spans.end")
+        later = ranks.select("doc_id", (F.col("start") - size).alias("start"), F.col("rank").alias("later"))
+        ranks = save(ranks.join(later, ["doc_id", "start"]).select("doc_id", "start", F.xxhash64("rank", "later").alias("rank")), "ranks")
+        size *= 2
+    starts = ranks.groupBy("doc_id").agg(F.collect_list("start").alias("first"))
+    cut = save(docs.select("doc_id", "text").join(starts, "doc_id")
+               .select("doc_id", "text", "first", F.transform("first", lambda start: start + LENGTH).alias("end"))
                .mapInPandas(_cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept string"),
                "cut-texts")
     data = F.encode(F.coalesce("text", F.lit("")), "UTF-8")
