@@ -1,8 +1,8 @@
 """Removing text that repeats, by comparing windows around sampled anchors.
 
 Every byte covered by a string of 200 bytes that also starts elsewhere goes.
-Sorting all positions at growing prefix lengths would move each byte of the
-corpus several times.  Instead, each 200-byte window is represented by its
+Sorting all positions at growing prefix lengths would write a rank of eight
+bytes for every byte of the corpus, several times.  Instead, each 200-byte window is represented by its
 anchor, the 32-byte string of least hash inside it; equal windows have equal
 anchors at equal offsets.  Spark groups the anchors by rank (a hash of the
 string), drops unique ones, and ranks the windows of the others again by longer
@@ -108,7 +108,8 @@ def remove_repeats(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     nodes = save(docs.select("doc_id", "text").mapInPandas(_scan, NODES), "anchors")
     texts, spans = None, []
     for width in (*WIDTHS, None):
-        again = nodes.groupBy("core").agg(F.count("*").alias("n")).where("n > 1").select("core")
+        # Written first, so that Spark can split the join on a core that very many windows share.
+        again = save(nodes.groupBy("core").agg(F.count("*").alias("n")).where("n > 1").select("core"), "repeated-cores")
         alike = save(nodes.join(again, "core", "left_semi"), "alike")
         if texts is None:
             # Only documents with a repeated anchor are looked at again.
