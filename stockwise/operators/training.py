@@ -10,6 +10,8 @@ becomes a row with an error instead of failing the job.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -87,6 +89,62 @@ def train_ridge(rows: DataFrame) -> DataFrame:
     return spread(rows).mapInPandas(_batches(_fit_ridge, cols), RIDGE_SCHEMA)
 
 
+# Penalties tried where none are named.
+PENALTIES = (0.01, 0.1, 1.0, 10.0, 100.0, 1000.0, 10000.0)
+
+TUNED_SCHEMA = ("product string, mode string, penalty double, n_folds int, cv_rmse double, chosen boolean, "
+                "feature_cols array<string>, use_log1p boolean, intercept double, coef array<double>, n_periods int")
+
+
+def penalty_scores(X: np.ndarray, y: np.ndarray, n_train: list[int], penalties: list[float]) -> np.ndarray:
+    """Mean RMSE over the folds for each penalty.
+
+    A fold trains on its first rows and is tested on the next ones, as many as lie between one fold and
+    the next.  Its training rows are summed up once, and every penalty is solved from the sums.
+    """
+    size = n_train[1] - n_train[0]
+    errors = np.empty((len(n_train), len(penalties)))
+    for i, n in enumerate(n_train):
+        sums = L.ridge_sums(X[:n], y[:n])
+        for j, penalty in enumerate(penalties):
+            intercept, coef = L.ridge_solve(sums, penalty)
+            errors[i, j] = np.sqrt(np.mean((intercept + X[n:n + size] @ coef - y[n:n + size]) ** 2))
+    return errors.mean(axis=0)
+
+
+def choose_penalty(scores: np.ndarray) -> int:
+    """Position of the largest penalty that scores as well as the best one; penalties ascend."""
+    return int(np.flatnonzero(scores <= 1.000001 * scores.min() + 1e-9)[-1])
+
+
+def tune_ridge(rows: DataFrame, folds: DataFrame, penalties: tuple[float, ...] = PENALTIES) -> DataFrame:
+    """Score ridge penalties per product on later periods, and refit the chosen one on all rows.
+
+    ``rows`` has a training matrix per product, ``folds`` its validation folds.  The result has a row
+    per product and penalty; the chosen penalty's row holds the refitted model.  Products without
+    folds have no rows.
+    """
+    tried = sorted({float(p) for p in penalties})
+    starts = folds.groupBy("product").agg(F.array_sort(F.collect_list("n_train")).alias("n_train"))
+    columns = [c.split()[0] for c in TUNED_SCHEMA.split(", ")]
+
+    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            out = []
+            for product, mode, use_log, x, y, n_train in batch.itertuples(index=False):
+                X, target = _matrix(x), _target(np.asarray(y, dtype=float), use_log)
+                scores = penalty_scores(X, target, list(n_train), tried)
+                best = choose_penalty(scores)
+                intercept, coef = L.ridge_fit(X, target, tried[best])
+                model = (list(features_for(mode)), bool(use_log), intercept, coef.tolist(), len(target))
+                out += [(product, mode, penalty, len(n_train), float(scores[i]), i == best, *(model if i == best else (None,) * 5))
+                        for i, penalty in enumerate(tried)]
+            yield pd.DataFrame(out, columns=columns).astype({"n_periods": "Int32"})
+
+    return (spread(rows.join(starts, "product").select("product", "mode", "use_log1p", "x", "y", "n_train"))
+            .mapInPandas(score, TUNED_SCHEMA))
+
+
 def cv_folds(series: DataFrame) -> DataFrame:
     """Expanding-window folds per series: k = min(4, max(2, n // d)), s = n // (k + 1)."""
     per = series.groupBy("product").agg(F.any_value("mode").alias("mode"),

@@ -8,6 +8,7 @@ from stockwise import AS_OF_DEFAULT
 from stockwise.session import Tables, new_output_path, write_parquet
 from stockwise.sources import shipments as ship
 from stockwise.sources import stock
+from stockwise.sources.intake import take_in
 
 
 def load_db_shipments(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
@@ -38,6 +39,12 @@ def current_stock(spark: SparkSession, data_dir: str, as_of: str = AS_OF_DEFAULT
     return stock.current_stock(Tables(spark, data_dir).stock_counts, as_of)
 
 
+def source_intake(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
+    """Take in shipments, inventory and parts together: rows, rejected rows and repaired amounts per source and product."""
+    tables = Tables(spark, data_dir)
+    return take_in(tables.shipment_export, tables.stock_counts, tables.bom_parts, output_path or new_output_path(spark, "intake"))
+
+
 def load_bom_parts(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """The flat bill of materials with cleaned part stock, written as a table."""
     df = stock.load_bom_parts(Tables(spark, data_dir).bom_parts)

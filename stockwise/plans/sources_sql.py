@@ -37,3 +37,17 @@ SELECT barcode, part_name,
        CASE WHEN stock IS NULL OR {is_nan('stock')} OR stock < 0 THEN 0.0 ELSE stock END AS stock
 FROM bom_parts
 """
+
+SOURCE_INTAKE = f"""
+WITH amounts AS (
+    SELECT 'shipments' AS source, barcode, TRY_CAST({utrim('qty')} AS DOUBLE) AS amount,
+           try_strptime({utrim('shipped_on')}, ['%Y-%m-%d %H:%M:%S', '%Y-%m-%d', '%Y/%m/%d']) IS NULL AS rejected
+    FROM shipment_export
+    UNION ALL SELECT 'inventory', barcode, on_hand, false FROM stock_counts
+    UNION ALL SELECT 'parts', barcode, stock, false FROM bom_parts),
+judged AS (SELECT *, amount IS NULL OR {is_nan('amount')} OR amount < 0 AS bad FROM amounts)
+SELECT source, barcode, count(*) AS n_rows, count(*) FILTER (rejected) AS n_rejected,
+       count(*) FILTER (bad AND NOT rejected) AS n_repaired,
+       coalesce(sum(amount) FILTER (NOT bad AND NOT rejected), 0.0) AS total
+FROM judged GROUP BY source, barcode
+"""

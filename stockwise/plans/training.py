@@ -31,10 +31,11 @@ def training_input(ctx: Context, products: DataFrame | None = None) -> DataFrame
 
 
 def model_rows(fitted: DataFrame, as_of: str) -> DataFrame:
-    """Fitted ridge models as rows of the model table (ids are given on saving); failed fits have none."""
-    return fitted.where("error IS NULL").select(
+    """Fitted ridge models as rows of the model table (ids are given on saving)."""
+    cv_rmse = F.col("cv_rmse") if "cv_rmse" in fitted.columns else F.lit(None).cast("double")
+    return fitted.select(
         F.col("product").alias("barcode"), "mode", F.lit("ridge").alias("learner"), "feature_cols", "use_log1p", "intercept", "coef",
-        "n_periods", F.lit(None).cast("double").alias("cv_rmse"), F.lit(as_of).cast("timestamp_ntz").alias("trained_at"))
+        "n_periods", cv_rmse.alias("cv_rmse"), F.lit(as_of).cast("timestamp_ntz").alias("trained_at"))
 
 
 def train_ridge(spark: SparkSession, data_dir: str, as_of: str = AS_OF_DEFAULT,
@@ -45,7 +46,7 @@ def train_ridge(spark: SparkSession, data_dir: str, as_of: str = AS_OF_DEFAULT,
     """
     ctx = Context(spark, data_dir, as_of)
     fitted = write_parquet(tr.train_ridge(training_input(ctx)), new_output_path(spark, "ridge_fits"))
-    store = model_store.upsert_models(ctx.t.saved_models, model_rows(fitted, as_of))
+    store = model_store.upsert_models(ctx.t.saved_models, model_rows(fitted.where("error IS NULL"), as_of))
     store.write.parquet(output_path or new_output_path(spark, "model_store"))
     names = F.when(F.col("mode") == "weekly", F.array(*map(F.lit, WEEKLY_FEATURES))).otherwise(F.array(*map(F.lit, MONTHLY_FEATURES)))
     return ctx.assigned.select("product", "mode").join(fitted, ["product", "mode"], "left").select(
@@ -53,6 +54,17 @@ def train_ridge(spark: SparkSession, data_dir: str, as_of: str = AS_OF_DEFAULT,
         "intercept", "coef", F.coalesce("n_periods", F.lit(0)).alias("n_periods"))
 
 
+def tune_ridge(spark: SparkSession, data_dir: str, as_of: str = AS_OF_DEFAULT, penalties: tuple[float, ...] = tr.PENALTIES,
+               output_path: str | None = None) -> DataFrame:
+    """Find each active product's best ridge penalty on later periods; the model refitted with it is stored."""
+    ctx = Context(spark, data_dir, as_of)
+    folds = tr.cv_folds(ctx.series.join(ctx.assigned, ["product", "mode"], "left_semi"))
+    tuned = write_parquet(tr.tune_ridge(training_input(ctx), folds, penalties), new_output_path(spark, "ridge_tuning"))
+    store = model_store.upsert_models(ctx.t.saved_models, model_rows(tuned.where("chosen"), as_of))
+    store.write.parquet(output_path or new_output_path(spark, "model_store"))
+    return tuned.select("product", "mode", "penalty", "n_folds", "cv_rmse", "chosen")
+
+
 def cv_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expanding-window validation folds of each active product's series."""
     ctx = Context(spark, data_dir)
@@ -100,7 +112,7 @@ def train_products(ctx: Context, products: DataFrame, run_dir: str) -> DataFrame
         "product", "mode", F.lit("ridge").alias("learner"), F.coalesce("n_periods", F.lit(0)).alias("n_periods"), "use_log1p",
         F.when(error.isNull(), "ok").otherwise("error").alias("status"), error.alias("error")), f"{run_dir}/status")
     training_summary(ctx, statuses).write.parquet(f"{run_dir}/summary")
-    return write_parquet(model_store.upsert_models(ctx.t.saved_models, model_rows(fits, ctx.as_of)), f"{run_dir}/models")
+    return write_parquet(model_store.upsert_models(ctx.t.saved_models, model_rows(fits.where("error IS NULL"), ctx.as_of)), f"{run_dir}/models")
 
 
 def pooled_model(spark: SparkSession, data_dir: str, requested: int = 12, seed: int = 42, output_path: str | None = None) -> DataFrame:

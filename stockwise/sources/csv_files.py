@@ -34,10 +34,11 @@ def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("header", True).option("inferSchema", False).csv(path)
 
 
-def _require(df: DataFrame, required: tuple[str, ...], what: str) -> None:
+def require_columns(df: DataFrame, required: tuple[str, ...], what: str) -> None:
+    """Stop and name the required columns that a table lacks."""
     missing = [c for c in required if c not in df.columns]
     if missing:
-        raise ValueError(f"{what} file lacks required columns: {', '.join(missing)}")
+        raise ValueError(f"{what} lacks required columns: {', '.join(missing)}")
 
 
 def _number_or_zero(col: F.Column) -> F.Column:
@@ -49,7 +50,7 @@ def _number_or_zero(col: F.Column) -> F.Column:
 def read_shipments_csv(spark: SparkSession, path: str) -> DataFrame:
     """Shipments: undated rows dropped, bad or negative quantities kept as 0, customer optional."""
     df = read_csv_text(spark, path)
-    _require(df, SHIPMENT_REQUIRED, "shipments")
+    require_columns(df, SHIPMENT_REQUIRED, "shipments file")
     customer = known_customer(F.col("customer_id")) if "customer_id" in df.columns else F.lit(None).cast("string")
     return df.select(
         parse_export_timestamp(F.col("shipment_date")).alias("shipped_at"),
@@ -62,14 +63,14 @@ def read_shipments_csv(spark: SparkSession, path: str) -> DataFrame:
 def read_inventory_csv(spark: SparkSession, path: str) -> DataFrame:
     """Inventory: product and stock, bad or negative stock as 0."""
     df = read_csv_text(spark, path)
-    _require(df, INVENTORY_REQUIRED, "inventory")
+    require_columns(df, INVENTORY_REQUIRED, "inventory file")
     return df.select("barcode", _number_or_zero(F.col("inventory")).alias("on_hand"))
 
 
 def read_parts_csv(spark: SparkSession, path: str) -> DataFrame:
     """Bill of materials for all products in one scan, bad or negative part stock as 0."""
     df = read_csv_text(spark, path)
-    _require(df, PARTS_REQUIRED, "parts")
+    require_columns(df, PARTS_REQUIRED, "parts file")
     return df.select("barcode", "part_name", _number_or_zero(F.col("stock")).alias("stock"))
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockwise.functions.numeric import is_number, number_from_text, positive
+from stockwise.functions.numeric import is_number, non_negative_or_zero, number_from_text, positive
 from stockwise.functions.text import is_blank, known_customer, utrim
 
 SHIPMENT_COLUMNS = ("shipped_at", "barcode", "quantity", "customer_id")
@@ -116,12 +116,11 @@ def parse_export_timestamp(text) -> F.Column:
     return F.coalesce(*parsed).cast("timestamp_ntz")
 
 
-def load_shipment_export(export: DataFrame) -> DataFrame:
-    """Typed shipment rows from the legacy text export.
+def typed_export(export: DataFrame) -> dict[str, F.Column]:
+    """Columns that read the legacy text export: shipped_at, barcode, quantity as stored and customer_id.
 
     Column roles are resolved from the headers; a missing required role is
-    an error that names it.  Rows whose date does not parse are dropped;
-    unreadable, NaN or negative quantities become 0.
+    an error that names it.  What cannot be read is null.
     """
     roles = {r: c for r, c, _ in resolve_column_roles(export.columns)}
     missing = [r for r in REQUIRED_ROLES if roles.get(r) is None]
@@ -130,12 +129,16 @@ def load_shipment_export(export: DataFrame) -> DataFrame:
     qty = number_from_text(utrim(F.col(roles["quantity"]).cast("string")))
     customer = (known_customer(F.col(roles["customer"]).cast("string"))
                 if roles.get("customer") else F.lit(None).cast("string"))
-    return (
-        export.select(
-            parse_export_timestamp(F.col(roles["shipment_date"]).cast("string")).alias("shipped_at"),
-            F.col(roles["barcode"]).cast("string").alias("barcode"),
-            F.when(is_number(qty) & (qty >= 0), qty).otherwise(F.lit(0.0)).alias("quantity"),
-            customer.alias("customer_id"),
-        )
-        .where(F.col("shipped_at").isNotNull())
-    )
+    return {"shipped_at": parse_export_timestamp(F.col(roles["shipment_date"]).cast("string")),
+            "barcode": F.col(roles["barcode"]).cast("string"), "quantity": qty, "customer_id": customer}
+
+
+def load_shipment_export(export: DataFrame) -> DataFrame:
+    """Typed shipment rows from the legacy text export.
+
+    Rows whose date does not parse are dropped; unreadable, NaN or negative
+    quantities become 0.
+    """
+    typed = typed_export(export)
+    typed["quantity"] = non_negative_or_zero(typed["quantity"])
+    return export.select(*(column.alias(name) for name, column in typed.items())).where(F.col("shipped_at").isNotNull())

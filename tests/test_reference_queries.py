@@ -15,6 +15,7 @@ CASES = [
     ("resolve_column_roles", sources.resolve_column_roles, sources_sql.RESOLVE_COLUMN_ROLES),
     ("current_stock", sources.current_stock, sources_sql.CURRENT_STOCK),
     ("load_bom_parts", sources.load_bom_parts, sources_sql.LOAD_BOM_PARTS),
+    ("source_intake", sources.source_intake, sources_sql.SOURCE_INTAKE),
     ("product_catalog", catalog.product_catalog, catalog_sql.PRODUCT_CATALOG),
     ("read_key_lists", catalog.read_key_lists, catalog_sql.READ_KEY_LISTS),
     ("active_products", catalog.active_products, catalog_sql.ACTIVE_PRODUCTS),
