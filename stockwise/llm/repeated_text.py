@@ -2,11 +2,11 @@
 
 Every byte covered by a string of 200 bytes that also starts elsewhere goes.
 Sorting all positions at growing prefix lengths would write a rank of eight
-bytes for every byte of the corpus, several times.  Instead, each 200-byte window is represented by its
-anchor, the 32-byte string of least hash inside it; equal windows have equal
-anchors at equal offsets.  Spark groups the anchors by rank (a hash of the
-string), drops unique ones, and ranks the windows of the others again by longer
-strings, until they are unique or the length reaches 200.
+bytes for every byte of the corpus, several times.  Instead, each 200-byte
+window is represented by its anchor, the 32-byte string of least hash inside
+it; equal windows have equal anchors at equal offsets.  Spark groups the anchors
+by rank (a hash of the string), drops unique ones, and ranks the windows of the
+others again by longer strings, until they are unique or the length reaches 200.
 """
 
 from __future__ import annotations
