@@ -5,15 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stockwise.functions.calendar import period_label
 from stockwise.functions.text import known_customer
-from stockwise.operators.series import demand_with_mode, fill_gaps
+from stockwise.operators.catalog import with_mode
+from stockwise.operators.series import fill_gaps
+from stockwise.sources.shipments import valid_shipments
 
 CUSTOMER_STAT_COLUMNS = ("cust_unique", "cust_top_share")
 
 
 def _known(shipment_rows: DataFrame, key_lists: DataFrame) -> DataFrame:
-    rows = demand_with_mode(shipment_rows, key_lists, keep=(known_customer("customer_id").alias("customer"),))
-    return rows.where(F.col("customer").isNotNull())
+    """Valid shipment rows of known customers: product, mode, period label ``ds``, customer and quantity.
+
+    A customer seldom orders a product twice on a day, so summing per day first would hold nearly every
+    row in memory and save none.
+    """
+    rows = valid_shipments(shipment_rows, (known_customer("customer_id").alias("customer"),)).where("customer IS NOT NULL")
+    return with_mode(rows, key_lists).select("product", "mode", period_label(F.col("day"), F.col("mode")).alias("ds"), "customer", "qty")
 
 
 def customer_period_stats(shipment_rows: DataFrame, key_lists: DataFrame) -> DataFrame:
@@ -57,15 +65,15 @@ def customer_features(series: DataFrame, stats: DataFrame) -> DataFrame:
     )
 
 
-def approx_customer_counts(shipment_rows: DataFrame, key_lists: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_customer_counts(shipment_rows: DataFrame, key_lists: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """Approximate distinct known customers per product and period.
 
-    One level of aggregation with mergeable HyperLogLog++ sketches; the
-    default relative standard deviation of 1% keeps nearly all estimates
-    within a few percent.
+    One level of aggregation with mergeable HyperLogLog sketches.  A sketch grows with the customers it has
+    seen, from a few bytes to 2 ** ``lg_config_k``, so the many products with few customers take little
+    memory; the default's relative standard deviation is below 1%.
     """
     return (
         _known(shipment_rows, key_lists)
         .groupBy("product", "mode", "ds")
-        .agg(F.approx_count_distinct("customer", rsd).cast("double").alias("approx_customers"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("customer", lg_config_k)).cast("double").alias("approx_customers"))
     )

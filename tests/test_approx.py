@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import math
+from datetime import datetime
 
+from stockwise.operators import customers
 from stockwise.plans import demand
 from tests.conftest import sf_dir
 
@@ -33,3 +35,14 @@ def test_approx_quartiles_lie_within_rank_bounds(spark):
             assert lo <= got <= hi, (r["product"], q)
         cap = max(r["approx_q75"] + 1.5 * max(r["approx_q75"] - r["approx_q25"], 1e-6), 0.0)
         assert math.isclose(r["cap"], cap, rel_tol=1e-12, abs_tol=1e-12)
+
+
+def test_customers_of_small_groups_are_counted_one_by_one(spark):
+    """A sketch keeps its first customers apart, so it is small and exact where there are few."""
+    # Made-up shipments: products with 1, 40 and 1500 customers, each ordering twice.
+    rows = spark.createDataFrame(
+        [(f"P{n}", datetime(2024, 3, 1 + i % 28), 1.0, f"C{i % n}") for n in (1, 40, 1500) for i in range(2 * n)],
+        "barcode string, shipped_at timestamp_ntz, quantity double, customer_id string")
+    lists = spark.createDataFrame([], "list_name string, product string")
+    counts = customers.approx_customer_counts(rows, lists).collect()
+    assert {r["product"]: r["approx_customers"] for r in counts} == {"P1": 1.0, "P40": 40.0, "P1500": 1500.0}
