@@ -9,6 +9,7 @@ from stockwise.functions.calendar import period_label
 from stockwise.functions.text import known_customer
 from stockwise.operators.catalog import with_mode
 from stockwise.operators.series import fill_gaps
+from stockwise.operators.training import spread
 from stockwise.sources.shipments import valid_shipments
 
 CUSTOMER_STAT_COLUMNS = ("cust_unique", "cust_top_share")
@@ -27,12 +28,12 @@ def _known(shipment_rows: DataFrame, key_lists: DataFrame) -> DataFrame:
 def customer_period_stats(shipment_rows: DataFrame, key_lists: DataFrame) -> DataFrame:
     """Per product and period with known customers: their count and the top share.
 
-    Two-level aggregation: quantities are summed per customer first (reduced
-    map-side, so a very large customer never sits whole in one task), then
-    per period.
+    Quantities are summed per customer first, then per period.  Rows are dealt out by product, period and
+    customer before they are summed: a task holds only its share of the customers, however much of the log
+    one task reads, and a large product is spread over many tasks.
     """
     per_customer = (
-        _known(shipment_rows, key_lists)
+        spread(_known(shipment_rows, key_lists), "product", "ds", "customer")
         .groupBy("product", "mode", "ds", "customer").agg(F.sum("qty").alias("q"))
     )
     return per_customer.groupBy("product", "mode", "ds").agg(
