@@ -5,20 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockwise.session import read_table, ship_package
+from stockwise.session import bound_batches, read_table, ship_package
 
 # A word: a run of characters other than space, tab and line breaks.
 WORD = r"[^\x20\x09-\x0D]+"
 
-# Spark hands texts to Python ten thousand at a time unless told how many bytes a batch may hold.
-BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
-
 
 def prepare_session(spark: SparkSession) -> None:
     """Make this package importable on the executors, and bound the memory of text batches if no bound is set."""
     ship_package(spark)
-    if spark.conf.get(BATCH_SETTING, None) is None:
-        spark.conf.set(BATCH_SETTING, str(BATCH_BYTES))
+    bound_batches(spark)
 
 
 def corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from stockwise.operators import training as tr
 from stockwise.plans import training
-from stockwise.session import Tables, new_output_path
+from stockwise.plans.common import Context
+from stockwise.session import BATCH_BYTES, BATCH_SETTING, Tables, new_output_path
 from tests.conftest import sf_dir
 
 
@@ -53,3 +54,16 @@ def test_one_penalty_per_product_is_chosen_and_its_model_stored(spark, sf):
     # Scores do not depend on which other penalties are tried.
     alone = training.tune_ridge(spark, sf_dir(sf), penalties=(10.0,)).toPandas().set_index("product")["cv_rmse"]
     assert alone.to_dict() == tuned[tuned["penalty"] == 10].set_index("product")["cv_rmse"].to_dict()
+
+
+def test_product_jobs_bound_the_batches_python_works_on(spark):
+    before = spark.conf.get(BATCH_SETTING, None)
+    try:
+        spark.conf.unset(BATCH_SETTING)
+        Context(spark, sf_dir())
+        assert int(spark.conf.get(BATCH_SETTING)) == BATCH_BYTES
+        spark.conf.set(BATCH_SETTING, "1000")
+        Context(spark, sf_dir())
+        assert spark.conf.get(BATCH_SETTING) == "1000"
+    finally:
+        spark.conf.unset(BATCH_SETTING) if before is None else spark.conf.set(BATCH_SETTING, before)
