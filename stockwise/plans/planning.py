@@ -8,16 +8,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockwise.operators.alerts import OUTBOX_SCHEMA, STATE_SCHEMA
+from stockwise.operators.catalog import first_loaded
+from stockwise.operators.series import demand_with_mode, fill_gaps
 from stockwise.plans.alerting import run_alerts
 from stockwise.plans.common import Context
 from stockwise.plans.runs import finished_runs, new_run, run_before, stamp
 from stockwise.plans.training import due_products, train_products
-from stockwise.session import new_output_path
+from stockwise.session import new_output_path, write_parquet
 from stockwise.sources.model_store import MODEL_SCHEMA, current_models
 
 # Midnight on the first and the sixteenth of each month of a quarter, and of the day after it.
@@ -25,11 +28,34 @@ QUARTER = tuple(f"{day} 00:00:00" for day in (
     "2025-10-01", "2025-10-16", "2025-11-01", "2025-11-16", "2025-12-01", "2025-12-16", "2026-01-01"))
 
 
-def planning_run(spark: SparkSession, data_dir: str, as_of: str, root: str) -> str:
+class ShipmentHistory(NamedTuple):
+    """What a series of runs needs to know of the shipment log, with the times from which it is known."""
+
+    totals: DataFrame
+    products: DataFrame
+
+    def seen_at(self, as_of: str) -> dict[str, DataFrame]:
+        """The catalogue and the demand series as the run at ``as_of`` sees them."""
+        now = F.lit(as_of).cast("timestamp_ntz")
+        totals = self.totals.where(F.col("seen_at") <= now).groupBy("product", "mode", "ds").agg(F.sum("y").alias("y"))
+        return {"catalog": self.products.where(F.col("loaded_at") < now).select("product"), "series": fill_gaps(totals)}
+
+
+def shipment_history(spark: SparkSession, data_dir: str, runs: Sequence[str], path: str) -> ShipmentHistory:
+    """Sum up the shipment log once for all ``runs``: demand per product, period and the run that sees it first."""
+    ctx = Context(spark, data_dir)
+    times = [F.lit(as_of).cast("timestamp_ntz") for as_of in sorted(runs)]
+    seen_at = F.coalesce(*(F.when(F.col("loaded_at") < time, time) for time in times)).alias("seen_at")
+    rows = ctx.t.shipment_rows.where(F.col("loaded_at") < times[-1])
+    totals = demand_with_mode(rows, ctx.lists, (seen_at,)).groupBy("product", "mode", "ds", "seen_at").agg(F.sum("qty").alias("y"))
+    return ShipmentHistory(write_parquet(totals, f"{path}/totals"), write_parquet(first_loaded(rows), f"{path}/products"))
+
+
+def planning_run(spark: SparkSession, data_dir: str, as_of: str, root: str, history: ShipmentHistory | None = None) -> str:
     """One planning run, continuing from the last finished run before ``as_of``; returns its folder.
 
     The folder holds the run's training (fits, status, summary, models), outbox and new notice state.  A
-    finished run is not done again.
+    finished run is not done again.  Without a ``history`` that covers ``as_of``, the run sums up the log itself.
     """
     finished = finished_runs(spark, root)
     if stamp(as_of) in finished:
@@ -39,7 +65,8 @@ def planning_run(spark: SparkSession, data_dir: str, as_of: str, root: str) -> s
     state = spark.read.parquet(f"{before}/state") if before else spark.createDataFrame([], STATE_SCHEMA)
     ctx = Context(spark, data_dir, as_of)
     arrived = ctx.t.shipment_rows.where(F.col("loaded_at") < F.lit(as_of).cast("timestamp_ntz"))
-    ctx = ctx.replaced(shipment_rows=arrived, saved_models=models)
+    history = history or shipment_history(spark, data_dir, [as_of], f"{folder}/history")
+    ctx = ctx.replaced(shipment_rows=arrived, saved_models=models).given(**history.seen_at(as_of))
     models = train_products(ctx, due_products(ctx), f"{folder}/training")
     run_alerts(ctx.replaced(saved_models=models), state, folder)
     return folder
@@ -59,5 +86,8 @@ def planning_replay(spark: SparkSession, data_dir: str, runs: Sequence[str] = QU
     With the ``root`` of an earlier call, runs already finished are kept and the others continue from them.
     """
     root = root or new_output_path(spark, "planning")
-    folders = [planning_run(spark, data_dir, as_of, root) for as_of in sorted(runs)]
+    finished = finished_runs(spark, root)
+    due = [as_of for as_of in runs if stamp(as_of) not in finished]
+    history = shipment_history(spark, data_dir, due, new_output_path(spark, "shipment-history")) if due else None
+    folders = [planning_run(spark, data_dir, as_of, root, history) for as_of in sorted(runs)]
     return reduce(DataFrame.unionByName, (run_notices(spark, folder) for folder in folders))
