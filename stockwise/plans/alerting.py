@@ -59,7 +59,8 @@ def alert_outbox(spark: SparkSession, data_dir: str, as_of: str = AS_OF_DEFAULT,
     # A repeated run replaces its own partition and leaves the others alone.
     outbox.write.partitionBy("run_at").mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
     # A run without notices leaves no file to take the columns from.
-    written = spark.read.schema(alerts.OUTBOX_SCHEMA).parquet(path).where(F.col("run_at") == F.lit(as_of).cast("timestamp_ntz"))
+    written = spark.read.schema(alerts.OUTBOX_SCHEMA).parquet(path).where(
+        F.col("run_at") == F.lit(as_of).cast("timestamp_ntz")).select(outbox.columns)
     report_outbox(written)
     return written
 
