@@ -89,10 +89,20 @@ def _calendar_columns(ds: F.Column, mode: F.Column) -> dict[str, F.Column]:
     return cols
 
 
+def with_calendar(rows: DataFrame, label: str = "ds") -> DataFrame:
+    """Adds the calendar features of a row's period label.
+
+    All products share the same few labels, so each label's features are worked out once and joined.
+    """
+    features = _calendar_columns(F.col(label), F.col("mode"))
+    labels = rows.select("mode", label).distinct().select("mode", label, *[c.alias(k) for k, c in features.items()])
+    return rows.join(F.broadcast(labels), ["mode", label], "left")
+
+
 def all_features(series: DataFrame) -> DataFrame:
     """Every feature of both modes on every row (features of the other mode are null)."""
-    cols = {**_calendar_columns(F.col("ds"), F.col("mode")), **_lag_columns(), **_rolling_columns()}
-    return series.select("product", "mode", "ds", "y", *[c.alias(k) for k, c in cols.items()])
+    cols = {**_lag_columns(), **_rolling_columns()}
+    return with_calendar(series.select("product", "mode", "ds", "y", *[c.alias(k) for k, c in cols.items()]))
 
 
 def feature_table(series: DataFrame, mode: str) -> DataFrame:
@@ -131,9 +141,7 @@ def next_step_columns(series: DataFrame) -> DataFrame:
     nxt = cal.next_label(F.col("ds"), F.col("mode"), 1)
     out = series.select("product", "mode", "ds", "y", nxt.alias("next_ds"),
                         *[c.alias(k) for k, c in cols.items()])
-    cal_cols = _calendar_columns(F.col("next_ds"), F.col("mode"))
-    return out.select("product", "mode", "ds", "y", "next_ds", *[F.col(c) for c in cols],
-                      *[c.alias(k) for k, c in cal_cols.items()])
+    return with_calendar(out, "next_ds")
 
 
 def feature_array(mode_col: F.Column) -> F.Column:

@@ -92,9 +92,12 @@ def forecast_inputs(series: DataFrame, models: DataFrame, months: int = 6,
         if c not in cust_cols:
             hist = hist.withColumn(c, F.lit(None).cast("array<double>"))
     joined = hist.drop("_h").join(models, ["product", "mode"])
+    # Series end at few different periods, so the calendar after each of them is worked out once and joined.
     fut_ds, fut_cal = _future_calendar(F.col("last_ds"), F.col("mode"), steps_for(F.col("mode"), months))
-    return joined.select("product", "mode", F.col("n").cast("long").alias("n"), "hist", fut_ds.alias("fut_ds"),
-                         F.flatten(fut_cal).alias("fut_cal"), *CUSTOMER_FEATURES, *MODEL_COLUMNS)
+    ends = series.groupBy("product").agg(F.any_value("mode").alias("mode"), F.max("ds").alias("last_ds")).select("mode", "last_ds").distinct()
+    future = ends.select("mode", "last_ds", fut_ds.alias("fut_ds"), F.flatten(fut_cal).alias("fut_cal"))
+    return joined.join(F.broadcast(future), ["mode", "last_ds"]).select(
+        "product", "mode", F.col("n").cast("long").alias("n"), "hist", "fut_ds", "fut_cal", *CUSTOMER_FEATURES, *MODEL_COLUMNS)
 
 
 def forecast_together(rows: pd.DataFrame, weekly: bool) -> np.ndarray:

@@ -6,8 +6,9 @@ import datetime as dt
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from stockwise.operators import series
+from stockwise.operators import features, series
 from stockwise.sources.key_lists import read_key_lists
 
 SCHEMA = ("line_id long, shipped_at timestamp_ntz, barcode string, quantity double, customer_id string, "
@@ -52,3 +53,15 @@ def test_series_conserve_quantity_have_no_gaps_and_ignore_partitioning(spark, ro
                 assert (b - a).days == 7
             else:
                 assert (b.year * 12 + b.month) - (a.year * 12 + a.month) == 1
+
+
+def test_calendar_features_are_worked_out_once_per_label(spark):
+    # Made-up demand: both products share their periods.
+    demand = spark.createDataFrame([(p, "monthly", dt.date(2024, m, 28), 1.0) for p in "AB" for m in (1, 2)],
+                                   "product string, mode string, ds date, y double").withColumn("ds", F.last_day("ds"))
+    plan = features.all_features(demand)._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    labels = next(i for i, line in enumerate(plan) if "Aggregate" in line and "mode" in line)
+    assert not [line for line in plan[labels + 1:] if "filter(sequence" in line]
+    assert [line for line in plan[:labels + 1] if "filter(sequence" in line]
+    found = {(r["product"], r["month"]): r["holiday_days"] for r in features.all_features(demand).collect()}
+    assert found == {("A", 1): 11, ("B", 1): 11, ("A", 2): 8, ("B", 2): 8}
