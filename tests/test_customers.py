@@ -6,7 +6,7 @@ from datetime import datetime
 
 import pytest
 
-from stockwise.operators import customers
+from stockwise.operators import customers, series
 
 LISTS = "list_name string, product string"
 
@@ -27,3 +27,12 @@ def test_rows_are_dealt_out_before_they_are_summed(spark, shipments):
     plan = stats._jdf.queryExecution().sparkPlan().toString()
     dealt = max(i for i, line in enumerate(plan.splitlines()) if "REPARTITION" in line and "customer" in line)
     assert not [line for line in plan.splitlines()[dealt:] if "Aggregate" in line and "customer" in line]
+
+
+def test_customer_features_use_the_dealt_rows(spark, shipments):
+    lists = spark.createDataFrame([], LISTS)
+    demand = series.demand_series(shipments, lists)
+    table = customers.customer_features(demand, customers.customer_period_stats(shipments, lists))
+    assert "REPARTITION" in table._jdf.queryExecution().sparkPlan().toString()
+    found = {(r["product"], str(r["ds"])): (r["cust_unique"], r["cust_unique_roll"], r["cust_top_share_roll"]) for r in table.collect()}
+    assert found == {("P", "2024-03-31"): (2.0, 2.0, 0.75), ("P", "2024-04-30"): (1.0, 1.5, 0.875), ("Q", "2024-04-30"): (0.0, 0.0, 0.0)}
