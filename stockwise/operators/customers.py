@@ -71,10 +71,11 @@ def approx_customer_counts(shipment_rows: DataFrame, key_lists: DataFrame, lg_co
 
     One level of aggregation with mergeable HyperLogLog sketches.  A sketch grows with the customers it has
     seen, from a few bytes to 2 ** ``lg_config_k``, so the many products with few customers take little
-    memory; the default's relative standard deviation is below 1%.
+    memory; the default's relative standard deviation is below 1%.  Rows are dealt out first, as for the
+    exact statistics.
     """
     return (
-        _known(shipment_rows, key_lists)
+        spread(_known(shipment_rows, key_lists), "product", "ds", "customer")
         .groupBy("product", "mode", "ds")
         .agg(F.hll_sketch_estimate(F.hll_sketch_agg("customer", lg_config_k)).cast("double").alias("approx_customers"))
     )
