@@ -1,4 +1,4 @@
-"""Customer statistics deal rows out before they sum them, so that a task's memory doesn't follow what it reads."""
+"""Shipments are dealt out before they are summed, so that a task's memory doesn't follow what it reads."""
 
 from __future__ import annotations
 
@@ -36,3 +36,12 @@ def test_customer_features_use_the_dealt_rows(spark, shipments):
     assert "REPARTITION" in table._jdf.queryExecution().sparkPlan().toString()
     found = {(r["product"], str(r["ds"])): (r["cust_unique"], r["cust_unique_roll"], r["cust_top_share_roll"]) for r in table.collect()}
     assert found == {("P", "2024-03-31"): (2.0, 2.0, 0.75), ("P", "2024-04-30"): (1.0, 1.5, 0.875), ("Q", "2024-04-30"): (0.0, 0.0, 0.0)}
+
+
+def test_demand_is_dealt_out_before_it_is_summed(spark, shipments):
+    demand = series.demand_series(shipments, spark.createDataFrame([], LISTS))
+    assert {(r["product"], str(r["ds"]), r["y"]) for r in demand.collect()} == {
+        ("P", "2024-03-31", 54.0), ("P", "2024-04-30", 5.0), ("Q", "2024-04-30", 5.0)}
+    plan = demand._jdf.queryExecution().sparkPlan().toString().splitlines()
+    dealt = max(i for i, line in enumerate(plan) if "REPARTITION" in line and "day" in line)
+    assert not [line for line in plan[dealt:] if "Aggregate" in line and "day" in line]
