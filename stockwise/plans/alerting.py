@@ -20,9 +20,9 @@ FAILED_SCHEMA = "product string, part_name string"
 OUTBOX_PREVIEW_ROWS = 50
 
 
-def alert_levels_for_run(ctx: Context, cons: DataFrame | None = None) -> DataFrame:
+def alert_levels_for_run(ctx: Context, cons: DataFrame | None = None, parts: DataFrame | None = None) -> DataFrame:
     """Alert levels of active products' parts, with the chosen rows' figures."""
-    dep = depletion_table(ctx, cons).join(ctx.active, "product", "left_semi")
+    dep = depletion_table(ctx, cons, parts).join(ctx.active, "product", "left_semi")
     return depletion.alert_levels(dep)
 
 
@@ -65,17 +65,19 @@ def alert_outbox(spark: SparkSession, data_dir: str, as_of: str = AS_OF_DEFAULT,
     return written
 
 
-def run_alerts(ctx: Context, state: DataFrame, run_dir: str, cons: DataFrame | None = None) -> DataFrame:
+def run_alerts(ctx: Context, state: DataFrame, run_dir: str, cons: DataFrame | None = None,
+               parts: DataFrame | None = None) -> DataFrame:
     """One notification run from a given state; writes outbox, then the new state.
 
     Consumption is materialised once per run; the transition is written
     once and read by both the outbox and the acknowledgement, so every
     output of the run is consistent.  A written outbox counts as delivered.
+    Consumption and parts that hold for several runs can be handed in.
     """
     spark = ctx.spark
     if cons is None:
         cons = write_parquet(consumption(ctx), f"{run_dir}/consumption")
-    levels = write_parquet(alert_levels_for_run(ctx, cons), f"{run_dir}/levels")
+    levels = write_parquet(alert_levels_for_run(ctx, cons, parts), f"{run_dir}/levels")
     transition = write_parquet(alerts.alert_transition(state, levels, ctx.as_of), f"{run_dir}/transition")
     outbox = alerts.alert_outbox(transition, levels, ctx.as_of)
     outbox.write.partitionBy("run_at").parquet(f"{run_dir}/outbox")

@@ -92,9 +92,10 @@ def products_without_bom(spark: SparkSession, data_dir: str) -> DataFrame:
     return bom.products_without_bom(ctx.active, _bom(ctx))
 
 
-def depletion_table(ctx: Context, cons: DataFrame | None = None) -> DataFrame:
+def depletion_table(ctx: Context, cons: DataFrame | None = None, parts: DataFrame | None = None) -> DataFrame:
     cons = consumption(ctx) if cons is None else cons
-    return depletion.parts_depletion(_bom(ctx), ctx.assigned, ctx.stock, cons, ctx.as_of)
+    parts = _bom(ctx) if parts is None else parts
+    return depletion.parts_depletion(parts, ctx.assigned, ctx.stock, cons, ctx.as_of)
 
 
 def parts_depletion(spark: SparkSession, data_dir: str, as_of: str = AS_OF_DEFAULT) -> DataFrame:

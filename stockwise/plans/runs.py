@@ -8,8 +8,11 @@ never read, and the run is simply done again.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from stockwise.sources.stock import counts_by_run
 
 
 def stamp(as_of: str) -> str:
@@ -33,3 +36,12 @@ def finished_runs(spark: SparkSession, root: str, result: str = "state") -> dict
 def run_before(finished: dict[str, str], as_of: str) -> str | None:
     """The folder of the last finished run earlier than ``as_of``."""
     return next((folder for name, folder in reversed(finished.items()) if name < stamp(as_of)), None)
+
+
+def write_run_counts(stock_counts: DataFrame, runs: Sequence[str], path: str) -> DataFrame:
+    """Write the counts that each run takes its stock from, in a folder per ``run_at``, so that a run reads only its own."""
+    counts = counts_by_run(stock_counts, runs)
+    # Each run's rows together, in as many files as their size asks for.
+    counts.repartitionByRange("run_at", "barcode").write.partitionBy("run_at").parquet(path)
+    # Without any count there is no file to take the columns from.
+    return counts.sparkSession.read.schema(counts.schema).parquet(path)

@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 
 from stockwise.operators.alerts import OUTBOX_SCHEMA
 from stockwise.plans import alerting, planning, training
+from stockwise.plans.runs import write_run_counts
 from stockwise.session import TABLE_NAMES
+from stockwise.sources.model_store import MODEL_SCHEMA
+from stockwise.sources.stock import current_stock
 from tests.conftest import sf_dir
 
 RUNS = planning.QUARTER[:2]
@@ -41,6 +44,30 @@ def test_replay_survives_a_restart_and_ignores_later_shipments(spark):
     assert status[1].where("status = 'ok'").join(status[0].where("status = 'ok'"), "product").count() == 0
 
 
+def test_each_run_finds_its_stock_in_its_own_counts(spark):
+    # Made-up counts: a tie, a row that comes twice, nulls in every column, one at a run's own time and one after all runs.
+    counts = spark.sql("""SELECT CAST(at AS timestamp_ntz) AS counted_at, CAST(id AS bigint) AS count_id, barcode, CAST(n AS double) AS on_hand
+        FROM VALUES ('2025-09-01 08:00:00', 1, 'A', 5), ('2025-10-01 00:00:00', 3, 'A', 7), ('2025-10-01 00:00:00', 2, 'A', 8),
+        ('2025-10-20 09:00:00', 4, 'A', -1), ('2025-10-05 09:00:00', 5, 'B', null), ('2025-10-05 09:00:00', 5, 'B', null),
+        (null, 6, 'B', 9), ('2025-10-06 09:00:00', null, 'C', 2), ('2025-10-02 09:00:00', 7, null, 3), ('2026-02-01 09:00:00', 8, 'D', 4)
+        AS t(at, id, barcode, n)""")
+    runs = ("2025-11-01 00:00:00", "2025-10-01 00:00:00", "2025-10-16 00:00:00", "2025-08-01 00:00:00")
+    written = write_run_counts(counts, runs, tempfile.mkdtemp(prefix="counts-", dir="/tmp") + "/counts")
+    for as_of in runs:
+        own = written.where(F.col("run_at") == F.lit(as_of).cast("timestamp_ntz"))
+        assert rows(current_stock(own, as_of)) == rows(current_stock(counts, as_of))
+        assert own.count() == current_stock(counts, as_of).count()
+    nothing = write_run_counts(counts.limit(0), runs, tempfile.mkdtemp(prefix="counts-", dir="/tmp") + "/counts")
+    assert current_stock(nothing, runs[0]).count() == 0
+
+
+def test_runs_share_one_reading_of_the_input(spark):
+    history = planning.read_history(spark, sf_dir("sf0.001"), RUNS, tempfile.mkdtemp(prefix="history-", dir="/tmp"))
+    ctx = history.seen_at(RUNS[1], spark.createDataFrame([], MODEL_SCHEMA))
+    read_again = alerting.alert_levels_for_run(ctx, ctx.assigned.selectExpr("product", "1D AS c1", "1D AS c6"), history.parts).inputFiles()
+    assert read_again and not [file for file in read_again if file.startswith(f"file://{sf_dir('sf0.001')}")]
+
+
 def test_a_failed_fit_keeps_the_old_model(spark, monkeypatch):
     data = sf_dir("sf0.001")
     ctx = training.Context(spark, data)
