Read only a day's own stock counts in parts_alert_stream

Symptom: for every count day, parts_alert_stream read all stock counts, the key lists and the bills of materials again.
Evidence: on the sf0.01 tables, the query for alert levels of each day had 11 scans and read 6,135 rows, 4,894 of them stock counts.
Fix: one pass over the counts stores what each day takes its stock from, and parts, key lists and product modes are worked out once for all days of a batch.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3102 -> 2348 s, shuffle 4.54 -> 4.28 GB, spill 0.00 -> 0.00 GB, read 4.43 -> 2.55 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 243 -> 243 MB; at 6 GB of input CPU 8798 -> 7163 s, shuffle 27.93 -> 26.76 GB, spill 0.12 -> 0.04 GB, read 27.03 -> 14.89 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 742 -> 742 MB; with hot keys, at 1 GB of input CPU 2785 -> 2286 s, shuffle 3.46 -> 3.20 GB, spill 0.00 -> 0.00 GB, read 4.12 -> 2.37 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 243 -> 243 MB.

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from stockwise.operators import alerts
 from stockwise.plans.alerting import run_alerts
 from stockwise.plans.common import Context, consumption
-from stockwise.plans.runs import finished_runs, new_run, run_before, stamp
+from stockwise.plans.forecasting import route_bom
+from stockwise.plans.runs import finished_runs, new_run, run_before, stamp, write_run_counts
 from stockwise.session import new_output_path, write_parquet
 
 
@@ -36,14 +37,18 @@ def apply_counts(spark: SparkSession, data_dir: str, root: str, counts: DataFram
     # One row per count day: a few hundred in years of weekly counts.
     days = [row[0] for row in seen.select(F.to_date("counted_at").alias("day")).where(F.col("day") >= first).distinct().orderBy("day").collect()]
     context = Context(spark, data_dir)
-    # Models and demand as they stand when the counts arrive, for all days of the batch.
+    context.given(lists=context.lists)
+    context.given(assigned=context.assigned)
+    # Models, demand and parts as they stand when the counts arrive, for all days of the batch.
     expected = write_parquet(consumption(context), f"{root}/consumption/{uuid.uuid4().hex}")
-    before = run_before(finished_runs(spark, f"{root}/runs"), f"{first + dt.timedelta(days=1)} 00:00:00")
+    parts = write_parquet(route_bom(spark, data_dir), f"{root}/parts/{uuid.uuid4().hex}")
+    runs = [f"{day + dt.timedelta(days=1)} 00:00:00" for day in days]
+    counted = write_run_counts(seen, runs, f"{root}/run_counts/{uuid.uuid4().hex}")
+    before = run_before(finished_runs(spark, f"{root}/runs"), runs[0])
     state = spark.read.parquet(f"{before}/state") if before else alerts.state_from_table(context.t.alert_state)
-    for day in days:
-        as_of = f"{day + dt.timedelta(days=1)} 00:00:00"
-        run = context.replaced(as_of, stock_counts=seen)
-        state = run_alerts(run, state, new_run(f"{root}/runs", stamp(as_of), batch_id), expected)
+    for as_of in runs:
+        run = context.replaced(as_of, stock_counts=counted.where(F.col("run_at") == F.lit(as_of).cast("timestamp_ntz")))
+        state = run_alerts(run, state, new_run(f"{root}/runs", stamp(as_of), batch_id), expected, parts)
 
 
 def start_alert_stream(spark: SparkSession, data_dir: str, root: str, trigger: dict | None = None,

@@ -82,3 +82,14 @@ def test_alert_stream_equals_runs_per_count_day(spark):
         ctx = Context(spark, work).replaced(f"{day + dt.timedelta(days=1)} 00:00:00", stock_counts=late)
         state = alerting.run_alerts(ctx, state, os.path.join(tempfile.mkdtemp(prefix="alert-batch-", dir="/tmp"), "run"), expected)
     assert streamed[0] == _rows(state)
+
+
+def test_a_count_day_reads_only_its_own_counts(spark, monkeypatch):
+    read = []
+    monkeypatch.setattr(alert_stream, "run_alerts", lambda ctx, state, *rest: read.append(
+        (ctx.t.stock_counts.count(), ctx.stock.count())) or state)
+    src, root = sf_dir("sf0.001"), tempfile.mkdtemp(prefix="alert-out-", dir="/tmp")
+    counts = spark.read.parquet(f"{src}/stock_counts.parquet").where("counted_at >= '2025-12-15'")
+    alert_stream.apply_counts(spark, src, root, counts, 0)
+    assert len(read) == counts.select(F.to_date("counted_at")).distinct().count() > 1
+    assert all(counted == products for counted, products in read)
