@@ -19,14 +19,17 @@ from stockwise.operators.features import VECTOR_NAMES, next_step_columns
 from stockwise.operators.scoring import Models, padded
 
 
-def recent_inputs(series: DataFrame, split: DataFrame, customer: DataFrame | None = None) -> DataFrame:
+def recent_inputs(series: DataFrame, split: DataFrame, customer: DataFrame | None = None, most: int | None = None) -> DataFrame:
     """Per product with a valid split: the actual values of its test periods and their features, one after the other.
 
     A period's features are known from the period before: its value stands in for the unknown one, and
-    customer features repeat.
+    customer features repeat.  ``most`` is how many final periods of a series ``split`` tests at most.
     """
     in_order = Window.partitionBy("product").orderBy("ds")
     steps = next_step_columns(series).withColumn("period_index", F.row_number().over(in_order))
+    if most is not None:
+        # Feature rows are wide, so those too old to be tested go before any join; the first test needs the row before it.
+        steps = steps.withColumn("too_old", F.lead("ds", most + 1).over(in_order).isNotNull()).where("NOT too_old")
     if customer is not None:
         steps = steps.join(customer.drop("mode"), ["product", "ds"], "left")
     values = F.array(*(F.coalesce(F.col(name).cast("double"), F.lit(0.0)) if name in steps.columns else F.lit(0.0)

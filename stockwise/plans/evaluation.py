@@ -112,5 +112,6 @@ def champion_models(spark: SparkSession, data_dir: str, requested: int = 12) ->
     about = linear.select("model_id", "learner", "trained_at").unionByName(trees.select("model_id", "learner", "trained_at"))
     series = ctx.active_series
     named = linear.select("feature_cols").unionByName(trees.select("feature_cols"))
-    inputs = champions.recent_inputs(series, tr.backtest_split(series, requested), customer_inputs(ctx, named, series))
+    inputs = champions.recent_inputs(series, tr.backtest_split(series, requested), customer_inputs(ctx, named, series),
+                                     tr.most_tested(requested))
     return champions.champions(champions.score_versions(inputs, versions.join(about, "model_id")))

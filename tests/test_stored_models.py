@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stockwise.operators import champions, forecast, scoring
-from stockwise.operators.training import backtest_split
+from stockwise.operators.training import backtest_split, most_tested
 from stockwise.plans import evaluation, forecasting
 from stockwise.sources import model_store
 from tests.conftest import sf_dir
@@ -94,6 +94,15 @@ def test_champion_is_the_version_with_the_lowest_error(spark, series, trees):
     assert (fewer["model_id"], fewer["rmse"]) == (best, found[0]["rmse"])
 
 
+@pytest.mark.parametrize("requested", [1, 7, 12])
+def test_rows_too_old_to_be_tested_are_not_needed(spark, series, requested):
+    longer = series.unionByName(spark.createDataFrame([("c", "monthly", ds, 3.0 * i) for i, ds in enumerate(months(40))], series.schema))
+    split, most = backtest_split(longer, requested), most_tested(requested)
+    assert all((row["n_test"] or 0) <= most for row in split.collect())
+    found, expected = (sorted(map(str, champions.recent_inputs(longer, split, None, n).collect())) for n in (most, None))
+    assert len(found) == 2 and found == expected
+
+
 def test_jobs_over_the_stored_tables(spark):
     data = sf_dir("sf0.001")
     rows = forecasting.boosted_forecast(spark, data).collect()
